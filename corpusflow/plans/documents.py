@@ -68,7 +68,7 @@ WITH toks AS (
                            lambda t: regexp_replace(t, '(?i)(?:n[''’]t|[''’](?:s|m|d|ll|re|ve))$', '')),
                        lambda t: length(t) > 0),
                    lambda t: regexp_full_match(t, '\p{L}+')),
-               lambda t: lower(t)) AS tokens
+               lambda t: CASE WHEN suffix(t, 'Σ') AND length(t) > 1 THEN lower(replace(left(t, length(t) - 1), 'İ', 'i̇')) || 'ς' ELSE lower(replace(t, 'İ', 'i̇')) END) AS tokens
     FROM documents WHERE text IS NOT NULL
 ), flat AS (
     SELECT doc_id, unnest(tokens) AS tok, generate_subscripts(tokens, 1) AS pos FROM toks
