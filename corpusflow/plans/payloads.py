@@ -30,12 +30,8 @@ COPY_TOPIC = "corpus-lemmas-copy"
 def offload_name(base: str, topic: str, value: Column) -> Column:
     """``<base>/<topic>/<partition>-<offset>-<sha256 of the bytes>``: one object per record, stable
     across retries, and distinct for distinct bytes."""
-    return F.concat(
-        F.lit(f"{base.rstrip('/')}/{topic}/"),
-        F.lpad(F.col("partition").cast("string"), 3, "0"), F.lit("-"),
-        F.lpad(F.col("offset").cast("string"), 7, "0"), F.lit("-"),
-        F.sha2(value, 256),
-    )
+    return F.format_string(
+        f"{base.rstrip('/')}/{topic}/%03d-%07d-%s", F.col("partition"), F.col("offset"), F.sha2(value, 256))
 
 
 def offload(records: DataFrame, limit: int, base: str, topic: str, store_root: str) -> DataFrame:
