@@ -137,9 +137,10 @@ def stale_staged_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("modified_at").alias("file_modified_at"), F.col("stored_at").alias("object_stored_at"))
 
 
-def pointers_in_order(files: DataFrame) -> DataFrame:
-    """One pointer per matching file, ``position`` = rank by (modified_at, path), key = value = URI."""
-    numbered = number_in_order(files.select(*FILE_ORDER, "uri"), FILE_ORDER, "position")
+def pointers_in_order(files: DataFrame, start: int = 0) -> DataFrame:
+    """One pointer per matching file, ``position`` = ``start`` + rank by (modified_at, path),
+    key = value = URI."""
+    numbered = number_in_order(files.select(*FILE_ORDER, "uri"), FILE_ORDER, "position", start)
     return numbered.select("position", F.col("uri").alias("key"), F.col("uri").alias("value"))
 
 
@@ -173,6 +174,7 @@ def ingest(
     settings: IngestSettings = DEFAULTS,
     truncate: int | None = None,
     run: str | int = 0,
+    position_start: int = 0,
 ) -> DataFrame:
     """Stage new matching files, append one pointer per matching file, write the per-file report.
 
@@ -193,7 +195,7 @@ def ingest(
     fixed = files.sparkSession.read.parquet(f"{out_dir}/report/run={run}")
     staged = fixed.filter(F.col("staged_body").isNotNull()).select("uri", F.col("staged_body").alias("body"))
     write_objects(staged, store_root).write.mode("overwrite").parquet(f"{out_dir}/staged/run={run}")
-    ptrs = pointers_in_order(fixed)
+    ptrs = pointers_in_order(fixed, position_start)
     write_keyed(ptrs.orderBy("position"), f"{out_dir}/{POINTER_TOPIC}", "key", run)
     return fixed.select("path", "object_key", "uri", "already_present", "staged_body")
 

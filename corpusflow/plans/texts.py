@@ -287,3 +287,37 @@ SELECT topic, "partition", "offset",
                       {_JAVA_LOWER}) AS tokens
 FROM ({_TEXT_TOKENS_SQL})
 """
+
+_TEXT_LEMMAS_SQL = f"""
+WITH toks AS (
+    SELECT c.topic, c."partition", c."offset", c."timestamp", decode(c.key) AS document,
+           list_transform(list_filter(t.tokens, lambda x: regexp_full_match(x, '\\p{{L}}+')),
+                          {_JAVA_LOWER}) AS tokens
+    FROM ({_CLASSIFIED_SQL}) c JOIN ({_TEXT_TOKENS_SQL}) t USING (topic, "partition", "offset")
+    WHERE c.reason IS NULL
+), flat AS (
+    SELECT topic, "partition", "offset", unnest(tokens) AS tok, generate_subscripts(tokens, 1) AS pos FROM toks
+), mapped AS (
+    SELECT f.topic, f."partition", f."offset", f.pos, coalesce(l.lemma, f.tok) AS lemma
+    FROM flat f LEFT JOIN stop_words s ON s.word = f.tok LEFT JOIN lemma_forms l ON l.form = f.tok
+    WHERE s.word IS NULL
+)
+SELECT t.topic, t."partition", t."offset", t."timestamp", t.document,
+       coalesce(list(m.lemma ORDER BY m.pos) FILTER (WHERE m.lemma IS NOT NULL), []) AS lemmas
+FROM toks t LEFT JOIN mapped m USING (topic, "partition", "offset")
+GROUP BY t.topic, t."partition", t."offset", t."timestamp", t.document
+"""
+
+LEMMATIZE_TOKENS_SQL = f'SELECT topic, "partition", "offset", lemmas FROM ({_TEXT_LEMMAS_SQL})'
+
+TEXT_SCORES_SQL = f"""
+WITH d AS (SELECT *, row_number() OVER (ORDER BY "timestamp", topic, "partition", "offset") AS seq
+           FROM ({_TEXT_LEMMAS_SQL})),
+t AS (SELECT seq, document, unnest(lemmas) AS term FROM d),
+c AS (SELECT seq, document, term, count(*) AS cnt FROM t GROUP BY ALL),
+tf AS (SELECT *, cnt / max(cnt) OVER (PARTITION BY seq) AS tf FROM c),
+dfs AS (SELECT *, row_number() OVER (PARTITION BY term ORDER BY seq) AS df FROM tf)
+SELECT seq::BIGINT AS seq, document, term, tf, df::BIGINT AS df, seq::BIGINT AS document_count,
+       tf * ln(seq / df) AS tf_idf
+FROM dfs
+"""

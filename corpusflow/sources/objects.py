@@ -28,15 +28,16 @@ def key_of(uri: Column) -> Column:
     return F.regexp_extract(uri, F.lit("^s3://[^/]+/(.+)$"), 1)
 
 
-def _fs(root: str):
+def filesystem(root: str):
+    """``(pyarrow filesystem, path)`` for a folder given as a path or URI (``file:``, ``s3://``, ...)."""
     from pyarrow import fs as pafs
 
     if root.startswith("file:") and not root.startswith("file://"):
         root = "file://" + root[len("file:"):]
     if "://" not in root:
         return pafs.LocalFileSystem(), root.rstrip("/")
-    filesystem, path = pafs.FileSystem.from_uri(root)
-    return filesystem, path.rstrip("/")
+    fsys, path = pafs.FileSystem.from_uri(root)
+    return fsys, path.rstrip("/")
 
 
 def bucket_exists(root: str, objects_before: DataFrame, bucket: str) -> bool:
@@ -45,8 +46,8 @@ def bucket_exists(root: str, objects_before: DataFrame, bucket: str) -> bool:
         return True
     from pyarrow import fs as pafs
 
-    filesystem, base = _fs(root)
-    return filesystem.get_file_info(f"{base}/{bucket}").type == pafs.FileType.Directory
+    fsys, base = filesystem(root)
+    return fsys.get_file_info(f"{base}/{bucket}").type == pafs.FileType.Directory
 
 
 def write_objects(rows: DataFrame, root: str, uri: str = "uri", body: str = "body") -> DataFrame:
@@ -58,7 +59,7 @@ def write_objects(rows: DataFrame, root: str, uri: str = "uri", body: str = "bod
     """
 
     def write_batches(batches):
-        filesystem, base = _fs(root)
+        fsys, base = filesystem(root)
         made = set()
         for batch in batches:
             uris = batch.column(uri).to_pylist()
@@ -68,12 +69,12 @@ def write_objects(rows: DataFrame, root: str, uri: str = "uri", body: str = "bod
                 path = f"{base}/{u[len(SCHEME):]}"
                 parent = path.rsplit("/", 1)[0]
                 if parent not in made:
-                    filesystem.create_dir(parent, recursive=True)
+                    fsys.create_dir(parent, recursive=True)
                     made.add(parent)
                 tmp = f"{parent}/.tmp-{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(tmp) as out:
+                with fsys.open_output_stream(tmp) as out:
                     out.write(b)
-                filesystem.move(tmp, path)
+                fsys.move(tmp, path)
                 sizes.append(len(b))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(uris, pa.string()), pa.array(sizes, pa.int64())], names=["uri", "size"]
@@ -84,8 +85,8 @@ def write_objects(rows: DataFrame, root: str, uri: str = "uri", body: str = "bod
 
 def read_object_bytes(root: str, uri: str) -> bytes:
     """Bytes of one object (used by tests and small tools, never inside a query)."""
-    filesystem, base = _fs(root)
-    with filesystem.open_input_stream(f"{base}/{uri[len(SCHEME):]}") as f:
+    fsys, base = filesystem(root)
+    with fsys.open_input_stream(f"{base}/{uri[len(SCHEME):]}") as f:
         return f.read()
 
 
@@ -107,3 +108,11 @@ def resolve(rows: DataFrame, uri_col: str, objects: DataFrame, out: str, what: s
         ).otherwise(F.col("_obj_body")),
     ).drop("_obj_uri", "_obj_body")
     return checked.unionByName(unnamed)
+
+
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists (driver-side metadata check)."""
+    from pyarrow import fs as pafs
+
+    fsys, p = filesystem(path)
+    return fsys.get_file_info(p).type != pafs.FileType.NotFound

@@ -20,13 +20,17 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batc
     """Streaming read of the files of one table; each trigger takes ``files_per_batch`` new files.
 
     A table folder may hold one file per table (``<name>.parquet``) or a folder of that name whose
-    files arrive over time; both are read as a file stream in name order.
+    files arrive over time; both are read as a file stream, oldest file first.
     """
-    return (
-        spark.readStream.schema(schemas.TABLES[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(table_path(tables_dir, name))
-    )
+    from pyarrow import fs as pafs
+
+    from corpusflow.sources.objects import filesystem
+
+    fsys, path = filesystem(table_path(tables_dir, name))
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    if fsys.get_file_info(path).type == pafs.FileType.Directory:
+        return reader.parquet(table_path(tables_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def stream_folder(spark: SparkSession, folder: str, ddl: str, files_per_batch: int = 1) -> DataFrame:
