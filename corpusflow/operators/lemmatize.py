@@ -5,7 +5,7 @@ stripped) -> letter-only tokens, lower-cased -> stop words dropped (tested on th
 each form replaced by its lemma.  Order and repeats are kept; a text without lemmas yields ``[]``.
 
 Token filtering runs inside the row.  The stop list and the lexicon are joined to the exploded
-tokens (broadcast after a row-count check), and the lemmas are collected back per record.  When the
+tokens (broadcast when the lexicon's size bound allows), and the lemmas are collected back per record.  When the
 records are already partitioned by their key (after deduplication or a range arrangement) the
 regrouping adds no shuffle.
 """
@@ -16,15 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.text import alphabetic_tokens, tokens
-from corpusflow.session import broadcast_if_small
+from corpusflow.session import BROADCAST_ROW_LIMIT
 
 
 def lemma_lookup(stop_words: DataFrame, lemma_forms: DataFrame) -> DataFrame:
-    """One row per known word: word, is_stop, lemma (null when the word is not a form)."""
+    """One row per known word: word, is_stop, lemma (null when the word is not a form).
+
+    The lookup is marked for broadcast when the two inputs together hold at most
+    ``BROADCAST_ROW_LIMIT`` rows (a bound on the lookup's size); otherwise it is joined by shuffle.
+    """
     stops = stop_words.select(F.col("word"), F.lit(True).alias("is_stop")).dropDuplicates(["word"])
     forms = lemma_forms.select(F.col("form").alias("word"), F.col("lemma")).dropDuplicates(["word"])
-    joined = stops.join(forms, "word", "full_outer")
-    return joined.select("word", F.coalesce("is_stop", F.lit(False)).alias("is_stop"), "lemma")
+    joined = stops.join(forms, "word", "full_outer").select(
+        "word", F.coalesce("is_stop", F.lit(False)).alias("is_stop"), "lemma")
+    bound = stop_words.count() + lemma_forms.count()
+    return F.broadcast(joined) if bound <= BROADCAST_ROW_LIMIT else joined
 
 
 def lemmatize(
@@ -40,7 +46,7 @@ def lemmatize(
     ``key`` must identify a record; ``carry`` names other columns to keep.
     """
     carry = [c for c in (carry or []) if c not in key]
-    words = broadcast_if_small(lookup)
+    words = lookup
     exploded = records.select(
         *key, *carry, F.posexplode_outer(alphabetic_tokens(tokens(F.col(content)))).alias("_pos", "_tok")
     )

@@ -35,17 +35,26 @@ def running_count(
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     carried: DataFrame | None = None,
     carried_col: str | None = None,
+    max_order: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = number of rows of the same key with ``order`` at or before this row.
 
     ``carried`` (columns ``keys`` + ``carried_col``) adds a starting count per key, e.g. the
-    document frequencies stored by an earlier run.
+    document frequencies stored by an earlier run.  When ``max_order`` (the largest ``order``) is
+    known to fall inside the first chunk and nothing is carried, one window does the whole job.
     """
+    if carried is None and max_order is not None and max_order < chunk_size:
+        w = Window.partitionBy(*keys).orderBy(order)
+        return rows.withColumn(out, F.row_number().over(w).cast("long"))
+
     chunked = _chunked(rows, order, chunk_size)
     inside = Window.partitionBy(*keys, _CHUNK).orderBy(order)
-    with_inside = chunked.withColumn("_inside", F.row_number().over(inside).cast("long"))
+    whole_chunk = Window.partitionBy(*keys, _CHUNK)
+    with_inside = chunked.withColumn("_inside", F.row_number().over(inside).cast("long")).withColumn(
+        "_total", F.count(F.lit(1)).over(whole_chunk))
 
-    totals = chunked.groupBy(*keys, _CHUNK).agg(F.count(F.lit(1)).alias("_total"))
+    # One row per (key, chunk), taken from the same windowed rows, so the input is read once.
+    totals = with_inside.filter(F.col("_inside") == 1).select(*keys, _CHUNK, "_total")
     before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     prior = totals.withColumn("_prior", F.coalesce(F.sum("_total").over(before), F.lit(0)).cast("long"))
     if carried is not None:
@@ -58,7 +67,7 @@ def running_count(
     return (
         with_inside.join(prior, [*keys, _CHUNK], "inner")
         .withColumn(out, F.col("_prior") + F.col("_inside"))
-        .drop(_CHUNK, "_inside", "_prior")
+        .drop(_CHUNK, "_inside", "_prior", "_total")
     )
 
 
@@ -83,11 +92,14 @@ def running_max(
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    with_inside = chunked.withColumn("_inside", F.max(value).over(inside))
+    whole_chunk = Window.partitionBy(*keys, _CHUNK)
+    with_inside = chunked.withColumn("_inside", F.max(value).over(inside)).withColumn(
+        "_chunk_top", F.max(value).over(whole_chunk)).withColumn(
+        "_first", F.row_number().over(Window.partitionBy(*keys, _CHUNK).orderBy(order)))
 
-    tops = chunked.groupBy(*keys, _CHUNK).agg(F.max(value).alias("_top"))
+    tops = with_inside.filter(F.col("_first") == 1).select(*keys, _CHUNK, "_chunk_top")
     before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    prior = tops.withColumn("_prior", F.max("_top").over(before))
+    prior = tops.withColumn("_prior", F.max("_chunk_top").over(before))
     if carried is not None:
         start = carried.select(*keys, F.col(carried_col).alias("_carried"))
         prior = prior.join(start, keys, "left").withColumn(
@@ -98,5 +110,5 @@ def running_max(
     return (
         with_inside.join(prior, [*keys, _CHUNK], "inner")
         .withColumn(out, F.greatest(F.col("_inside"), F.col("_prior")))
-        .drop(_CHUNK, "_inside", "_prior")
+        .drop(_CHUNK, "_inside", "_prior", "_chunk_top", "_first")
     )

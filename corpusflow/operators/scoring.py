@@ -7,9 +7,8 @@ For delivery ``i`` and each distinct term ``t`` of its list::
     df(i, t)  = number of deliveries j <= i whose list contains t
     tf_idf    = tf * ln(i / df)
 
-Term counts are grouped inside the partitions the deliveries were numbered in, so counting needs
-no shuffle.  The running ``df`` is the only shuffle, keyed by ``(term, seq chunk)``; see
-``operators.running``.
+Deliveries are shuffled once by ``seq`` to count their terms; the running ``df`` is the other
+shuffle, keyed by ``(term, seq chunk)`` (see ``operators.running``).
 """
 
 from __future__ import annotations
@@ -19,19 +18,21 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions import scoring as S
 from corpusflow.operators.running import DEFAULT_CHUNK_SIZE, running_count, running_max
+from corpusflow.session import shuffle_partitions
 
 
 def term_counts(deliveries: DataFrame, arranged_by: list[str] | None = None) -> DataFrame:
     """One row per (seq, distinct term): seq, document, term, cnt, highest.  Empty lists give none.
 
-    ``arranged_by`` names the columns the deliveries are range-partitioned on (see
-    ``operators.ordering.arrange``).  Grouping on them as well keeps the count and the per-delivery
-    maximum inside the existing partitions, so neither adds a shuffle.
+    Deliveries are hash-partitioned by ``seq`` once; the per-delivery count and the per-delivery
+    maximum then run inside those partitions without further shuffles.  ``arranged_by`` is
+    accepted for callers that know an existing arrangement and is otherwise unused.
     """
-    keys = list(dict.fromkeys([*(arranged_by or []), "seq", "document"]))
-    exploded = deliveries.select(*keys, F.explode("lemmas").alias("term"))
-    counts = exploded.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("cnt"))
-    highest = F.max("cnt").over(Window.partitionBy(*keys))
+    spark = deliveries.sparkSession
+    by_delivery = deliveries.select("seq", "document", "lemmas").repartition(shuffle_partitions(spark), "seq")
+    exploded = by_delivery.select("seq", "document", F.explode("lemmas").alias("term"))
+    counts = exploded.groupBy("seq", "document", "term").agg(F.count(F.lit(1)).alias("cnt"))
+    highest = F.max("cnt").over(Window.partitionBy("seq"))
     return counts.select("seq", "document", "term", "cnt", highest.alias("highest"))
 
 
@@ -45,9 +46,10 @@ def document_frequencies(
     frequencies: DataFrame,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     carried_df: DataFrame | None = None,
+    max_seq: int | None = None,
 ) -> DataFrame:
     """Add ``df``: deliveries up to this one containing the term, plus any carried-in ``df``."""
-    return running_count(frequencies, ["term"], "seq", "df", chunk_size, carried_df, "df")
+    return running_count(frequencies, ["term"], "seq", "df", chunk_size, carried_df, "df", max_seq)
 
 
 def score_deliveries(
@@ -60,7 +62,8 @@ def score_deliveries(
 
     ``carried_df`` (term, df) holds the document frequencies of deliveries numbered before these.
     """
-    with_df = document_frequencies(term_frequencies(deliveries, arranged_by), chunk_size, carried_df)
+    max_seq = deliveries.agg(F.max("seq")).first()[0] if carried_df is None else None
+    with_df = document_frequencies(term_frequencies(deliveries, arranged_by), chunk_size, carried_df, max_seq)
     return with_df.select(
         "seq",
         "document",

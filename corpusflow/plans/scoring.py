@@ -103,6 +103,8 @@ def write_scoring_outputs(
     out["scores"] = write_keyed(
         scored.select("document", "seq", "term", "tf_idf", "tf", "df", "document_count"),
         f"{out_dir}/scores", "document", run)
+    # The other outputs derive from the written scores, so scoring runs once.
+    scored = read_keyed_output(scored.sparkSession, f"{out_dir}/scores").filter(F.col("run") == str(run))
     out["term-frequencies"] = write_keyed(
         scored.select("term", "seq", "document", "tf", "document_count"),
         f"{out_dir}/term-frequencies", "term", run)
