@@ -288,13 +288,13 @@ SELECT topic, "partition", "offset",
 FROM ({_TEXT_TOKENS_SQL})
 """
 
-_TEXT_LEMMAS_SQL = f"""
+_TEXT_LEMMAS_TEMPLATE = """
 WITH toks AS (
     SELECT c.topic, c."partition", c."offset", c."timestamp", decode(c.key) AS document,
            list_transform(list_filter(t.tokens, lambda x: regexp_full_match(x, '\\p{{L}}+')),
-                          {_JAVA_LOWER}) AS tokens
-    FROM ({_CLASSIFIED_SQL}) c JOIN ({_TEXT_TOKENS_SQL}) t USING (topic, "partition", "offset")
-    WHERE c.reason IS NULL
+                          {lower}) AS tokens
+    FROM ({classified}) c JOIN ({tokens}) t USING (topic, "partition", "offset")
+    WHERE {which}
 ), flat AS (
     SELECT topic, "partition", "offset", unnest(tokens) AS tok, generate_subscripts(tokens, 1) AS pos FROM toks
 ), mapped AS (
@@ -308,7 +308,18 @@ FROM toks t LEFT JOIN mapped m USING (topic, "partition", "offset")
 GROUP BY t.topic, t."partition", t."offset", t."timestamp", t.document
 """
 
-LEMMATIZE_TOKENS_SQL = f'SELECT topic, "partition", "offset", lemmas FROM ({_TEXT_LEMMAS_SQL})'
+
+def _text_lemmas_sql(which: str) -> str:
+    return _TEXT_LEMMAS_TEMPLATE.format(classified=_CLASSIFIED_SQL, tokens=_TEXT_TOKENS_SQL,
+                                        lower=_JAVA_LOWER, which=which)
+
+
+# Lemma lists of every decodable text (dead letters for a null key or a long text included) ...
+LEMMATIZE_TOKENS_SQL = (
+    f'SELECT topic, "partition", "offset", lemmas FROM ({_text_lemmas_sql("c.content IS NOT NULL")})'
+)
+# ... and of the texts the lemmatizer processes.
+_TEXT_LEMMAS_SQL = _text_lemmas_sql("c.reason IS NULL")
 
 TEXT_SCORES_SQL = f"""
 WITH d AS (SELECT *, row_number() OVER (ORDER BY "timestamp", topic, "partition", "offset") AS seq
