@@ -75,9 +75,15 @@ def score_deliveries(
     )
 
 
-def best_pair():
-    """(tf_idf, term) ordered so that the greater score wins and ties go to the greater term."""
-    return F.struct(F.col("tf_idf"), F.col("term"))
+# Scores are compared at this many decimals, so that scores equal in exact arithmetic but apart in
+# the last bits of a double still tie (and go to the greater term).
+TIE_DECIMALS = 9
+
+
+def best_pair(tf_idf: str = "tf_idf", term: str = "term"):
+    """(score, term) ordered so that the greater score wins and ties go to the greater term."""
+    return F.struct(F.round(F.col(tf_idf), TIE_DECIMALS).alias("key"), F.col(term).alias("term"),
+                    F.col(tf_idf).alias("tf_idf"))
 
 
 def most_important_terms(scores: DataFrame) -> DataFrame:
@@ -95,7 +101,7 @@ def top_term_changelog(scores: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE,
     per_delivery = scores.groupBy("seq", "document").agg(F.max(best_pair()).alias("_best"))
     carried = None
     if carried_top is not None:
-        carried = carried_top.select("document", F.struct("tf_idf", "term").alias("_carried_best"))
+        carried = carried_top.select("document", best_pair().alias("_carried_best"))
     running = running_max(per_delivery, ["document"], "seq", "_best", "_top", chunk_size,
                           carried, "_carried_best")
     return running.select(

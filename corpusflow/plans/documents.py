@@ -99,6 +99,7 @@ FROM dfs
 """
 
 SHARED_DOCUMENT_TOP_TERMS_SQL = f"""
-SELECT document, arg_max(term, (tf_idf, term)) AS term, max(tf_idf) AS tf_idf
+SELECT document, arg_max(term, (round(tf_idf, 9), term)) AS term,
+       arg_max(tf_idf, (round(tf_idf, 9), term)) AS tf_idf
 FROM ({SHARED_DOCUMENT_SCORES_SQL}) GROUP BY document
 """

@@ -304,19 +304,21 @@ SELECT seq, term, df FROM ({ARRIVAL_SCORES_SQL})
 """
 
 TOP_TERMS_SQL = f"""
-SELECT document, arg_max(term, (tf_idf, term)) AS term, max(tf_idf) AS tf_idf
+SELECT document, arg_max(term, (round(tf_idf, 9), term)) AS term,
+       arg_max(tf_idf, (round(tf_idf, 9), term)) AS tf_idf
 FROM ({ARRIVAL_SCORES_SQL}) GROUP BY document
 """
 
 TOP_TERM_CHANGELOG_SQL = f"""
 WITH best AS (
-    SELECT seq, document, max((tf_idf, term)) AS b FROM ({ARRIVAL_SCORES_SQL}) GROUP BY seq, document
+    SELECT seq, document, max((round(tf_idf, 9), term, tf_idf)) AS b
+    FROM ({ARRIVAL_SCORES_SQL}) GROUP BY seq, document
 ), run AS (
     SELECT seq, document, max(b) OVER (PARTITION BY document ORDER BY seq
                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS r
     FROM best
 )
-SELECT seq, document, r[2] AS term, r[1] AS tf_idf FROM run
+SELECT seq, document, r[2] AS term, r[3] AS tf_idf FROM run
 """
 
 LATEST_SCORE_SQL = f"""
