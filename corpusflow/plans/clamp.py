@@ -128,7 +128,7 @@ def score_term_frequency_messages(spark: SparkSession, tables_dir: str,
     return score_term_frequency_records(term_frequency_records(spark, tables_dir), out_dir)
 
 
-# -- reference statements (DuckDB dialect, tables registered as views under their own names) ----
+# -- the results in plain SQL (DuckDB dialect, tables registered as views under their own names) --
 
 CLAMP_SQL = """
 WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM term_frequency_messages),

@@ -55,7 +55,7 @@ def top_terms_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.most_important_terms(score_shared_documents(spark, tables_dir))
 
 
-# -- reference statements (DuckDB dialect, tables registered as views under their own names) ----
+# -- the results in plain SQL (DuckDB dialect, tables registered as views under their own names) --
 
 SHARED_DOCUMENT_LEMMAS_SQL = r"""
 WITH toks AS (

@@ -216,7 +216,7 @@ def stage_new_files(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return before.select("uri", "size").unionByName(staged.select("uri", "size"))
 
 
-# -- reference statements (DuckDB dialect, tables registered as views under their own names) ----
+# -- the results in plain SQL (DuckDB dialect, tables registered as views under their own names) --
 
 _MATCHING_SQL = """
 SELECT *, substr(path, length('/srv/corpus/inbox/') + 1) AS file_name,

@@ -257,7 +257,7 @@ def approx_frequent_terms(
     return df.filter(F.col("df_estimate") >= F.lit(n * (support - slack / 2))).select("term", "df_estimate")
 
 
-# -- reference statements -----------------------------------------------------------------------
+# -- the results in plain SQL --------------------------------------------------------------------
 # Plain SQL (DuckDB dialect) over the tables registered as views under their own names.  They state
 # what the jobs above return, one global window at a time, and serve as test oracles on small data.
 

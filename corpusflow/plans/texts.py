@@ -202,7 +202,7 @@ def encode_text_records(spark: SparkSession, tables_dir: str, as_text: bool = Fa
     return encode_texts(objects, as_text)
 
 
-# -- reference statements (DuckDB dialect, tables registered as views under their own names) ----
+# -- the results in plain SQL (DuckDB dialect, tables registered as views under their own names) --
 
 _RESTORED_TEXTS_SQL = """
 WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM text_messages)
