@@ -1,0 +1,78 @@
+"""Lemmatizing with a trained language model instead of the lexicon, inside Spark tasks.
+
+The model is loaded once per Python worker and applied to Arrow batches of texts
+(``mapInPandas``).  A text the model fails on yields a null list and an error message, which the
+caller routes to dead letters like any other failure.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+# A model turns a batch of texts into one lemma list per text.
+Model = Callable[[list[str]], list[list[str]]]
+
+_LOADED: dict[str, Model] = {}
+
+
+def model_lemmatize(
+    records: DataFrame,
+    key: list[str],
+    content: str,
+    load_model: Callable[[], Model],
+    model_name: str,
+) -> DataFrame:
+    """Add ``lemmas`` and ``error`` to each record (``key`` + ``content`` columns are read).
+
+    ``load_model`` runs at most once per Python worker, under ``model_name``.
+    """
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in records.select(*key).schema.fields)
+    schema = f"{fields}, lemmas ARRAY<STRING>, error STRING"
+
+    def apply(batches: Iterable[pd.DataFrame]):
+        model = _LOADED.get(model_name)
+        if model is None:
+            model = _LOADED[model_name] = load_model()
+        for batch in batches:
+            texts = batch[content].tolist()
+            lemmas: list = [None] * len(texts)
+            errors: list = [None] * len(texts)
+            try:
+                for i, result in enumerate(model([t if t is not None else "" for t in texts])):
+                    lemmas[i] = list(result) if texts[i] is not None else None
+                    errors[i] = None if texts[i] is not None else "null content"
+            except Exception:
+                # One bad text must not fail its neighbours: retry the batch text by text.
+                for i, t in enumerate(texts):
+                    try:
+                        lemmas[i] = list(model([t])[0]) if t is not None else None
+                        errors[i] = None if t is not None else "null content"
+                    except Exception as exc:
+                        lemmas[i], errors[i] = None, f"{type(exc).__name__}: {exc}"
+            out = batch[key].copy()
+            out["lemmas"] = lemmas
+            out["error"] = errors
+            yield out
+
+    return records.select(*key, content).mapInPandas(apply, schema)
+
+
+def spacy_model(name: str = "en_core_web_sm") -> Callable[[], Model]:
+    """A loader for a spaCy pipeline: keeps alphabetic non-stop tokens as lower-cased lemmas."""
+
+    def load() -> Model:
+        try:
+            import spacy
+        except ImportError as exc:
+            raise RuntimeError("spaCy is not installed; the model lemmatizer needs it") from exc
+        nlp = spacy.load(name)
+
+        def lemmatize(texts: list[str]) -> list[list[str]]:
+            return [[t.lemma_.lower() for t in doc if not t.is_stop and t.is_alpha] for doc in nlp.pipe(texts)]
+
+        return lemmatize
+
+    return load

@@ -112,3 +112,34 @@ def running_max(
         .withColumn(out, F.greatest(F.col("_inside"), F.col("_prior")))
         .drop(_CHUNK, "_inside", "_prior", "_chunk_top", "_first")
     )
+
+
+def running_sum(
+    rows: DataFrame,
+    keys: list[str],
+    order: str,
+    value: str,
+    out: str,
+    chunk_size: int = DEFAULT_CHUNK_SIZE,
+) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over rows of the same key at or before this row.
+
+    ``keys`` may be empty (one running total over all rows); chunks still bound every window task.
+    """
+    chunked = _chunked(rows, order, chunk_size)
+    inside = Window.partitionBy(*keys, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    whole_chunk = Window.partitionBy(*keys, _CHUNK)
+    with_inside = (
+        chunked.withColumn("_inside", F.sum(value).over(inside))
+        .withColumn("_chunk_sum", F.sum(value).over(whole_chunk))
+        .withColumn("_first", F.row_number().over(Window.partitionBy(*keys, _CHUNK).orderBy(order)))
+    )
+    sums = with_inside.filter(F.col("_first") == 1).select(*keys, _CHUNK, "_chunk_sum")
+    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    prior = sums.withColumn("_prior", F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0))).select(
+        *keys, _CHUNK, "_prior")
+    return (
+        with_inside.join(prior, [*keys, _CHUNK], "inner")
+        .withColumn(out, F.col("_prior") + F.col("_inside"))
+        .drop(_CHUNK, "_inside", "_prior", "_chunk_sum", "_first")
+    )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions import scoring as S
 from corpusflow.operators.records import distinct_records
 from corpusflow.operators.running import DEFAULT_CHUNK_SIZE, running_count, running_max
-from corpusflow.session import work_dir
+from corpusflow.session import broadcast_if_small, work_dir
 from corpusflow.sources.tables import read_table
 from corpusflow.sources.topics import read_keyed_output, write_keyed, write_table
 
@@ -93,7 +93,7 @@ def score_term_frequency_records(
         lanes = spark.read.parquet(f"{state_in}/lanes")
         carried_n = lanes.select(*LANE, "n")
         records = (
-            records.join(F.broadcast(lanes.select(*LANE, "last_offset")), LANE, "left")
+            records.join(broadcast_if_small(lanes.select(*LANE, "last_offset")), LANE, "left")
             .filter(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset")))
             .drop("last_offset")
         )

@@ -20,7 +20,7 @@ from corpusflow.operators.records import (
     distinct_records,
     quarantined_lemma_records,
 )
-from corpusflow.operators.running import DEFAULT_CHUNK_SIZE
+from corpusflow.operators.running import DEFAULT_CHUNK_SIZE, running_sum
 from corpusflow.session import work_dir
 from corpusflow.sources.tables import read_table
 from corpusflow.sources.topics import read_keyed_output, write_keyed, write_table
@@ -177,6 +177,22 @@ def final_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def vocabulary_growth(spark: SparkSession, tables_dir: str,
+                      chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """Distinct terms seen after each delivery: how fast the df state a scorer keeps grows.
+
+    One row per delivery: seq, new_terms (terms first seen in it) and vocabulary (distinct terms in
+    deliveries up to it).  The running total is chunked like every other running value.
+    """
+    d = deliveries(spark, tables_dir)
+    firsts = ops.term_counts(d).groupBy("term").agg(F.min("seq").alias("seq"))
+    new = firsts.groupBy("seq").agg(F.count(F.lit(1)).alias("new_terms"))
+    per_delivery = d.select("seq").join(new, "seq", "left").withColumn(
+        "new_terms", F.coalesce(F.col("new_terms"), F.lit(0)).cast("long"))
+    return running_sum(per_delivery, [], "seq", "new_terms", "vocabulary", chunk_size).select(
+        "seq", "new_terms", F.col("vocabulary").cast("long").alias("vocabulary"))
+
+
 def redelivered_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document keys delivered more than once; each delivery is counted and scored again."""
     d = deliveries(spark, tables_dir)
@@ -363,3 +379,12 @@ SELECT DISTINCT ON (topic, "partition", "offset")
        topic, "partition", "offset", "timestamp", document, lemmas
 FROM lemma_messages
 """
+
+VOCABULARY_GROWTH_SQL = f"""
+WITH f AS (SELECT term, min(seq) AS first_seq FROM ({TERM_COUNTS_SQL}) GROUP BY term),
+n AS (SELECT first_seq AS seq, count(*) AS new_terms FROM f GROUP BY first_seq),
+d AS (SELECT seq FROM ({COUNTED_DELIVERIES_SQL}))
+SELECT d.seq::BIGINT AS seq, coalesce(n.new_terms, 0)::BIGINT AS new_terms,
+       (sum(coalesce(n.new_terms, 0)) OVER (ORDER BY d.seq))::BIGINT AS vocabulary
+FROM d LEFT JOIN n USING (seq)
+"""

@@ -1,0 +1,29 @@
+"""The model-backed lemmatizer with a stand-in model."""
+
+from __future__ import annotations
+
+from corpusflow.operators.model_lemmatizer import model_lemmatize
+
+
+def test_model_lemmatize_routes_failures(spark):
+    def stand_in_model():
+        # A made-up stand-in for a trained model: lower-cases words, strips a plural s,
+        # and fails on the word "boom".
+        def lemmatize(texts):
+            out = []
+            for t in texts:
+                if "boom" in t:
+                    raise ValueError("cannot parse")
+                out.append([w.lower().rstrip("s") for w in t.split()])
+            return out
+
+        return lemmatize
+
+    texts = spark.createDataFrame([(1, "Dogs Bark"), (2, "boom here"), (3, None), (4, "")],
+                                  "id INT, content STRING")
+    got = {r.id: (r.lemmas, r.error) for r in
+           model_lemmatize(texts, ["id"], "content", stand_in_model, "stand-in").collect()}
+    assert got[1] == (["dog", "bark"], None)
+    assert got[2][0] is None and "cannot parse" in got[2][1]
+    assert got[3] == (None, "null content")
+    assert got[4] == ([], None)

@@ -150,3 +150,10 @@ def test_approximate_summaries(spark, small):
             assert r.term in listed and abs(listed[r.term] - r.df) <= 0.001 * n
         if r.df < 0.005 * n:
             assert r.term not in listed
+
+
+def test_vocabulary_growth(spark, small):
+    assert_same(plans.vocabulary_growth(spark, small), small, plans.VOCABULARY_GROWTH_SQL)
+    chunked = plans.vocabulary_growth(spark, small, chunk_size=7).orderBy("seq").collect()
+    whole = plans.vocabulary_growth(spark, small).orderBy("seq").collect()
+    assert chunked == whole
