@@ -4,8 +4,9 @@ For each text: tokens (letter, mark and digit runs with an optional apostrophe t
 stripped) -> letter-only tokens, lower-cased -> stop words dropped (tested on the surface token) ->
 each form replaced by its lemma.  Order and repeats are kept; a text without lemmas yields ``[]``.
 
-Token filtering runs inside the row.  The stop list and the lexicon are joined to the exploded
-tokens (broadcast when the lexicon's size bound allows), and the lemmas are collected back per record.  When the
+Raw tokens are exploded with their positions and filtered as plain columns.  The stop list and the
+lexicon are joined to them (broadcast when the lexicon's size bound allows), and the lemmas are
+collected back per record in position order.  When the
 records are already partitioned by their key (after deduplication or a range arrangement) the
 regrouping adds no shuffle.
 """
@@ -15,7 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.functions.text import alphabetic_tokens, tokens
+from corpusflow.functions.text import (
+    CLITIC_PATTERN,
+    LETTERS_ONLY_PATTERN,
+    TOKEN_PATTERN,
+    alphabetic_tokens,
+    tokens,
+)
 from corpusflow.session import BROADCAST_ROW_LIMIT
 
 
@@ -47,9 +54,13 @@ def lemmatize(
     """
     carry = [c for c in (carry or []) if c not in key]
     words = lookup
-    exploded = records.select(
-        *key, *carry, F.posexplode_outer(alphabetic_tokens(tokens(F.col(content)))).alias("_pos", "_tok")
-    )
+    # Raw tokens are exploded first, so clitic stripping, the letters-only test and lower-casing
+    # run as ordinary (code-generated) column expressions rather than per-element lambdas.
+    raw = F.regexp_extract_all(F.col(content), F.lit(TOKEN_PATTERN), 0)
+    exploded = records.select(*key, *carry, F.posexplode_outer(raw).alias("_pos", "_raw"))
+    stripped = F.regexp_replace(F.col("_raw"), F.lit(CLITIC_PATTERN), F.lit(""))
+    letters = stripped.rlike(LETTERS_ONLY_PATTERN)
+    exploded = exploded.withColumn("_tok", F.when(letters, F.lower(stripped))).drop("_raw")
     joined = exploded.join(words, exploded["_tok"] == words["word"], "left")
     keep = F.col("_tok").isNotNull() & ~F.coalesce(F.col("is_stop"), F.lit(False))
     picked = F.when(keep, F.struct(F.col("_pos"), F.coalesce(F.col("lemma"), F.col("_tok")).alias("l")))

@@ -11,7 +11,7 @@ which also cuts the lineage for every consumer of ``seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.session import checkpoint_root, shuffle_partitions
@@ -26,13 +26,17 @@ def arrange(df: DataFrame, order: list[str], num_partitions: int | None = None)
     return df.repartitionByRange(n, *order)
 
 
-def number_arranged(df: DataFrame, order: list[str], seq: str = "seq", start: int = 0) -> DataFrame:
+def number_arranged(df: DataFrame, order: list[str], seq: str = "seq", start: int = 0,
+                    extra: dict[str, Column] | None = None) -> DataFrame:
     """Number rows of an ``arrange``-d frame densely by ``order``: ``start + 1``, ``start + 2``, ...
 
-    ``order`` must identify a row.  The result is read back from a reliable checkpoint.
+    ``order`` must identify a row.  ``extra`` columns are computed once, after the exchange, and
+    stored with the rows.  The result is read back from a reliable checkpoint.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    for name, column in (extra or {}).items():
+        df = df.withColumn(name, column)
     sliced = (
         df.sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
@@ -60,6 +64,7 @@ def number_in_order(
     seq: str = "seq",
     start: int = 0,
     num_partitions: int | None = None,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """``arrange`` then ``number_arranged``."""
-    return number_arranged(arrange(df, order, num_partitions), order, seq, start)
+    return number_arranged(arrange(df, order, num_partitions), order, seq, start, extra)

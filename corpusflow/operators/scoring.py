@@ -7,13 +7,14 @@ For delivery ``i`` and each distinct term ``t`` of its list::
     df(i, t)  = number of deliveries j <= i whose list contains t
     tf_idf    = tf * ln(i / df)
 
-Deliveries are shuffled once by ``seq`` to count their terms; the running ``df`` is the other
-shuffle, keyed by ``(term, seq chunk)`` (see ``operators.running``).
+Term counts are read in-row from the sorted list stored when deliveries are numbered, so counting
+needs no shuffle; the running ``df`` is the one shuffle, keyed by ``(term, seq chunk)`` (see
+``operators.running``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions import scoring as S
@@ -21,13 +22,41 @@ from corpusflow.operators.running import DEFAULT_CHUNK_SIZE, running_count, runn
 from corpusflow.session import shuffle_partitions
 
 
+SORTED = "_sorted"
+
+
+def sorted_lemmas() -> dict[str, Column]:
+    """Extra column for numbering: the lemma list sorted, from which term counts are read in-row."""
+    return {SORTED: F.array_sort("lemmas")}
+
+
+def _counts_in_row(deliveries: DataFrame) -> DataFrame:
+    # Runs of equal terms in the sorted list: a run starts where the term differs from the one
+    # before and ends where it differs from the one after.  Every lambda reads the stored sorted
+    # column by index, so a list of n lemmas costs O(n) and no shuffle.
+    s, n = F.col(SORTED), F.size(SORTED)
+    idx = F.sequence(F.lit(0), n - 1)
+    starts = F.filter(idx, lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1)))
+    ends = F.filter(idx, lambda i: (i == n - 1) | (F.get(s, i) != F.get(s, i + 1)))
+    bounded = deliveries.filter(n > 0).select("seq", "document", SORTED, starts.alias("_st"), ends.alias("_en"))
+    runs = F.zip_with("_st", "_en", lambda a, b: F.struct(F.get(s, a).alias("term"),
+                                                           (b - a + 1).cast("long").alias("cnt")))
+    highest = F.array_max(F.zip_with("_st", "_en", lambda a, b: (b - a + 1).cast("long")))
+    exploded = bounded.select("seq", "document", highest.alias("highest"), F.explode(runs).alias("_r"))
+    return exploded.select("seq", "document", F.col("_r.term").alias("term"), F.col("_r.cnt").alias("cnt"),
+                           "highest")
+
+
 def term_counts(deliveries: DataFrame, arranged_by: list[str] | None = None) -> DataFrame:
     """One row per (seq, distinct term): seq, document, term, cnt, highest.  Empty lists give none.
 
-    Deliveries are hash-partitioned by ``seq`` once; the per-delivery count and the per-delivery
-    maximum then run inside those partitions without further shuffles.  ``arranged_by`` is
-    accepted for callers that know an existing arrangement and is otherwise unused.
+    Deliveries numbered with ``sorted_lemmas()`` carry their sorted list and are counted in-row,
+    without any shuffle.  Others are hash-partitioned by ``seq`` once, and the per-delivery count and
+    maximum run inside those partitions.  ``arranged_by`` is accepted for callers that know an
+    existing arrangement and is otherwise unused.
     """
+    if SORTED in deliveries.columns:
+        return _counts_in_row(deliveries)
     spark = deliveries.sparkSession
     by_delivery = deliveries.select("seq", "document", "lemmas").repartition(shuffle_partitions(spark), "seq")
     exploded = by_delivery.select("seq", "document", F.explode("lemmas").alias("term"))

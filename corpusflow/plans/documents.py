@@ -39,7 +39,7 @@ def lemmatize_shared_documents(spark: SparkSession, tables_dir: str) -> DataFram
 
 def document_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lemma lists numbered ``seq`` by ``doc_id`` (checkpointed)."""
-    return number_arranged(document_lemmas(spark, tables_dir), ORDER, "seq")
+    return number_arranged(document_lemmas(spark, tables_dir), ORDER, "seq", extra=ops.sorted_lemmas())
 
 
 def score_shared_documents(

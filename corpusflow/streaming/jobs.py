@@ -75,7 +75,8 @@ def score_batch(records: DataFrame, state: BatchState, out_dir: str, batch_id: i
     carried_df = state.read(spark, "df", prev)
     carried_top = state.read(spark, "top", prev)
 
-    numbered = number_in_order(countable_lemma_records(records), ARRIVAL_ORDER, "seq", start=count)
+    numbered = number_in_order(countable_lemma_records(records), ARRIVAL_ORDER, "seq", start=count,
+                               extra=ops.sorted_lemmas())
     scored = ops.score_deliveries(numbered, chunk_size, carried_df, arranged_by=ARRIVAL_ORDER)
     changelog = ops.top_term_changelog(scored, chunk_size, carried_top)
     write_scoring_outputs(numbered, scored, quarantined_lemma_records(records), out_dir, batch_id, changelog)
