@@ -41,8 +41,10 @@ def _counts_in_row(deliveries: DataFrame) -> DataFrame:
     bounded = deliveries.filter(n > 0).select("seq", "document", SORTED, starts.alias("_st"), ends.alias("_en"))
     runs = F.zip_with("_st", "_en", lambda a, b: F.struct(F.get(s, a).alias("term"),
                                                            (b - a + 1).cast("long").alias("cnt")))
+    # The per-delivery maximum is projected before the explode, so it is computed once per list.
     highest = F.array_max(F.zip_with("_st", "_en", lambda a, b: (b - a + 1).cast("long")))
-    exploded = bounded.select("seq", "document", highest.alias("highest"), F.explode(runs).alias("_r"))
+    with_highest = bounded.withColumn("highest", highest)
+    exploded = with_highest.select("seq", "document", "highest", F.explode(runs).alias("_r"))
     return exploded.select("seq", "document", F.col("_r.term").alias("term"), F.col("_r.cnt").alias("cnt"),
                            "highest")
 
