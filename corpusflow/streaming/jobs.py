@@ -236,14 +236,20 @@ def _earlier(spark: SparkSession, state: BatchState, folder: str, batch_id: int)
     return spark.read.option("basePath", folder).parquet(*[f"{folder}/run={b}" for b in done])
 
 
-def store_after_earlier_batches(before: DataFrame, staged: DataFrame | None) -> DataFrame:
-    """The store as earlier micro-batches left it: ``before`` plus what they staged."""
+def store_after_earlier_batches(before: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The store as earlier micro-batches left it: ``before`` plus the URIs they staged.
+
+    A file path arrives once (the stream drops repeated paths), so a pointer of this batch never
+    needs the body of an object an earlier batch staged; only its presence matters.  Earlier
+    batches therefore contribute URIs with null bodies, and their bodies are never re-read.
+    """
     base = before.select("uri", "bucket", "body")
-    if staged is None:
+    if earlier is None:
         return base
-    new = staged.filter(F.col("staged_body").isNotNull()).select(
-        "uri", F.regexp_extract("uri", "^s3://([^/]+)/", 1).alias("bucket"), F.col("staged_body").alias("body"))
-    return base.unionByName(new)
+    staged = earlier.filter(~F.col("already_present")).select(
+        "uri", F.regexp_extract("uri", "^s3://([^/]+)/", 1).alias("bucket"),
+        F.lit(None).cast("binary").alias("body"))
+    return base.unionByName(staged)
 
 
 def ingest_batches(out_dir: str, before: DataFrame):
