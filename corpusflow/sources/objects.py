@@ -24,10 +24,6 @@ def bucket_of(uri: Column) -> Column:
     return F.regexp_extract(uri, F.lit("^s3://([^/]+)/"), 1)
 
 
-def key_of(uri: Column) -> Column:
-    return F.regexp_extract(uri, F.lit("^s3://[^/]+/(.+)$"), 1)
-
-
 def filesystem(root: str):
     """``(pyarrow filesystem, path)`` for a folder given as a path or URI (``file:``, ``s3://``, ...)."""
     from pyarrow import fs as pafs

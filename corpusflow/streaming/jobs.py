@@ -36,6 +36,7 @@ from corpusflow.plans import chains, clamp, ingest, pointers, texts
 from corpusflow.plans.incremental import merged_df, merged_top
 from corpusflow.plans.scoring import write_scoring_outputs
 from corpusflow.session import shuffle_partitions, work_dir
+from corpusflow.sources.objects import bucket_of
 from corpusflow.sources.tables import read_table, stream_table
 from corpusflow.sources.topics import read_keyed_output, write_keyed
 from corpusflow.streaming.state import BatchState
@@ -247,7 +248,7 @@ def store_after_earlier_batches(before: DataFrame, earlier: DataFrame | None) ->
     if earlier is None:
         return base
     staged = earlier.filter(~F.col("already_present")).select(
-        "uri", F.regexp_extract("uri", "^s3://([^/]+)/", 1).alias("bucket"),
+        "uri", bucket_of(F.col("uri")).alias("bucket"),
         F.lit(None).cast("binary").alias("body"))
     return base.unionByName(staged)
 
