@@ -21,7 +21,7 @@ from corpusflow.operators.records import (
     quarantined_lemma_records,
 )
 from corpusflow.operators.running import DEFAULT_CHUNK_SIZE, running_sum
-from corpusflow.session import work_dir
+from corpusflow.session import shuffle_partitions, work_dir
 from corpusflow.sources.tables import read_table
 from corpusflow.sources.topics import read_keyed_output, write_keyed, write_table
 
@@ -46,10 +46,17 @@ def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- single-stage views ------------------------------------------------------------------------
 
 
-def running_document_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each counted delivery with its arrival number and the document count after it."""
+def running_document_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each counted delivery with its arrival number and the document count after it.
+
+    The count changelog is published under one constant key (``DOCUMENT_COUNT_KEY``).
+    """
+    out_dir = out_dir or work_dir(spark, "running_document_count")
     d = deliveries(spark, tables_dir)
-    return d.select("topic", "partition", "offset", "document", "seq", F.col("seq").alias("document_count"))
+    changelog = d.select("topic", "partition", "offset", "document", "seq", F.col("seq").alias("document_count"))
+    write_keyed(changelog, f"{out_dir}/document-counts", F.lit(DOCUMENT_COUNT_KEY))
+    return read_keyed_output(spark, f"{out_dir}/document-counts").select(
+        "topic", "partition", "offset", "document", "seq", "document_count")
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,10 +69,18 @@ def normalized_term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.term_frequencies(deliveries(spark, tables_dir), ARRIVAL_ORDER).select("seq", "document", "term", "tf")
 
 
-def stamped_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The term-keyed frequency output, each record stamped with the document count."""
+def stamped_term_frequencies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The term-keyed frequency output, each record stamped with the document count.
+
+    Records are written keyed by term and hash-partitioned by term, as a keyed topic would hold
+    them, so every record of one term lands in the same partition.
+    """
+    out_dir = out_dir or work_dir(spark, "stamped_term_frequencies")
     tf = ops.term_frequencies(deliveries(spark, tables_dir), ARRIVAL_ORDER)
-    return tf.select("term", "seq", "document", "tf", F.col("seq").alias("document_count"))
+    stamped = tf.select("term", "seq", "document", "tf", F.col("seq").alias("document_count"))
+    write_keyed(stamped.repartition(shuffle_partitions(spark), "term"), f"{out_dir}/term-frequencies", "term")
+    return read_keyed_output(spark, f"{out_dir}/term-frequencies").select(
+        "term", "seq", "document", "tf", "document_count")
 
 
 def running_document_frequency(
@@ -107,7 +122,8 @@ def write_scoring_outputs(
     # The other outputs derive from the written scores, so scoring runs once.
     scored = read_keyed_output(scored.sparkSession, f"{out_dir}/scores").filter(F.col("run") == str(run))
     out["term-frequencies"] = write_keyed(
-        scored.select("term", "seq", "document", "tf", "document_count"),
+        scored.select("term", "seq", "document", "tf", "document_count").repartition(
+            shuffle_partitions(scored.sparkSession), "term"),
         f"{out_dir}/term-frequencies", "term", run)
     out["document-counts"] = write_keyed(
         numbered.select("topic", "partition", "offset", "seq", F.col("seq").alias("document_count")),
