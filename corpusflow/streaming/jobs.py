@@ -147,6 +147,29 @@ def stream_document_count(spark: SparkSession, tables_dir: str, out_dir: str | N
 # -- lemmatizer ---------------------------------------------------------------------------------
 
 
+def count_dead_letters(dead: DataFrame, state: BatchState, out_dir: str, batch_id: int) -> None:
+    """Update the dead-letter monitor: records and distinct document keys per reason so far.
+
+    State is the distinct (reason, document) pairs and the record count per reason; a batch adds
+    its own dead letters to both and publishes one row per reason as run ``batch_id``.
+    """
+    spark = dead.sparkSession
+    prev = state.latest_before(batch_id)
+    keys = dead.filter(F.col("document").isNotNull()).select("reason", "document").distinct()
+    records = dead.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+    if prev is not None:
+        keys = keys.unionByName(state.read(spark, "dead-letter-keys", prev)).distinct()
+        records = records.unionByName(state.read(spark, "dead-letter-records", prev)).groupBy("reason").agg(
+            F.sum("records").alias("records"))
+    keys = state.write(keys, "dead-letter-keys", batch_id)
+    records = state.write(records, "dead-letter-records", batch_id)
+    documents = keys.groupBy("reason").agg(F.count(F.lit(1)).alias("documents"))
+    counts = records.join(documents, "reason", "left").select(
+        "reason", F.col("records").cast("long").alias("records"),
+        F.coalesce(F.col("documents"), F.lit(0)).cast("long").alias("documents"))
+    write_keyed(counts, f"{out_dir}/dead-letter-counts", "reason", batch_id)
+
+
 def lemmatizer_batches(out_dir: str, objects: DataFrame, lookup: DataFrame):
     state = BatchState(f"{out_dir}/state")
 
@@ -154,12 +177,25 @@ def lemmatizer_batches(out_dir: str, objects: DataFrame, lookup: DataFrame):
         records = state.write(batch, "inbox", batch_id)
         restored = texts.restore_values(records, objects)
         keyed = restored.repartition(shuffle_partitions(records.sparkSession), *RECORD_KEY)
-        texts.lemmatize_text_records(keyed, lookup, out_dir, batch_id)
+        _, dead = texts.lemmatize_text_records(keyed, lookup, out_dir, batch_id)
+        count_dead_letters(dead, state, out_dir, batch_id)
         state.commit(batch_id)
 
     return per_batch
 
 
+def stream_dead_letter_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dead letters by reason as the streaming lemmatizer left them after its last micro-batch."""
+    out_dir = out_dir or work_dir(spark, "stream_dead_letter_counts")
+    per_batch = lemmatizer_batches(out_dir, read_table(spark, tables_dir, "bucket_objects"),
+                                   texts.lexicon(spark, tables_dir))
+    run_to_end(stream_table(spark, tables_dir, "text_messages").dropDuplicates(RECORD_KEY), per_batch,
+               f"{out_dir}/checkpoint")
+    last = BatchState(f"{out_dir}/state").latest()
+    published = read_keyed_output(spark, f"{out_dir}/dead-letter-counts")
+    return published.filter(F.col("run") == str(last)).select("reason", "records", "documents")
+
+
 def stream_lemmatize_texts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lemma lists and dead letters written by the streaming lemmatizer over the text topic."""
     out_dir = out_dir or work_dir(spark, "stream_lemmatize_texts")

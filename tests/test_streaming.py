@@ -101,6 +101,39 @@ def test_lemmatizer_stream_equals_batch(spark, small, scratch):
     assert rows_of(got, cols) == rows_of(texts.lemmatize_text_messages(spark, small, f"{scratch}/b"), cols)
 
 
+def test_dead_letter_monitor_equals_batch_counts(spark, small, scratch):
+    # Made-up extra text messages so that every reason occurs: a null key, a bare string
+    # that is not a record, and a record with a null content.
+    import pyarrow as pa
+
+    tables = split_table(small, f"{scratch}/tables", "text_messages", ARRIVAL, 2)
+    for name in ("bucket_objects", "stop_words", "lemma_forms"):
+        os.symlink(os.path.join(small, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
+    base = pq.read_table(os.path.join(small, "text_messages.parquet"))
+    ts = base.column("timestamp")[0]
+    extra = pa.table({
+        "topic": ["corpus-texts"] * 4, "partition": pa.array([9] * 4, pa.int32()),
+        "offset": pa.array([0, 1, 2, 3], pa.int64()), "timestamp": pa.array([ts.as_py()] * 4, ts.type),
+        "key": pa.array([None, b"k1", b"k1", b"k2"], pa.binary()),
+        "value": pa.array([b'{"content": "x"}', b"NotARecord", b'{"content": null}', b'{"content": "ok"}'],
+                          pa.binary()),
+        "value_uri": pa.array([None] * 4, pa.string()),
+    }).cast(base.schema)
+    path = os.path.join(tables, "text_messages.parquet", "part-999.parquet")
+    pq.write_table(extra, path)
+    os.utime(path, (time.time(), time.time()))
+    got = jobs.stream_dead_letter_counts(spark, tables, f"{scratch}/out")
+    merged = os.path.join(scratch, "merged")
+    os.makedirs(merged)
+    pq.write_table(pa.concat_tables([base, extra]), os.path.join(merged, "text_messages.parquet"))
+    for name in ("bucket_objects", "stop_words", "lemma_forms"):
+        os.symlink(os.path.join(small, f"{name}.parquet"), os.path.join(merged, f"{name}.parquet"))
+    want = texts.dead_letter_counts(spark, merged)
+    cols = ["reason", "records", "documents"]
+    assert rows_of(got, cols) == rows_of(want, cols)
+    assert {r.reason for r in got.collect()} == {"null_key", "undecodable"}
+
+
 def test_loader_stream_stops_on_bad_pointer(spark, small, scratch):
     with pytest.raises(Exception):
         jobs.stream_load_texts(spark, small, f"{scratch}/out")
