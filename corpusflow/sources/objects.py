@@ -79,6 +79,27 @@ def write_objects(rows: DataFrame, root: str, uri: str = "uri", body: str = "bod
     return rows.select(F.col(uri).alias(uri), F.col(body).alias(body)).mapInArrow(write_batches, WRITE_STATUS)
 
 
+def fetch_objects(rows: DataFrame, root: str, uri: str = "uri", out: str = "body") -> DataFrame:
+    """Add ``out`` = bytes of the object each row's ``uri`` names, read inside tasks.
+
+    Rows keep their other columns.  A URI that names no object fails the task, and so the job.
+    """
+    fields = rows.schema.fields
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + f", `{out}` BINARY"
+
+    def fetch(batches):
+        fsys, base = filesystem(root)
+        for batch in batches:
+            bodies = []
+            for u in batch.column(uri).to_pylist():
+                with fsys.open_input_stream(f"{base}/{u[len(SCHEME):]}") as f:
+                    bodies.append(f.read())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(bodies, pa.binary())], names=[*batch.schema.names, out])
+
+    return rows.mapInArrow(fetch, ddl)
+
+
 def read_object_bytes(root: str, uri: str) -> bytes:
     """Bytes of one object (used by tests and small tools, never inside a query)."""
     fsys, base = filesystem(root)

@@ -52,6 +52,20 @@ def write_keyed_kafka(df: DataFrame, servers: str, topic: str, key: Column, valu
     )
 
 
+def read_kafka(spark: SparkSession, servers: str, topics: list[str], streaming: bool = True) -> DataFrame:
+    """Topics of a Kafka cluster in the capture layout (topic, partition, offset, timestamp, key,
+    value); requires the Spark Kafka connector.  Each topic partition is read in offset order."""
+    reader = spark.readStream if streaming else spark.read
+    raw = (
+        reader.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", "earliest")
+        .load()
+    )
+    return raw.select("topic", "partition", "offset", "timestamp", "key", "value")
+
+
 def read_pointer_topics(spark: SparkSession, tables_dir: str, topics: list[str] | None = None) -> DataFrame:
     """Pointer topics as one keyed stream: one row per record, key and value decoded as UTF-8.
 
@@ -78,6 +92,7 @@ POINTER_TOPICS = ["corpus-pointers", "corpus-pointers-backfill"]
 __all__ = [
     "POINTER_TOPICS",
     "decoded_pointers",
+    "read_kafka",
     "read_keyed_output",
     "read_pointer_topics",
     "write_keyed",

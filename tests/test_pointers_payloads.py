@@ -98,3 +98,20 @@ def test_offloaded_scoring_equals_inline(spark, small, scratch):
     names = os.listdir(f"{scratch}/store/corpus-offload/corpus-lemmas")
     n = scoring_plans.deliveries(spark, small).count()
     assert len([x for x in names if not x.startswith(".")]) == n
+
+
+def test_objects_written_then_fetched_in_tasks(spark, scratch):
+    from corpusflow.sources.objects import fetch_objects, write_objects
+
+    bodies = spark.createDataFrame(
+        [("s3://b/inbox/a b.txt", "héllo".encode()), ("s3://b/inbox/c.txt", b""), ("s3://b/x/y/z", b"\xff\x00")],
+        "uri STRING, body BINARY")
+    written = {r.uri: r.size for r in write_objects(bodies, f"{scratch}/store").collect()}
+    assert written == {"s3://b/inbox/a b.txt": 6, "s3://b/inbox/c.txt": 0, "s3://b/x/y/z": 2}
+    rows = spark.createDataFrame([(1, "s3://b/inbox/a b.txt"), (2, "s3://b/x/y/z"), (3, "s3://b/inbox/c.txt")],
+                                 "id INT, uri STRING")
+    got = {r.id: bytes(r.body) for r in fetch_objects(rows, f"{scratch}/store").collect()}
+    assert got == {1: "héllo".encode(), 2: b"\xff\x00", 3: b""}
+    missing = spark.createDataFrame([(4, "s3://b/none")], "id INT, uri STRING")
+    with pytest.raises(Exception):
+        fetch_objects(missing, f"{scratch}/store").collect()
