@@ -80,12 +80,17 @@ def running_max(
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     carried: DataFrame | None = None,
     carried_col: str | None = None,
+    max_order: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = greatest ``value`` over rows of the same key at or before this row.
 
     ``value`` may be any orderable column, structs included (compared field by field).
-    ``carried`` adds a starting maximum per key.
+    ``carried`` adds a starting maximum per key.  When ``max_order`` falls inside the first chunk
+    and nothing is carried, one window does the whole job.
     """
+    if carried is None and max_order is not None and max_order < chunk_size:
+        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn(out, F.max(value).over(w))
     chunked = _chunked(rows, order, chunk_size)
     inside = (
         Window.partitionBy(*keys, _CHUNK)

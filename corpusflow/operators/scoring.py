@@ -124,17 +124,18 @@ def most_important_terms(scores: DataFrame) -> DataFrame:
 
 
 def top_term_changelog(scores: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE,
-                       carried_top: DataFrame | None = None) -> DataFrame:
+                       carried_top: DataFrame | None = None, max_seq: int | None = None) -> DataFrame:
     """After each delivery with scores, its document's best (tf_idf, term) so far.
 
-    ``carried_top`` (document, term, tf_idf) holds each document's best from earlier deliveries.
+    ``carried_top`` (document, term, tf_idf) holds each document's best from earlier deliveries;
+    ``max_seq``, when known, lets a small run use one window per document.
     """
     per_delivery = scores.groupBy("seq", "document").agg(F.max(best_pair()).alias("_best"))
     carried = None
     if carried_top is not None:
         carried = carried_top.select("document", best_pair().alias("_carried_best"))
     running = running_max(per_delivery, ["document"], "seq", "_best", "_top", chunk_size,
-                          carried, "_carried_best")
+                          carried, "_carried_best", max_seq)
     return running.select(
         "seq", "document", F.col("_top.term").alias("term"), F.col("_top.tf_idf").alias("tf_idf")
     )

@@ -129,7 +129,7 @@ def write_scoring_outputs(
         numbered.select("topic", "partition", "offset", "seq", F.col("seq").alias("document_count")),
         f"{out_dir}/document-counts", F.lit(DOCUMENT_COUNT_KEY), run)
     if top_changelog is None:
-        top_changelog = ops.top_term_changelog(scored)
+        top_changelog = ops.top_term_changelog(scored, max_seq=numbered.agg(F.max("seq")).first()[0])
     out["most-important-term"] = write_keyed(
         top_changelog.select("document", "seq", "term", "tf_idf"),
         f"{out_dir}/most-important-term", "document", run)
