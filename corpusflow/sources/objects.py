@@ -21,7 +21,7 @@ WRITE_STATUS = "uri STRING, size BIGINT"
 
 
 def bucket_of(uri: Column) -> Column:
-    return F.regexp_extract(uri, F.lit("^s3://([^/]+)/"), 1)
+    return F.regexp_extract(uri, "^s3://([^/]+)/", 1)
 
 
 def filesystem(root: str):
