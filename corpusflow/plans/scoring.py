@@ -273,21 +273,38 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.
     )
 
 
+# Smallest share of items that Spark's frequent-items summary accepts.
+_FREQ_ITEMS_MIN_SUPPORT = 1e-4
+
+
 def approx_frequent_terms(
     spark: SparkSession, tables_dir: str, support: float = 0.01, slack: float = 0.005
 ) -> DataFrame:
     """Terms in at least ``support`` of the deliveries, with their document frequency.
 
-    Each record contributes its distinct terms once; the count is a partial (map-side) aggregate,
-    so a term present in most records costs one row per task before the shuffle.  Terms are listed
-    from ``support - slack / 2`` of the records upward, between the thresholds that must and must
-    not be listed.
+    A term's df is its number of (delivery, distinct term) pairs.  Terms are listed from
+    ``support - slack / 2`` of the deliveries upward, between the thresholds that must and must not
+    be listed, and each listed df is exact.
+
+    When that threshold is a share of at least 1e-4 of all pairs, ``freqItems`` keeps bounded
+    summaries per task and returns a superset of the frequent terms (no false negatives, at most
+    ``1 / share`` of them); only these candidates, broadcast, are counted.  Otherwise every term is
+    counted with a map-side combine, so a term present in most deliveries costs one row per task.
     """
     recs = countable_lemma_records(lemma_records(spark, tables_dir))
+    pairs = recs.select(F.explode(F.array_distinct("lemmas")).alias("term"))
     n = recs.count()
-    df = recs.select(F.explode(F.array_distinct("lemmas")).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("df_estimate"))
-    return df.filter(F.col("df_estimate") >= F.lit(n * (support - slack / 2))).select("term", "df_estimate")
+    threshold = n * (support - slack / 2)
+    total_pairs = pairs.count()
+    if total_pairs == 0:
+        return spark.createDataFrame([], "term STRING, df_estimate BIGINT")
+    share = threshold / total_pairs
+    if share >= _FREQ_ITEMS_MIN_SUPPORT:
+        candidates = pairs.stat.freqItems(["term"], min(share, 1.0)).first()[0]
+        listed = spark.createDataFrame([(t,) for t in candidates], "term STRING")
+        pairs = pairs.join(F.broadcast(listed), "term")
+    counted = pairs.groupBy("term").agg(F.count(F.lit(1)).alias("df_estimate"))
+    return counted.filter(F.col("df_estimate") >= F.lit(threshold))
 
 
 # -- the results in plain SQL --------------------------------------------------------------------

@@ -145,12 +145,15 @@ def test_approximate_summaries(spark, small):
     approx = plans.approx_vocabulary_size(spark, small).first()
     assert approx.records == n
     assert abs(approx.distinct_terms - vocab) <= 0.03 * vocab
-    listed = {r.term: r.df_estimate for r in plans.approx_frequent_terms(spark, small).collect()}
-    for r in exact.collect():
-        if r.df >= 0.01 * n:
-            assert r.term in listed and abs(listed[r.term] - r.df) <= 0.001 * n
-        if r.df < 0.005 * n:
-            assert r.term not in listed
+    # The default support takes the exact path here; a high support takes the summary path.
+    for support, slack in ((0.01, 0.005), (0.3, 0.1)):
+        listed = {r.term: r.df_estimate
+                  for r in plans.approx_frequent_terms(spark, small, support, slack).collect()}
+        for r in exact.collect():
+            if r.df >= support * n:
+                assert r.term in listed and abs(listed[r.term] - r.df) <= 0.001 * n
+            if r.df < (support - slack) * n:
+                assert r.term not in listed
 
 
 def test_vocabulary_growth(spark, small):
