@@ -172,7 +172,10 @@ def most_important_terms(spark: SparkSession, tables_dir: str, out_dir: str | No
 def top_term_changelog(spark: SparkSession, tables_dir: str,
                        chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """After each delivery with scores, the document's best term so far."""
-    return ops.top_term_changelog(scores(spark, tables_dir, chunk_size), chunk_size).select(
+    d = deliveries(spark, tables_dir)
+    scored = ops.score_deliveries(d, chunk_size, arranged_by=ARRIVAL_ORDER)
+    max_seq = d.agg(F.max("seq")).first()[0]
+    return ops.top_term_changelog(scored, chunk_size, max_seq=max_seq).select(
         "seq", "document", "term", "tf_idf")
 
 
