@@ -130,9 +130,17 @@ def truncate_file_texts(spark: SparkSession, tables_dir: str, n: int = 200) -> D
 
 
 def stale_staged_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Matching files whose object exists with different bytes; ingest never restages them."""
-    objects = read_table(spark, tables_dir, "bucket_objects").select("uri", "size", "stored_at", "body")
-    joined = corpus_files(spark, tables_dir).join(objects, "uri", "inner").filter(F.col("content") != F.col("body"))
+    """Matching files whose object exists with different bytes; ingest never restages them.
+
+    Both sides are reduced to (length, SHA-256) before the join, so the bytes never cross a shuffle;
+    equal length and equal digest stand for equal bytes.
+    """
+    objects = read_table(spark, tables_dir, "bucket_objects").select(
+        "uri", "size", "stored_at", F.sha2("body", 256).alias("_object_digest"))
+    files = corpus_files(spark, tables_dir).select(
+        "path", "uri", "length", "modified_at", F.sha2("content", 256).alias("_file_digest"))
+    joined = files.join(objects, "uri", "inner").filter(
+        (F.col("length") != F.col("size")) | (F.col("_file_digest") != F.col("_object_digest")))
     return joined.select("path", "uri", F.col("length").alias("file_length"), F.col("size").alias("object_size"),
                          F.col("modified_at").alias("file_modified_at"), F.col("stored_at").alias("object_stored_at"))
 

@@ -46,11 +46,10 @@ def offload(records: DataFrame, limit: int, base: str, topic: str, store_root: s
     moved = F.col("value").isNotNull() & (size >= F.lit(limit))
     sized = records.withColumn("size", size).withColumn(
         "value_uri", F.when(moved, offload_name(base, topic, F.col("value"))))
-    objects = (
-        sized.filter(F.col("value_uri").isNotNull())
-        .select(F.col("value_uri").alias("uri"), F.col("value").alias("body"))
-        .dropDuplicates(["uri"])
-    )
+    # Names are fixed per record, and writing a name again writes the same bytes, so the bodies are
+    # written where they are, without a shuffle.
+    objects = sized.filter(F.col("value_uri").isNotNull()).select(
+        F.col("value_uri").alias("uri"), F.col("value").alias("body"))
     write_objects(objects, store_root).write.mode("overwrite").parquet(
         f"{store_root.rstrip('/')}/_written/{topic}")
     return sized.withColumn("value", F.when(F.col("value_uri").isNull(), F.col("value")))
