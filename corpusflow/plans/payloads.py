@@ -18,7 +18,7 @@ from corpusflow.operators.records import ARRIVAL_ORDER, RECORD_KEY, countable_le
 from corpusflow.plans.scoring import lemma_records, numbered_deliveries, write_scoring_outputs
 from corpusflow.plans.texts import restored_text_records
 from corpusflow.session import work_dir
-from corpusflow.sources.objects import SCHEME, resolve, write_objects
+from corpusflow.sources.objects import SCHEME, fetch_objects, write_objects
 from corpusflow.sources.topics import read_keyed_output, write_keyed
 
 OFFLOAD_BASE = "s3://corpus-offload"
@@ -98,8 +98,8 @@ def score_offloaded_lemma_messages(spark: SparkSession, tables_dir: str,
     """Score lemma deliveries whose encoded values were all moved to the object store (limit 0).
 
     The lemma records are encoded as messages and every value is offloaded under the input topic's
-    prefix; the scorer then restores and decodes the values before numbering and scoring them, and
-    writes its own outputs inline.
+    prefix; the scorer then fetches each value back by its name, decodes it, numbers and scores the
+    deliveries, and writes its own outputs inline.
     """
     out_dir = out_dir or work_dir(spark, "score_offloaded_lemma_messages")
     store = f"{out_dir}/store"
@@ -110,8 +110,11 @@ def score_offloaded_lemma_messages(spark: SparkSession, tables_dir: str,
         f"{out_dir}/{LEMMA_TOPIC}")
 
     offloaded = spark.read.parquet(f"{out_dir}/{LEMMA_TOPIC}")
-    objects = offloaded_objects(spark, store, OFFLOAD_BASE, LEMMA_TOPIC)
-    restored = resolve(offloaded, "value_uri", objects, "_body", "offloaded lemma record")
+    # Each offloaded value is read back from the store by its name inside the tasks; a missing
+    # object fails the job.
+    inline = offloaded.filter(F.col("value_uri").isNull()).withColumn("_body", F.lit(None).cast("binary"))
+    fetched = fetch_objects(offloaded.filter(F.col("value_uri").isNotNull()), store, "value_uri", "_body")
+    restored = inline.unionByName(fetched)
     decoded = restored.select(*RECORD_KEY, "timestamp", utf8_text(F.col("key")).alias("document"),
                               decode_lemma_record(F.coalesce("value", "_body")).alias("lemmas"))
     numbered = numbered_deliveries(decoded)
