@@ -20,7 +20,8 @@ from corpusflow.session import work_dir
 from corpusflow.sources.objects import path_exists
 from corpusflow.sources.topics import read_keyed_output, write_keyed, write_table
 
-CUT = "2026-05-01 00:00:00"
+# Records before this instant (UTC) are the stored history; the rest are new.
+CUT = "2026-05-01T00:00:00Z"
 
 
 def merged_df(carried: DataFrame | None, scored: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def append_scores_incrementally(spark: SparkSession, tables_dir: str, cut: str =
     """Score the deliveries from ``cut`` on against the state stored for the deliveries before it."""
     out_dir = out_dir or work_dir(spark, "append_scores_incrementally")
     records = lemma_records(spark, tables_dir)
-    before = F.col("timestamp") < F.to_timestamp(F.lit(cut))
+    before = F.col("timestamp") < F.lit(cut).cast("timestamp")
     old = number_in_order(countable_lemma_records(records.filter(before)), ARRIVAL_ORDER, "seq",
                           extra=ops.sorted_lemmas())
     old_scores = ops.score_deliveries(old, arranged_by=ARRIVAL_ORDER)

@@ -53,7 +53,7 @@ def test_append_equals_rows_of_one_run(spark, small, scratch):
     got = incremental.append_scores_incrementally(spark, small, out_dir=scratch)
     whole = scoring_plans.scores(spark, small).filter(F.col("seq") > F.lit(
         scoring_plans.deliveries(spark, small).filter(
-            F.col("timestamp") < F.to_timestamp(F.lit(incremental.CUT))).count()))
+            F.col("timestamp") < F.lit(incremental.CUT).cast("timestamp")).count()))
     cols = ["seq", "document", "term", "tf", "df", "document_count", "tf_idf"]
     assert rows_of(got, cols) == rows_of(whole, cols)
     top = spark.read.parquet(f"{scratch}/state/version=1/top")
