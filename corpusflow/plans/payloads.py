@@ -74,6 +74,31 @@ def offload_large_payloads(spark: SparkSession, tables_dir: str, limit: int = 40
         *RECORD_KEY, "key", "size", "value", "value_uri")
 
 
+def offload_limit_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and bytes that would move to the object store at each power-of-two size limit.
+
+    One row per limit from 1 KiB up to the first limit no value reaches: ``limit_bytes``,
+    ``records`` (values of at least that size) and ``bytes`` (their total size).  Values are
+    bucketed by their size's power of two in one aggregate; the cumulative sums run over the at
+    most 64 bucket rows.
+    """
+    sizes = restored_text_records(spark, tables_dir).select(
+        F.octet_length("value").cast("long").alias("size")).filter(F.col("size").isNotNull())
+    bucket = F.when(F.col("size") > 0, F.floor(F.log2(F.col("size")))).otherwise(F.lit(-1)).cast("int")
+    per_bucket = sizes.groupBy(bucket.alias("b")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("s")).collect()
+    top = max((r.b for r in per_bucket), default=-1)
+    rows, records, total = [], 0, 0
+    by_bucket = {r.b: r for r in per_bucket}
+    for b in range(max(top, 10), 9, -1):
+        r = by_bucket.get(b)
+        if r is not None:
+            records, total = records + r.n, total + r.s
+        rows.append((1 << b, records, total))
+    rows.append(((1 << (max(top, 10) + 1)), 0, 0))
+    return spark.createDataFrame(sorted(rows), "limit_bytes BIGINT, records BIGINT, bytes BIGINT")
+
+
 def encode_lemma_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countable lemma records as keyed messages whose value is a JSON lemma record."""
     recs = countable_lemma_records(lemma_records(spark, tables_dir))
@@ -121,3 +146,18 @@ def score_offloaded_lemma_messages(spark: SparkSession, tables_dir: str,
     scored = ops.score_deliveries(numbered, arranged_by=ARRIVAL_ORDER)
     write_scoring_outputs(numbered, scored, None, f"{out_dir}/outputs")
     return read_keyed_output(spark, f"{out_dir}/outputs/scores").select(*schemas.SCORE_COLUMNS)
+
+
+OFFLOAD_LIMIT_PROFILE_SQL = """
+WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM text_messages),
+r AS (
+    SELECT octet_length(coalesce(r.value, o.body)) AS size
+    FROM recs r LEFT JOIN bucket_objects o ON r.value IS NULL AND o.uri = r.value_uri
+),
+sized AS (SELECT size FROM r WHERE size IS NOT NULL),
+top AS (SELECT greatest(10, max(CASE WHEN size > 0 THEN floor(log2(size)) ELSE -1 END))::INT AS b FROM sized),
+limits AS (SELECT (1::BIGINT << k) AS limit_bytes FROM top, range(10, top.b + 2) AS t(k))
+SELECT l.limit_bytes, count(s.size)::BIGINT AS records, coalesce(sum(s.size), 0)::BIGINT AS bytes
+FROM limits l LEFT JOIN sized s ON s.size >= l.limit_bytes
+GROUP BY l.limit_bytes
+"""

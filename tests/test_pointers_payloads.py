@@ -115,3 +115,10 @@ def test_objects_written_then_fetched_in_tasks(spark, scratch):
     missing = spark.createDataFrame([(4, "s3://b/none")], "id INT, uri STRING")
     with pytest.raises(Exception):
         fetch_objects(missing, f"{scratch}/store").collect()
+
+
+def test_offload_limit_profile(spark, small):
+    got = payloads.offload_limit_profile(spark, small)
+    assert_same(got, small, payloads.OFFLOAD_LIMIT_PROFILE_SQL)
+    rows = got.orderBy("limit_bytes").collect()
+    assert rows[-1].records == 0 and all(a.records >= b.records for a, b in zip(rows, rows[1:]))
