@@ -127,6 +127,14 @@ def stream_top_term_table(spark: SparkSession, tables_dir: str, out_dir: str | N
     return state.read(spark, "top", state.latest()).select("document", "term", "tf_idf")
 
 
+def stream_top_term_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The top-term updates the streaming scorer emitted: per micro-batch, one row per document whose
+    best term changed in it (``batch`` is the micro-batch id)."""
+    out_dir = _scored_stream(spark, tables_dir, "stream_top_term_updates", out_dir)
+    updates = read_keyed_output(spark, f"{out_dir}/top-term-updates")
+    return updates.select(F.col("run").cast("long").alias("batch"), "document", "term", "tf_idf")
+
+
 def stream_document_frequency_state(spark: SparkSession, tables_dir: str,
                                     out_dir: str | None = None) -> DataFrame:
     """Per-term document frequency kept by the streaming scorer, with the document count."""

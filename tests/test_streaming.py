@@ -54,6 +54,16 @@ def test_lemma_scoring_stream_equals_batch(spark, small, scratch):
     final = top.read(spark, "top", top.latest())
     want = scoring.most_important_terms(spark, small, f"{scratch}/top")
     assert rows_of(final, ["document", "term", "tf_idf"]) == rows_of(want, ["document", "term", "tf_idf"])
+    # Folding the emitted updates in batch order gives the same table.
+    updates = spark.read.parquet(f"{out}/top-term-updates").collect()
+    folded = {}
+    for u in sorted(updates, key=lambda r: int(r.run)):
+        folded[u.document] = (u.term, round(u.tf_idf, 9))
+    assert folded == {r.document: (r.term, round(r.tf_idf, 9)) for r in want.collect()}
+    per_batch = {}
+    for u in updates:
+        per_batch.setdefault(u.run, []).append(u.document)
+    assert all(len(v) == len(set(v)) for v in per_batch.values())
 
 
 def test_lemma_scoring_resumes_after_stop_and_replay(spark, small, scratch):
