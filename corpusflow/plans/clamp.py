@@ -40,11 +40,15 @@ def clamp(
     """Add ``df``, ``n`` and ``repaired`` to distinct term-frequency records.
 
     ``carried_df`` (topic, partition, term, df) and ``carried_n`` (topic, partition, n) continue an
-    earlier run whose records all precede these.
+    earlier run whose records all precede these.  When every offset falls in the first chunk, one
+    window per lane (and per lane and term) does the work.
     """
-    with_df = running_count(records, [*LANE, "term"], "offset", "df", chunk_size, carried_df, "df")
+    max_offset = records.agg(F.max("offset")).first()[0] if carried_df is None else None
+    with_df = running_count(records, [*LANE, "term"], "offset", "df", chunk_size, carried_df, "df",
+                            max_offset)
     stamped = with_df.withColumn("_stamp", F.greatest(F.col("document_count"), F.col("df")))
-    with_n = running_max(stamped, LANE, "offset", "_stamp", "n", chunk_size, carried_n, "n")
+    with_n = running_max(stamped, LANE, "offset", "_stamp", "n", chunk_size, carried_n, "n",
+                         max_offset if carried_n is None else None)
     return with_n.drop("_stamp").withColumn("repaired", F.col("n") > F.col("document_count"))
 
 
