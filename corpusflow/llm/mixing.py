@@ -10,8 +10,8 @@ this independently, and the one or two that each leaves open meet in the next, s
 from __future__ import annotations
 
 import random
-from itertools import product
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +45,10 @@ def shares(sizes: dict[str | None, int], weights=(1, 2, 3), most: float = 3.0) -
 def balance(chances: list[float], sizes: list[int], rng: random.Random, land: bool) -> list[float]:
     """Move chances to 0 or 1 with their sum and their size-weighted sum unchanged.
 
-    At most two stay open.  ``land`` closes those too, by the rounding that changes the words least.
+    At most two stay open, mostly large ones that nothing weighs up.  ``land`` closes those too; what that
+    adds to the words or takes off is made good by the fewest other documents.
     """
-    chances, open_ = list(chances), []
+    before, chances, open_ = np.array(chances, float), list(chances), []
     for k in range(len(chances)):
         if not _CLOSE < chances[k] < 1 - _CLOSE:
             chances[k] = float(round(chances[k]))
@@ -65,13 +66,19 @@ def balance(chances: list[float], sizes: list[int], rng: random.Random, land: bo
             if not _CLOSE < chances[i] < 1 - _CLOSE:
                 chances[i] = float(round(chances[i]))
         open_ = [i for i in open_ if 0 < chances[i] < 1]
-    if land and open_:
-        want = sum(chances[i] * sizes[i] for i in open_)
-        best = min(product((0.0, 1.0), repeat=len(open_)),
-                   key=lambda x: abs(sum(v * sizes[i] for v, i in zip(x, open_)) - want))
-        for i, v in zip(open_, best):
-            chances[i] = v
-    return chances
+    if not land:
+        return chances
+    free, weight = (before > _CLOSE) & (before < 1 - _CLOSE), np.array(sizes, float)
+    taken = np.round(chances)
+    off = float(((taken - np.where(free, before, taken)) * weight).sum())
+    while free.any():
+        after = np.where(free, np.abs(off + (1 - 2 * taken) * weight), np.inf)
+        best = int(after.argmin())
+        if after[best] >= abs(off) - 0.5:
+            break
+        off += (1 - 2 * taken[best]) * weight[best]
+        taken[best] = 1 - taken[best]
+    return taken.tolist()
 
 
 def mix_sources(
@@ -103,7 +110,7 @@ def mix_sources(
         .withColumns({"copies": whole, "chance": F.greatest(F.col("ratio") - whole, F.lit(0.0))}).drop("ratio"))
     columns = pending.schema
 
-    def flight(key, block: pd.DataFrame) -> pd.DataFrame:
+    def flight(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         # Large documents first, so that small ones are left for the end.
         block = block.sort_values(["size", "content", "doc_id"], ascending=[False, True, True], ignore_index=True)
         rng = random.Random(f"{seed} {key}")
