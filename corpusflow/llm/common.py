@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,12 +31,21 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, _UPPER, _LOWER)
 
 
-def byte_texts(column: pa.Array) -> list[bytes]:
+def pieces(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that few texts at a time become Python objects."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+def byte_texts(column: pa.Array, rows: int = 512) -> Iterator[bytes]:
     """The UTF-8 bytes of each text; null counts as empty.
 
     ``bytes.split()``, ``strip()`` and ``lower()`` follow exactly the ASCII rules of this package.
     """
-    return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
+    for at in range(0, len(column), rows):
+        for text in column.slice(at, rows).cast(pa.large_binary()).to_pylist():
+            yield text or b""
 
 
 def signed(values) -> np.ndarray:

@@ -8,6 +8,7 @@ grade help the others.  From the chances follow the expected grade and the chanc
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -51,7 +52,7 @@ class OrdinalModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def above(self, texts: list[bytes]) -> np.ndarray:
+    def above(self, texts: Iterable[bytes]) -> np.ndarray:
         """For each text the chances of a grade of at least 1, 2, ..."""
         scores = np.array([self.weights[features(t)].sum() for t in texts])
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -50, 50)))
@@ -111,7 +112,7 @@ def train(docs: DataFrame, ratings: DataFrame, most_examples: int = 5000) -> Ord
     known = docs.sparkSession.createDataFrame([(r["doc_id"], r["grade"]) for r in chosen], "doc_id long, grade int")
     examples = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id").select(
         "text", "grade").limit(2 * most_examples).toArrow()
-    return fit(byte_texts(examples["text"].combine_chunks()), examples["grade"].to_numpy().astype(np.int64))
+    return fit(list(byte_texts(examples["text"].combine_chunks())), examples["grade"].to_numpy().astype(np.int64))
 
 
 def grade_texts(df: DataFrame, model: OrdinalModel, least_grade: int, text: str = "text") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm.common import byte_texts, table
+from corpusflow.llm.common import byte_texts, pieces, table
 from corpusflow.llm.tokenizing import WordTokenizer, tokenizer_file
 
 _GROUP_TOKENS = 4_000_000
@@ -63,9 +63,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, room: int =
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, group, tokens = WordTokenizer(tokenizer), [], 0
         sequence = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in pieces(batches):
             doc_ids = batch.column("doc_id").to_pylist()
-            for doc, ids in zip(doc_ids, encoder.ids(byte_texts(batch.column("text")))):
+            for doc, ids in zip(doc_ids, encoder.ids(list(byte_texts(batch.column("text"))))):
                 ids.append(end_id)
                 group.append((doc, np.array(ids, "<u4")))
                 tokens += len(ids)

@@ -26,13 +26,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm.common import byte_texts, pinned, table
+from corpusflow.llm.common import byte_texts, pieces, pinned, table
 from corpusflow.llm.exact_dedup import repeated_values
 
 WINDOW = 200
 _ANCHOR = 40
 _REACH = WINDOW - _ANCHOR  # the farthest that an anchor starts after its window
-_PART = 1 << 20
+_PART = 1 << 18
 _FACTOR, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 _RUN = "doc_id long, content long, start long, windows int, lead int, anchor long, segment long"
 
@@ -58,7 +58,7 @@ class SpanHashes:
     """Hashes of any spans of a byte string, from one pass over it."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(21, (len(data) + 1).bit_length())
+        size = 1 << max(19, (len(data) + 1).bit_length())
         letters, self.up, self.down = _tables(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(letters[data] * self.up[:len(data)], out=self.sums[1:])
@@ -101,7 +101,7 @@ def anchored_runs(parts: list[bytes]) -> tuple[np.ndarray, ...]:
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[tuple]]]:
-    """Texts in groups of about a megabyte; longer texts in parts that share all but one byte of a window."""
+    """Texts in groups of about 256 KiB; longer texts in parts that share all but one byte of a window."""
     parts, owners, size = [], [], 0
     for batch in batches:
         keys = zip(batch.column("doc_id").to_pylist(), batch.column("content").to_pylist())
@@ -201,7 +201,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             + [pa.array(s) for s in spans[1:]], names)
 
     waiting: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in pieces(batches, 5000):
         waiting.append(batch)
         runs = pa.Table.from_batches(waiting)
         if runs.num_rows < 10_000:
@@ -270,8 +270,8 @@ def remove_repeats(docs: DataFrame, **options) -> DataFrame:
     same = keyed["doc_id"].eqNullSafe(spans["doc_id"]) & (keyed["content"] == spans["content"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = byte_texts(batch.column("text"))
+        for batch in pieces(batches):
+            texts = list(byte_texts(batch.column("text")))
             rows = [cut_spans(t, [(s["start"], s["end"]) for s in spans or ()])
                     for t, spans in zip(texts, batch.column("spans").to_pylist())]
             yield pa.RecordBatch.from_arrays([

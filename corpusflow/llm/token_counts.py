@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm.common import byte_texts, table
+from corpusflow.llm.common import byte_texts, pieces, table
 from corpusflow.llm.tokenizing import ByteTokenizer, tokenizer_file
 
 
@@ -51,7 +51,7 @@ def count_section_tokens(docs: DataFrame, tokenizer: str, sections=line_ends, ru
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ByteTokenizer(tokenizer)
-        for batch in batches:
+        for batch in pieces(batches):
             found = [[] for _ in names]
             for text in byte_texts(batch.column("text")):
                 ends = sections(text)
