@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.llm.common import byte_texts, pieces, table
-from corpusflow.llm.tokenizing import WordTokenizer, tokenizer_file
+from corpusflow.llm.tokenizing import tokenizer_file, word_tokenizer
 
 _GROUP_TOKENS = 4_000_000
 _PIECE = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
@@ -50,25 +50,26 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, room: int =
     """
     names = [part.split()[0] for part in _PIECE.split(", ")]
 
-    def packed(group: list[tuple[int | None, np.ndarray]], first: int) -> tuple[pa.RecordBatch, int]:
-        pieces = [(doc, at, ids[at:at + room], len(ids)) for doc, ids in group for at in range(0, len(ids), room)]
-        bins, places = first_fit_decreasing([len(p[2]) for p in pieces], room)
-        columns = [
-            [p[0] for p in pieces], [p[1] for p in pieces], [len(p[2]) for p in pieces],
-            [p[2].tobytes() for p in pieces], [p[3] for p in pieces], [first + b for b in bins], places]
+    width = 4  # bytes of an id
+
+    def packed(group: list[tuple[int | None, bytes]], first: int) -> tuple[pa.RecordBatch, int]:
+        cut = [(doc, at, ids[width * at:width * (at + room)], len(ids) // width)
+                   for doc, ids in group for at in range(0, len(ids) // width, room)]
+        sizes = [len(p[2]) // width for p in cut]
+        bins, places = first_fit_decreasing(sizes, room)
+        doc_ids, starts, ids, totals = zip(*cut)
+        columns = [doc_ids, starts, sizes, ids, totals, [first + b for b in bins], places]
         kinds = [pa.binary() if n == "ids" else pa.int64() for n in names]
-        arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
-        return pa.RecordBatch.from_arrays(arrays, names), first + max(bins) + 1
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names), first + max(bins) + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, group, tokens = WordTokenizer(tokenizer), [], 0
-        sequence = TaskContext.get().partitionId() << 40
+        encoder, group, tokens = word_tokenizer(tokenizer), [], 0
+        end, sequence = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId() << 40
         for batch in pieces(batches):
             doc_ids = batch.column("doc_id").to_pylist()
             for doc, ids in zip(doc_ids, encoder.ids(list(byte_texts(batch.column("text"))))):
-                ids.append(end_id)
-                group.append((doc, np.array(ids, "<u4")))
-                tokens += len(ids)
+                group.append((doc, ids + end))
+                tokens += len(ids) // width + 1
                 if tokens >= _GROUP_TOKENS:
                     result, sequence = packed(group, sequence)
                     group, tokens = [], 0

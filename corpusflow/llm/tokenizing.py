@@ -8,42 +8,74 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
+from functools import cache
 
 import numpy as np
 
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MOST_WORDS = 400_000
+_MOST_WORDS = 150_000
 _LONGEST_WORD = 64
+_TAIL = b".,;:!?*$%&#)"  # signs that often end a word
 
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def without_tail(word: bytes) -> tuple[bytes, bytes]:
+    """A word and the signs at its end, if a letter or digit stands before them."""
+    stem = word.rstrip(_TAIL)
+    if len(stem) == len(word):
+        return word, b""
+    if not stem[-1:].isalnum():
+        last = stem.decode()[-1:]
+        if not last.isalpha() or len(last.lower()) > 1:
+            return word, b""
+    return stem, word[len(stem):]
+
+
 class WordTokenizer:
-    """Token ids of texts for a tokenizer that drops white space, so that words can be encoded apart.
+    """Token ids of texts, for a tokenizer that ignores white space and case and keeps letters and signs apart.
 
-    Each different word of a batch is encoded once and remembered.
+    So a word can be encoded by itself, and again without the signs at its end.  Words that come back are
+    remembered, with their ids as little-endian 32-bit numbers.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, list[int]] = {}
-
-    def ids(self, texts: list[bytes]) -> list[list[int]]:
-        if len(self.known) > _MOST_WORDS:
-            self.known.clear()
-        split = [t.split() for t in texts]
-        new = list(set().union(*split) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known = self.known | {} if any(len(w) > _LONGEST_WORD for w in new) else self.known
-        for word, code in zip(new, encoded):
-            known[word] = code.ids
-            if len(word) <= _LONGEST_WORD:
-                self.known[word] = code.ids
-        return [[i for word in words for i in known[word]] for words in split]
+        self.known: dict[bytes, bytes] = {}
+        self.seen_once: dict[bytes, bytes] = {}
+
+    def _encoded(self, parts: set[bytes]) -> dict[bytes, bytes]:
+        again = parts & self.seen_once.keys()
+        self.known.update((p, self.seen_once.pop(p)) for p in again)
+        new = list(parts - self.known.keys())
+        codes = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
+        fresh = {p: struct.pack(f"<{len(c)}I", *c.ids) for p, c in zip(new, codes)}
+        found = {p: self.known[p] for p in parts if p not in fresh} | fresh
+        for words in (self.known, self.seen_once):
+            if len(words) > _MOST_WORDS:
+                words.clear()
+        self.seen_once.update((p, c) for p, c in fresh.items() if len(p) <= _LONGEST_WORD)
+        return found
+
+    def ids(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text, as bytes."""
+        # A special token of the tokenizer counts only as it is written.
+        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        parts = {word: without_tail(word) for word in set().union(*words)}
+        codes = self._encoded({p for pair in parts.values() for p in pair})
+        whole = {word: codes[stem] + codes[tail] for word, (stem, tail) in parts.items()}
+        return [b"".join(map(whole.__getitem__, found)) for found in words]
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process."""
+    return WordTokenizer(path)
 
 
 class ByteTokenizer:
