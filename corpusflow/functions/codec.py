@@ -14,15 +14,20 @@ STATUS_OFFLOADED = "offloaded"
 STATUS_UNDECODABLE = "undecodable"
 
 
-def _parsed(value: Column) -> Column:
-    # Invalid UTF-8 is never a record, so it is rejected before JSON parsing.
-    return F.when(F.is_valid_utf8(value), F.try_parse_json(value.cast("string")))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def text_record_content(value: Column) -> Column:
-    """``content`` of a valid text record, else null (bad bytes, not JSON, not an object, not a string)."""
-    field = F.try_variant_get(_parsed(value), "$.content", "variant")
-    is_string = F.schema_of_variant(field) == F.lit("STRING")
+    """``content`` of a valid text record, else null (bad bytes, not JSON, not an object, not a string).
+
+    The parser stops at the end of the first JSON value, so the record is parsed inside an array and inside an
+    object: whatever follows it breaks one of the two or adds an element to the array.
+    """
+    text = F.when(F.is_valid_utf8(value), value.cast("string"))
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<STRUCT<content: VARIANT>>", _STRICT)
+    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v STRUCT<content: VARIANT>", _STRICT)
+    field = inside["v"]["content"]
+    is_string = (F.size(alone) == 1) & (F.schema_of_variant(field) == F.lit("STRING"))
     return F.when(is_string, F.try_variant_get(field, "$", "string"))
 
 

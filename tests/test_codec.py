@@ -28,3 +28,13 @@ def test_text_records_round_trip(spark):
     back = df.select("content", text_record_content(encode_text_record(F.col("content"))).alias("again"))
     for r in back.collect():
         assert r.again == r.content
+
+
+def test_only_one_whole_object_is_a_text_record(spark):
+    # Made-up records: the first group is valid, the second is not.
+    valid = ['{"content":"x"}', ' {"content":"x"}\n', '{"content":"x","n":1,"n":2}', '{"content":"x","a":{"b":1,"b":2}}']
+    broken = ['{"content":"x"} more', '{"content":"x"}{"content":"y"}', '{"content":"x"},{"content":"y"}',
+              '{"content":"x"}}', '{"content":"x"}]', '{"content":"x"}, "w":{"content":"y"}', "{'content':'x'}", '{"content":5}']
+    df = spark.createDataFrame([(t.encode(),) for t in valid + broken], "value binary")
+    got = [r[0] for r in df.coalesce(1).select(text_record_content(F.col("value"))).collect()]
+    assert got == ["x"] * len(valid) + [None] * len(broken)
