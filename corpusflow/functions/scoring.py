@@ -19,6 +19,15 @@ def tf_idf(tf: Column, document_count: Column, df: Column) -> Column:
     return tf * F.log(document_count.cast("double") / df.cast("double"))
 
 
-def clamped_document_count(document_count: Column, df: Column, previous: Column) -> Column:
-    """A stale stamp raised to at least the term's df and the lane's previous repaired count."""
-    return F.greatest(document_count, df, F.coalesce(previous, F.lit(0).cast("bigint")))
+def comparable(score: Column) -> Column:
+    """A score at 13 significant digits.
+
+    Scores equal in exact arithmetic can differ in the last bits of a double; so they still tie.
+    """
+    scale = F.pow(F.lit(10.0), 12 - F.floor(F.log10(F.abs(score))))
+    return F.when(score == 0, score).otherwise(F.rint(score * scale) / scale)
+
+
+# The same in DuckDB's SQL, for a column ``tf_idf``.
+COMPARABLE_SQL = """CASE WHEN tf_idf = 0 THEN 0 ELSE
+    round(tf_idf * pow(10, 12 - floor(log10(abs(tf_idf))))) / pow(10, 12 - floor(log10(abs(tf_idf)))) END"""

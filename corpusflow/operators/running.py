@@ -5,8 +5,8 @@ occurs in most deliveries, or one Kafka partition, would then be processed by a
 each key's rows are cut into chunks of consecutive ``order`` values (``order DIV chunk_size``):
 
 1. the running value inside a chunk is a window over ``(key, chunk)``, at most ``chunk_size`` rows;
-2. one row per ``(key, chunk)`` carries the chunk's total (or maximum); a window over these small
-   rows gives what all earlier chunks contribute, plus an optional carried-in value per key;
+2. one row per ``(key, chunk)``, combined before the shuffle, carries the chunk's total (or maximum); a
+   window over these small rows gives what all earlier chunks contribute, plus an optional carried-in value per key;
 3. the two are combined after an equi-join on ``(key, chunk)``.
 
 ``(key, order)`` must identify a row.
@@ -14,7 +14,7 @@ each key's rows are cut into chunks of consecutive ``order`` values (``order DIV
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows of one key handled by one window task at most.
@@ -27,6 +27,16 @@ def _chunked(rows: DataFrame, order: str, chunk_size: int) -> DataFrame:
     return rows.withColumn(_CHUNK, F.floor(F.col(order) / F.lit(chunk_size)).cast("long"))
 
 
+def _earlier(totals: DataFrame, keys: list[str], value: Column, carried: DataFrame | None,
+             carried_col: str | None) -> DataFrame:
+    """``keys, _chunk, _prior, _carried``: what the chunks before each one add up to, and the carried value."""
+    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    prior = totals.select(*keys, _CHUNK, value.over(before).alias("_prior"))
+    if carried is None:
+        return prior.withColumn("_carried", F.lit(None))
+    return prior.join(carried.select(*keys, F.col(carried_col).alias("_carried")), keys, "left")
+
+
 def running_count(
     rows: DataFrame,
     keys: list[str],
@@ -35,39 +45,21 @@ def running_count(
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     carried: DataFrame | None = None,
     carried_col: str | None = None,
-    max_order: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = number of rows of the same key with ``order`` at or before this row.
 
     ``carried`` (columns ``keys`` + ``carried_col``) adds a starting count per key, e.g. the
-    document frequencies stored by an earlier run.  When ``max_order`` (the largest ``order``) is
-    known to fall inside the first chunk and nothing is carried, one window does the whole job.
+    document frequencies stored by an earlier run.
     """
-    if carried is None and max_order is not None and max_order < chunk_size:
-        w = Window.partitionBy(*keys).orderBy(order)
-        return rows.withColumn(out, F.row_number().over(w).cast("long"))
-
     chunked = _chunked(rows, order, chunk_size)
-    inside = Window.partitionBy(*keys, _CHUNK).orderBy(order)
-    whole_chunk = Window.partitionBy(*keys, _CHUNK)
-    with_inside = chunked.withColumn("_inside", F.row_number().over(inside).cast("long")).withColumn(
-        "_total", F.count(F.lit(1)).over(whole_chunk))
-
-    # One row per (key, chunk), taken from the same windowed rows, so the input is read once.
-    totals = with_inside.filter(F.col("_inside") == 1).select(*keys, _CHUNK, "_total")
-    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.withColumn("_prior", F.coalesce(F.sum("_total").over(before), F.lit(0)).cast("long"))
-    if carried is not None:
-        start = carried.select(*keys, F.col(carried_col).cast("long").alias("_carried"))
-        prior = prior.join(start, keys, "left").withColumn(
-            "_prior", F.col("_prior") + F.coalesce(F.col("_carried"), F.lit(0).cast("long"))
-        )
-    prior = prior.select(*keys, _CHUNK, "_prior")
-
+    inside = F.row_number().over(Window.partitionBy(*keys, _CHUNK).orderBy(order))
+    totals = chunked.groupBy(*keys, _CHUNK).agg(F.count(F.lit(1)).alias("_total"))
+    prior = _earlier(totals, keys, F.sum("_total"), carried, carried_col)
+    none = F.lit(0).cast("long")
     return (
-        with_inside.join(prior, [*keys, _CHUNK], "inner")
-        .withColumn(out, F.col("_prior") + F.col("_inside"))
-        .drop(_CHUNK, "_inside", "_prior", "_total")
+        chunked.withColumn("_inside", inside).join(prior, [*keys, _CHUNK])
+        .withColumn(out, F.col("_inside") + F.coalesce("_prior", none) + F.coalesce(F.col("_carried").cast("long"), none))
+        .drop(_CHUNK, "_inside", "_prior", "_carried")
     )
 
 
@@ -80,42 +72,21 @@ def running_max(
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     carried: DataFrame | None = None,
     carried_col: str | None = None,
-    max_order: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = greatest ``value`` over rows of the same key at or before this row.
 
     ``value`` may be any orderable column, structs included (compared field by field).
-    ``carried`` adds a starting maximum per key.  When ``max_order`` falls inside the first chunk
-    and nothing is carried, one window does the whole job.
+    ``carried`` adds a starting maximum per key.
     """
-    if carried is None and max_order is not None and max_order < chunk_size:
-        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.withColumn(out, F.max(value).over(w))
     chunked = _chunked(rows, order, chunk_size)
-    inside = (
-        Window.partitionBy(*keys, _CHUNK)
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    whole_chunk = Window.partitionBy(*keys, _CHUNK)
-    with_inside = chunked.withColumn("_inside", F.max(value).over(inside)).withColumn(
-        "_chunk_top", F.max(value).over(whole_chunk)).withColumn(
-        "_first", F.row_number().over(Window.partitionBy(*keys, _CHUNK).orderBy(order)))
-
-    tops = with_inside.filter(F.col("_first") == 1).select(*keys, _CHUNK, "_chunk_top")
-    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    prior = tops.withColumn("_prior", F.max("_chunk_top").over(before))
-    if carried is not None:
-        start = carried.select(*keys, F.col(carried_col).alias("_carried"))
-        prior = prior.join(start, keys, "left").withColumn(
-            "_prior", F.greatest(F.col("_prior"), F.col("_carried"))
-        )
-    prior = prior.select(*keys, _CHUNK, "_prior")
-
+    upto = Window.partitionBy(*keys, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = chunked.groupBy(*keys, _CHUNK).agg(F.max(value).alias("_top"))
+    prior = _earlier(totals, keys, F.max("_top"), carried, carried_col)
+    kind = rows.schema[value].dataType
     return (
-        with_inside.join(prior, [*keys, _CHUNK], "inner")
-        .withColumn(out, F.greatest(F.col("_inside"), F.col("_prior")))
-        .drop(_CHUNK, "_inside", "_prior", "_chunk_top", "_first")
+        chunked.withColumn("_inside", F.max(value).over(upto)).join(prior, [*keys, _CHUNK])
+        .withColumn(out, F.greatest("_inside", "_prior", F.col("_carried").cast(kind)))
+        .drop(_CHUNK, "_inside", "_prior", "_carried")
     )
 
 

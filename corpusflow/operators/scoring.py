@@ -49,13 +49,12 @@ def _counts_in_row(deliveries: DataFrame) -> DataFrame:
                            "highest")
 
 
-def term_counts(deliveries: DataFrame, arranged_by: list[str] | None = None) -> DataFrame:
+def term_counts(deliveries: DataFrame) -> DataFrame:
     """One row per (seq, distinct term): seq, document, term, cnt, highest.  Empty lists give none.
 
     Deliveries numbered with ``sorted_lemmas()`` carry their sorted list and are counted in-row,
     without any shuffle.  Others are hash-partitioned by ``seq`` once, and the per-delivery count and
-    maximum run inside those partitions.  ``arranged_by`` is accepted for callers that know an
-    existing arrangement and is otherwise unused.
+    maximum run inside those partitions.
     """
     if SORTED in deliveries.columns:
         return _counts_in_row(deliveries)
@@ -67,9 +66,9 @@ def term_counts(deliveries: DataFrame, arranged_by: list[str] | None = None) ->
     return counts.select("seq", "document", "term", "cnt", highest.alias("highest"))
 
 
-def term_frequencies(deliveries: DataFrame, arranged_by: list[str] | None = None) -> DataFrame:
+def term_frequencies(deliveries: DataFrame) -> DataFrame:
     """One row per (seq, distinct term): seq, document, term, cnt, tf."""
-    counts = term_counts(deliveries, arranged_by)
+    counts = term_counts(deliveries)
     return counts.withColumn("tf", S.normalized_tf(F.col("cnt"), F.col("highest"))).drop("highest")
 
 
@@ -77,24 +76,21 @@ def document_frequencies(
     frequencies: DataFrame,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     carried_df: DataFrame | None = None,
-    max_seq: int | None = None,
 ) -> DataFrame:
     """Add ``df``: deliveries up to this one containing the term, plus any carried-in ``df``."""
-    return running_count(frequencies, ["term"], "seq", "df", chunk_size, carried_df, "df", max_seq)
+    return running_count(frequencies, ["term"], "seq", "df", chunk_size, carried_df, "df")
 
 
 def score_deliveries(
     deliveries: DataFrame,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     carried_df: DataFrame | None = None,
-    arranged_by: list[str] | None = None,
 ) -> DataFrame:
     """Score rows ``seq, document, term, tf, df, document_count, tf_idf`` of numbered deliveries.
 
     ``carried_df`` (term, df) holds the document frequencies of deliveries numbered before these.
     """
-    max_seq = deliveries.agg(F.max("seq")).first()[0] if carried_df is None else None
-    with_df = document_frequencies(term_frequencies(deliveries, arranged_by), chunk_size, carried_df, max_seq)
+    with_df = document_frequencies(term_frequencies(deliveries), chunk_size, carried_df)
     return with_df.select(
         "seq",
         "document",
@@ -106,14 +102,9 @@ def score_deliveries(
     )
 
 
-# Scores are compared at this many decimals, so that scores equal in exact arithmetic but apart in
-# the last bits of a double still tie (and go to the greater term).
-TIE_DECIMALS = 9
-
-
 def best_pair(tf_idf: str = "tf_idf", term: str = "term"):
     """(score, term) ordered so that the greater score wins and ties go to the greater term."""
-    return F.struct(F.round(F.col(tf_idf), TIE_DECIMALS).alias("key"), F.col(term).alias("term"),
+    return F.struct(S.comparable(F.col(tf_idf)).alias("key"), F.col(term).alias("term"),
                     F.col(tf_idf).alias("tf_idf"))
 
 
@@ -124,18 +115,17 @@ def most_important_terms(scores: DataFrame) -> DataFrame:
 
 
 def top_term_changelog(scores: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE,
-                       carried_top: DataFrame | None = None, max_seq: int | None = None) -> DataFrame:
+                       carried_top: DataFrame | None = None) -> DataFrame:
     """After each delivery with scores, its document's best (tf_idf, term) so far.
 
-    ``carried_top`` (document, term, tf_idf) holds each document's best from earlier deliveries;
-    ``max_seq``, when known, lets a small run use one window per document.
+    ``carried_top`` (document, term, tf_idf) holds each document's best from earlier deliveries.
     """
     per_delivery = scores.groupBy("seq", "document").agg(F.max(best_pair()).alias("_best"))
     carried = None
     if carried_top is not None:
         carried = carried_top.select("document", best_pair().alias("_carried_best"))
     running = running_max(per_delivery, ["document"], "seq", "_best", "_top", chunk_size,
-                          carried, "_carried_best", max_seq)
+                          carried, "_carried_best")
     return running.select(
         "seq", "document", F.col("_top.term").alias("term"), F.col("_top.tf_idf").alias("tf_idf")
     )

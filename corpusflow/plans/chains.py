@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from corpusflow import schemas
 from corpusflow.operators import scoring as ops
-from corpusflow.operators.records import ARRIVAL_ORDER
 from corpusflow.plans import ingest as ingest_plans
 from corpusflow.plans.pointers import TEXT_TOPIC, load_pointers, write_texts
 from corpusflow.plans.scoring import numbered_deliveries, write_scoring_outputs
@@ -26,7 +25,7 @@ def score_lemma_lists(lemmas: DataFrame, out_dir: str) -> DataFrame:
     order, score them, write the scorer's outputs and return the score rows."""
     spark = lemmas.sparkSession
     numbered = numbered_deliveries(lemmas)
-    scored = ops.score_deliveries(numbered, arranged_by=ARRIVAL_ORDER)
+    scored = ops.score_deliveries(numbered)
     write_scoring_outputs(numbered, scored, None, out_dir)
     return read_keyed_output(spark, f"{out_dir}/scores").select(*schemas.SCORE_COLUMNS)
 

@@ -9,18 +9,19 @@ Within each topic partition (a "lane"), ordered by offset::
 
 A lane can hold a large share of all records, so both running values are computed in offset chunks
 (``operators.running``) rather than one window per lane.  State for a later run is the ``df`` per
-(lane, term) and the last ``n`` and offset per lane.
+(lane, term), the last ``n`` per lane, and a bitmap of the offsets scored, so that a replayed record is
+skipped and a late one is scored when it arrives.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.functions import scoring as S
 from corpusflow.operators.records import distinct_records
 from corpusflow.operators.running import DEFAULT_CHUNK_SIZE, running_count, running_max
-from corpusflow.session import broadcast_if_small, work_dir
+from corpusflow.session import work_dir
 from corpusflow.sources.tables import read_table
 from corpusflow.sources.topics import read_keyed_output, write_keyed, write_table
 
@@ -40,15 +41,11 @@ def clamp(
     """Add ``df``, ``n`` and ``repaired`` to distinct term-frequency records.
 
     ``carried_df`` (topic, partition, term, df) and ``carried_n`` (topic, partition, n) continue an
-    earlier run whose records all precede these.  When every offset falls in the first chunk, one
-    window per lane (and per lane and term) does the work.
+    earlier run; these records count as arriving after it, whatever their offsets.
     """
-    max_offset = records.agg(F.max("offset")).first()[0] if carried_df is None else None
-    with_df = running_count(records, [*LANE, "term"], "offset", "df", chunk_size, carried_df, "df",
-                            max_offset)
+    with_df = running_count(records, [*LANE, "term"], "offset", "df", chunk_size, carried_df, "df")
     stamped = with_df.withColumn("_stamp", F.greatest(F.col("document_count"), F.col("df")))
-    with_n = running_max(stamped, LANE, "offset", "_stamp", "n", chunk_size, carried_n, "n",
-                         max_offset if carried_n is None else None)
+    with_n = running_max(stamped, LANE, "offset", "_stamp", "n", chunk_size, carried_n, "n")
     return with_n.drop("_stamp").withColumn("repaired", F.col("n") > F.col("document_count"))
 
 
@@ -77,6 +74,28 @@ def scored(clamped: DataFrame) -> DataFrame:
     )
 
 
+def _place(offset: Column) -> tuple[Column, Column]:
+    """The bitmap that holds an offset, and its bit there."""
+    return F.bitmap_bucket_number(offset + 1), F.bitmap_bit_position(offset + 1)
+
+
+def not_yet_scored(records: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The records whose offset is not set in the lanes' ``bitmaps`` (topic, partition, bucket, bits)."""
+    bucket, bit = _place(F.col("offset"))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    known = F.col("bits").isNotNull() & (F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1)
+    return records.withColumn("bucket", bucket).join(bitmaps, [*LANE, "bucket"], "left").where(~known).drop("bucket", "bits")
+
+
+def scored_offsets(scores: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Bitmaps of the offsets in ``scores`` and in ``earlier`` bitmaps."""
+    bucket, bit = _place(F.col("offset"))
+    new = scores.groupBy(*LANE, bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    if earlier is None:
+        return new
+    return earlier.unionByName(new).groupBy(*LANE, "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+
+
 def score_term_frequency_records(
     records: DataFrame,
     out_dir: str,
@@ -87,27 +106,23 @@ def score_term_frequency_records(
     """Score distinct records, continuing the state at ``state_in`` if given.
 
     Writes scores keyed by document as run ``run`` of ``<out_dir>/scores`` and the new state to
-    ``<out_dir>/state/run=<run>``; records at or below a lane's stored offset were scored before
-    and are skipped.  Returns the scores of this run.
+    ``<out_dir>/state/run=<run>``; records that an earlier run scored are skipped.  Returns the scores of this run.
     """
     spark = records.sparkSession
-    carried_df = carried_n = None
+    carried_df = carried_n = offsets = None
     if state_in is not None:
         carried_df = spark.read.parquet(f"{state_in}/df")
         lanes = spark.read.parquet(f"{state_in}/lanes")
         carried_n = lanes.select(*LANE, "n")
-        records = (
-            records.join(broadcast_if_small(lanes.select(*LANE, "last_offset")), LANE, "left")
-            .filter(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset")))
-            .drop("last_offset")
-        )
+        offsets = spark.read.parquet(f"{state_in}/offsets")
+        records = not_yet_scored(records, offsets)
     clamped = clamp(records, chunk_size, carried_df, carried_n)
     result = scored(clamped)
     write_keyed(result, f"{out_dir}/scores", "document", run)
 
     written = read_keyed_output(spark, f"{out_dir}/scores").filter(F.col("run") == str(run))
     new_df = written.groupBy(*LANE, "term").agg(F.max("df").alias("df"))
-    new_lanes = written.groupBy(*LANE).agg(F.max("n").alias("n"), F.max("offset").alias("last_offset"))
+    new_lanes = written.groupBy(*LANE).agg(F.max("n").alias("n"))
     if state_in is not None:
         new_df = (
             carried_df.join(new_df.withColumnRenamed("df", "_new"), [*LANE, "term"], "full_outer")
@@ -115,13 +130,13 @@ def score_term_frequency_records(
         )
         old = spark.read.parquet(f"{state_in}/lanes")
         new_lanes = (
-            old.join(new_lanes.withColumnRenamed("n", "_n").withColumnRenamed("last_offset", "_o"),
-                     LANE, "full_outer")
-            .select(*LANE, F.coalesce("_n", "n").alias("n"), F.coalesce("_o", "last_offset").alias("last_offset"))
+            old.join(new_lanes.withColumnRenamed("n", "_n"), LANE, "full_outer")
+            .select(*LANE, F.coalesce("_n", "n").alias("n"))
         )
     state_out = f"{out_dir}/state/run={run}"
     write_table(new_df, f"{state_out}/df")
     write_table(new_lanes, f"{state_out}/lanes")
+    write_table(scored_offsets(written, offsets), f"{state_out}/offsets")
     return written.select("topic", "partition", "offset", "document", "term", "tf", "df", "n", "tf_idf")
 
 

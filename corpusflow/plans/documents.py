@@ -1,8 +1,7 @@
 """Jobs over the shared ``documents`` table: each row is one delivery, arriving in ``doc_id`` order.
 
-The documents are range-partitioned on ``doc_id`` once.  Lemmatizing then regroups tokens inside
-those partitions, and the arrival numbers are taken from the same arrangement, so the text itself is
-shuffled only once.
+Lemmatizing comes first and in any order; only the finished lemma lists are range-partitioned on ``doc_id``
+and numbered.  The numbers so never depend on how Spark joined the lexicon.
 """
 
 from __future__ import annotations
@@ -11,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow import schemas
+from corpusflow.functions.scoring import COMPARABLE_SQL
 from corpusflow.operators import scoring as ops
 from corpusflow.operators.lemmatize import lemma_lookup, lemmatize
-from corpusflow.operators.ordering import arrange, number_arranged
+from corpusflow.operators.ordering import number_in_order
 from corpusflow.operators.running import DEFAULT_CHUNK_SIZE
 from corpusflow.sources.tables import read_table
 
@@ -25,10 +25,9 @@ def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``doc_id, document, lemmas`` for every document with text, range-partitioned by ``doc_id``."""
+    """``doc_id, document, lemmas`` for every document with text."""
     docs = read_table(spark, tables_dir, "documents").filter(F.col("text").isNotNull())
-    arranged = arrange(docs.select("doc_id", "text"), ORDER)
-    lemmas = lemmatize(arranged, ORDER, "text", lexicon(spark, tables_dir))
+    lemmas = lemmatize(docs.select("doc_id", "text"), ORDER, "text", lexicon(spark, tables_dir))
     return lemmas.withColumn("document", F.col("doc_id").cast("string"))
 
 
@@ -39,14 +38,14 @@ def lemmatize_shared_documents(spark: SparkSession, tables_dir: str) -> DataFram
 
 def document_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lemma lists numbered ``seq`` by ``doc_id`` (checkpointed)."""
-    return number_arranged(document_lemmas(spark, tables_dir), ORDER, "seq", extra=ops.sorted_lemmas())
+    return number_in_order(document_lemmas(spark, tables_dir), ORDER, "seq", extra=ops.sorted_lemmas())
 
 
 def score_shared_documents(
     spark: SparkSession, tables_dir: str, chunk_size: int = DEFAULT_CHUNK_SIZE
 ) -> DataFrame:
     """Arrival-order TF-IDF score rows of the documents taken in id order."""
-    return ops.score_deliveries(document_deliveries(spark, tables_dir), chunk_size, arranged_by=ORDER).select(
+    return ops.score_deliveries(document_deliveries(spark, tables_dir), chunk_size).select(
         *schemas.SCORE_COLUMNS)
 
 
@@ -99,7 +98,7 @@ FROM dfs
 """
 
 SHARED_DOCUMENT_TOP_TERMS_SQL = f"""
-SELECT document, arg_max(term, (round(tf_idf, 9), term)) AS term,
-       arg_max(tf_idf, (round(tf_idf, 9), term)) AS tf_idf
+SELECT document, arg_max(term, ({COMPARABLE_SQL}, term)) AS term,
+       arg_max(tf_idf, ({COMPARABLE_SQL}, term)) AS tf_idf
 FROM ({SHARED_DOCUMENT_SCORES_SQL}) GROUP BY document
 """

@@ -41,24 +41,27 @@ def merged_top(carried: DataFrame | None, scored: DataFrame) -> DataFrame:
 
 def backfill(numbered: DataFrame, out_dir: str, k: int = 8) -> DataFrame:
     """Score numbered deliveries in ``k`` consecutive runs of ``seq``; each run starts from the state
-    the previous one wrote.  Finished runs are skipped, so calling again resumes after a stop."""
+    the previous one wrote.  Finished runs are skipped: what is left after the stored count is cut into the
+    remaining runs, or one more run if all are finished, so a history that grew meanwhile is scored whole."""
     spark = numbered.sparkSession
     total = numbered.agg(F.max("seq")).first()[0] or 0
-    bounds = [total * i // k for i in range(k + 1)]
-    carried_path = None
-    for r in range(k):
+    finished, start, carried_path = 0, 0, None
+    while path_exists(f"{out_dir}/state/chunk={finished}/count/_SUCCESS"):
+        carried_path = f"{out_dir}/state/chunk={finished}"
+        start = spark.read.parquet(f"{carried_path}/count").first()[0]
+        finished += 1
+    runs = max(k - finished, 1 if total > start else 0)
+    bounds = [start + (total - start) * i // max(runs, 1) for i in range(runs + 1)]
+    for r, (after, upto) in enumerate(zip(bounds, bounds[1:]), finished):
         state = f"{out_dir}/state/chunk={r}"
-        if path_exists(f"{state}/count/_SUCCESS"):
-            carried_path = state
-            continue
-        piece = numbered.filter((F.col("seq") > bounds[r]) & (F.col("seq") <= bounds[r + 1]))
+        piece = numbered.filter((F.col("seq") > after) & (F.col("seq") <= upto))
         carried = spark.read.parquet(f"{carried_path}/df") if carried_path else None
-        scored = ops.score_deliveries(piece, carried_df=carried, arranged_by=ARRIVAL_ORDER)
+        scored = ops.score_deliveries(piece, carried_df=carried)
         write_keyed(scored, f"{out_dir}/scores", "document", f"chunk-{r}")
         written = read_keyed_output(spark, f"{out_dir}/scores").filter(F.col("run") == f"chunk-{r}")
         write_table(merged_df(carried, written), f"{state}/df")
         # The count is written last: its presence marks the run as finished.
-        write_table(spark.createDataFrame([(bounds[r + 1],)], "document_count BIGINT"), f"{state}/count")
+        write_table(spark.createDataFrame([(upto,)], "document_count BIGINT"), f"{state}/count")
         carried_path = state
     return read_keyed_output(spark, f"{out_dir}/scores").select(*schemas.SCORE_COLUMNS)
 
@@ -92,7 +95,7 @@ def append(new_records: DataFrame, out_dir: str, stored: str, version: str) -> D
     carried_top = spark.read.parquet(f"{stored}/top")
     numbered = number_in_order(countable_lemma_records(new_records), ARRIVAL_ORDER, "seq", start=count,
                                extra=ops.sorted_lemmas())
-    scored = ops.score_deliveries(numbered, carried_df=carried_df, arranged_by=ARRIVAL_ORDER)
+    scored = ops.score_deliveries(numbered, carried_df=carried_df)
     write_keyed(scored, f"{out_dir}/scores", "document", f"version-{version}")
     written = read_keyed_output(spark, f"{out_dir}/scores").filter(F.col("run") == f"version-{version}")
     new_count = count + numbered.count()
@@ -108,7 +111,7 @@ def append_scores_incrementally(spark: SparkSession, tables_dir: str, cut: str =
     before = F.col("timestamp") < F.lit(cut).cast("timestamp")
     old = number_in_order(countable_lemma_records(records.filter(before)), ARRIVAL_ORDER, "seq",
                           extra=ops.sorted_lemmas())
-    old_scores = ops.score_deliveries(old, arranged_by=ARRIVAL_ORDER)
+    old_scores = ops.score_deliveries(old)
     write_keyed(old_scores, f"{out_dir}/scores", "document", "version-0")
     stored_scores = read_keyed_output(spark, f"{out_dir}/scores").filter(F.col("run") == "version-0")
     store_state(stored_scores, old.count(), out_dir, "0")

@@ -6,8 +6,8 @@ pattern's suffix (``.txt``, case sensitive) and does not start with a dot.  Its
 already in the store is never restaged (names are compared, not bytes), but every matching file
 gets a pointer on every run.
 
-The store before the run is a table (``bucket_objects``); which files are new is decided against it
-once, before anything is written, so a retried write never reports a file as both new and present.
+The store before the run is a table (``bucket_objects``) and what earlier runs staged; which files are new is
+decided against both once, before anything is written, so a retried write never reports a file as both new and present.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions.text import utf8_text
 from corpusflow.operators.ordering import number_in_order
 from corpusflow.session import work_dir
-from corpusflow.sources.objects import bucket_exists, write_objects
+from corpusflow.sources.objects import bucket_exists, bucket_of, path_exists, write_objects
 from corpusflow.sources.tables import read_table
 from corpusflow.sources.topics import read_keyed_output, write_keyed, write_table
 
@@ -46,20 +46,6 @@ class IngestError(RuntimeError):
     """Raised before any write when the destination is missing or object keys collide."""
 
 
-def scan_folder(spark: SparkSession, folder: str, suffix: str = ".txt") -> DataFrame:
-    """Read a folder's files with a fixed schema (path, modified_at, length, content), no recursion.
-
-    Spark's file sources skip names starting with ``_`` or ``.``; such files enter only through a
-    file table like ``corpus_files``.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", f"*{suffix}")
-        .option("recursiveFileLookup", "false")
-        .load(folder)
-    )
-    return files.select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
-
 
 def file_name(path: F.Column) -> F.Column:
     return F.substring_index(path, "/", -1)
@@ -174,6 +160,22 @@ def check_destination(files: DataFrame, objects_before: DataFrame, store_root: s
         raise IngestError(f"two matching files share the object key {clash[0]['object_key']!r}")
 
 
+def next_run(out_dir: str) -> int:
+    """The number of the first run that has not finished; pointers are a run's last output."""
+    run = 0
+    while path_exists(f"{out_dir}/{POINTER_TOPIC}/run={run}/_SUCCESS"):
+        run += 1
+    return run
+
+
+def staged_objects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``uri, size, run`` of all objects that the runs on ``out_dir`` have written."""
+    schema = "uri STRING, size BIGINT, run INT"
+    if not path_exists(f"{out_dir}/staged"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_dir}/staged")
+
+
 def ingest(
     files: DataFrame,
     objects_before: DataFrame,
@@ -181,14 +183,21 @@ def ingest(
     store_root: str,
     settings: IngestSettings = DEFAULTS,
     truncate: int | None = None,
-    run: str | int = 0,
+    run: int | None = None,
     position_start: int = 0,
 ) -> DataFrame:
     """Stage new matching files, append one pointer per matching file, write the per-file report.
 
+    ``run`` numbers the runs on ``out_dir``; without it, this is the first one that has not finished.  An
+    object is present if ``objects_before`` or another run has it, so a repeated run reports its own files
+    as new again and writes the same bytes.
     ``files`` are scanned files (path, modified_at, length, content).  Returns the report read back:
     path, object_key, uri, already_present, staged_body (null for files already present).
     """
+    run = next_run(out_dir) if run is None else run
+    objects_before = objects_before.select("uri", "bucket").unionByName(
+        staged_objects(files.sparkSession, out_dir).where(F.col("run") != run).select("uri", bucket_of(F.col("uri")).alias("bucket"))
+    ).dropDuplicates(["uri"])
     candidates = with_object_keys(matching_files(files, settings), settings)
     check_destination(candidates, objects_before, store_root, settings)
     marked = mark_present(candidates, objects_before)
@@ -220,7 +229,7 @@ def stage_new_files(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or work_dir(spark, "stage_new_files")
     before = read_table(spark, tables_dir, "bucket_objects")
     ingest(read_table(spark, tables_dir, "corpus_files"), before, out_dir, f"{out_dir}/store")
-    staged = spark.read.parquet(f"{out_dir}/staged/run=0")
+    staged = staged_objects(spark, out_dir)
     return before.select("uri", "size").unionByName(staged.select("uri", "size"))
 
 

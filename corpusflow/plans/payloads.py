@@ -14,7 +14,7 @@ from corpusflow import schemas
 from corpusflow.functions.codec import decode_lemma_record, encode_lemma_record
 from corpusflow.functions.text import utf8_text
 from corpusflow.operators import scoring as ops
-from corpusflow.operators.records import ARRIVAL_ORDER, RECORD_KEY, countable_lemma_records
+from corpusflow.operators.records import RECORD_KEY, countable_lemma_records
 from corpusflow.plans.scoring import lemma_records, numbered_deliveries, write_scoring_outputs
 from corpusflow.plans.texts import restored_text_records
 from corpusflow.session import work_dir
@@ -143,7 +143,7 @@ def score_offloaded_lemma_messages(spark: SparkSession, tables_dir: str,
     decoded = restored.select(*RECORD_KEY, "timestamp", utf8_text(F.col("key")).alias("document"),
                               decode_lemma_record(F.coalesce("value", "_body")).alias("lemmas"))
     numbered = numbered_deliveries(decoded)
-    scored = ops.score_deliveries(numbered, arranged_by=ARRIVAL_ORDER)
+    scored = ops.score_deliveries(numbered)
     write_scoring_outputs(numbered, scored, None, f"{out_dir}/outputs")
     return read_keyed_output(spark, f"{out_dir}/outputs/scores").select(*schemas.SCORE_COLUMNS)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow import schemas
+from corpusflow.functions.scoring import COMPARABLE_SQL
 from corpusflow.functions import scoring as S
 from corpusflow.operators import scoring as ops
 from corpusflow.operators.ordering import number_in_order
@@ -61,12 +62,12 @@ def running_document_count(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each distinct lemma within each counted delivery."""
-    return ops.term_counts(deliveries(spark, tables_dir), ARRIVAL_ORDER).select("seq", "document", "term", "cnt")
+    return ops.term_counts(deliveries(spark, tables_dir)).select("seq", "document", "term", "cnt")
 
 
 def normalized_term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Term frequency divided by the delivery's highest term count."""
-    return ops.term_frequencies(deliveries(spark, tables_dir), ARRIVAL_ORDER).select("seq", "document", "term", "tf")
+    return ops.term_frequencies(deliveries(spark, tables_dir)).select("seq", "document", "term", "tf")
 
 
 def stamped_term_frequencies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,7 +77,7 @@ def stamped_term_frequencies(spark: SparkSession, tables_dir: str, out_dir: str
     them, so every record of one term lands in the same partition.
     """
     out_dir = out_dir or work_dir(spark, "stamped_term_frequencies")
-    tf = ops.term_frequencies(deliveries(spark, tables_dir), ARRIVAL_ORDER)
+    tf = ops.term_frequencies(deliveries(spark, tables_dir))
     stamped = tf.select("term", "seq", "document", "tf", F.col("seq").alias("document_count"))
     write_keyed(stamped.repartition(shuffle_partitions(spark), "term"), f"{out_dir}/term-frequencies", "term")
     return read_keyed_output(spark, f"{out_dir}/term-frequencies").select(
@@ -87,13 +88,13 @@ def running_document_frequency(
     spark: SparkSession, tables_dir: str, chunk_size: int = DEFAULT_CHUNK_SIZE
 ) -> DataFrame:
     """For each term of each delivery, the deliveries so far that contain it."""
-    tf = ops.term_frequencies(deliveries(spark, tables_dir), ARRIVAL_ORDER)
+    tf = ops.term_frequencies(deliveries(spark, tables_dir))
     return ops.document_frequencies(tf, chunk_size).select("seq", "term", "df")
 
 
 def scores(spark: SparkSession, tables_dir: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Score rows of every delivery, without writing outputs."""
-    return ops.score_deliveries(deliveries(spark, tables_dir), chunk_size, arranged_by=ARRIVAL_ORDER).select(*schemas.SCORE_COLUMNS)
+    return ops.score_deliveries(deliveries(spark, tables_dir), chunk_size).select(*schemas.SCORE_COLUMNS)
 
 
 # -- the scorer with all of its outputs ---------------------------------------------------------
@@ -122,14 +123,13 @@ def write_scoring_outputs(
     # The other outputs derive from the written scores, so scoring runs once.
     scored = read_keyed_output(scored.sparkSession, f"{out_dir}/scores").filter(F.col("run") == str(run))
     out["term-frequencies"] = write_keyed(
-        scored.select("term", "seq", "document", "tf", "document_count").repartition(
-            shuffle_partitions(scored.sparkSession), "term"),
+        scored.select("term", "seq", "document", "tf", "document_count"),
         f"{out_dir}/term-frequencies", "term", run)
     out["document-counts"] = write_keyed(
         numbered.select("topic", "partition", "offset", "seq", F.col("seq").alias("document_count")),
         f"{out_dir}/document-counts", F.lit(DOCUMENT_COUNT_KEY), run)
     if top_changelog is None:
-        top_changelog = ops.top_term_changelog(scored, max_seq=numbered.agg(F.max("seq")).first()[0])
+        top_changelog = ops.top_term_changelog(scored)
     out["most-important-term"] = write_keyed(
         top_changelog.select("document", "seq", "term", "tf_idf"),
         f"{out_dir}/most-important-term", "document", run)
@@ -146,7 +146,7 @@ def score_lemma_records(
     """Score distinct lemma records, write every scorer output, and return the score rows."""
     spark = records.sparkSession
     numbered = numbered_deliveries(records)
-    scored = ops.score_deliveries(numbered, chunk_size, arranged_by=ARRIVAL_ORDER)
+    scored = ops.score_deliveries(numbered, chunk_size)
     write_scoring_outputs(numbered, scored, quarantined_lemma_records(records), out_dir)
     written = read_keyed_output(spark, f"{out_dir}/scores")
     return written.select(*schemas.SCORE_COLUMNS)
@@ -173,9 +173,8 @@ def top_term_changelog(spark: SparkSession, tables_dir: str,
                        chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """After each delivery with scores, the document's best term so far."""
     d = deliveries(spark, tables_dir)
-    scored = ops.score_deliveries(d, chunk_size, arranged_by=ARRIVAL_ORDER)
-    max_seq = d.agg(F.max("seq")).first()[0]
-    return ops.top_term_changelog(scored, chunk_size, max_seq=max_seq).select(
+    scored = ops.score_deliveries(d, chunk_size)
+    return ops.top_term_changelog(scored, chunk_size).select(
         "seq", "document", "term", "tf_idf")
 
 
@@ -188,7 +187,7 @@ def latest_score_by_document_term(spark: SparkSession, tables_dir: str) -> DataF
 
 def final_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vocabulary: each term's document frequency after all deliveries, first and last seq."""
-    counts = ops.term_counts(deliveries(spark, tables_dir), ARRIVAL_ORDER)
+    counts = ops.term_counts(deliveries(spark, tables_dir))
     return counts.groupBy("term").agg(
         F.count(F.lit(1)).alias("df"),
         F.sum("cnt").alias("occurrences"),
@@ -233,8 +232,9 @@ def static_corpus_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivery rescored against the whole final corpus (df and N at the end)."""
     d = deliveries(spark, tables_dir)
     n = d.count()  # one number; the numbered deliveries are already checkpointed
-    tf = ops.term_frequencies(d, ARRIVAL_ORDER)
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    tf = ops.term_frequencies(d)
+    # Kept apart from its aggregate, so that the join shuffles both sides and can split a frequent term.
+    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).checkpoint()
     return tf.join(df, "term").select(
         "seq", "document", "term", "tf", "df",
         S.tf_idf(F.col("tf"), F.lit(n), F.col("df")).alias("tf_idf"),
@@ -276,10 +276,6 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.
     )
 
 
-# Smallest share of items that Spark's frequent-items summary accepts.
-_FREQ_ITEMS_MIN_SUPPORT = 1e-4
-
-
 def approx_frequent_terms(
     spark: SparkSession, tables_dir: str, support: float = 0.01, slack: float = 0.005
 ) -> DataFrame:
@@ -289,23 +285,12 @@ def approx_frequent_terms(
     ``support - slack / 2`` of the deliveries upward, between the thresholds that must and must not
     be listed, and each listed df is exact.
 
-    When that threshold is a share of at least 1e-4 of all pairs, ``freqItems`` keeps bounded
-    summaries per task and returns a superset of the frequent terms (no false negatives, at most
-    ``1 / share`` of them); only these candidates, broadcast, are counted.  Otherwise every term is
-    counted with a map-side combine, so a term present in most deliveries costs one row per task.
+    Terms are counted before the shuffle, so one present in most deliveries costs a row per task.
     """
     recs = countable_lemma_records(lemma_records(spark, tables_dir))
     pairs = recs.select(F.explode(F.array_distinct("lemmas")).alias("term"))
     n = recs.count()
     threshold = n * (support - slack / 2)
-    total_pairs = pairs.count()
-    if total_pairs == 0:
-        return spark.createDataFrame([], "term STRING, df_estimate BIGINT")
-    share = threshold / total_pairs
-    if share >= _FREQ_ITEMS_MIN_SUPPORT:
-        candidates = pairs.stat.freqItems(["term"], min(share, 1.0)).first()[0]
-        listed = spark.createDataFrame([(t,) for t in candidates], "term STRING")
-        pairs = pairs.join(F.broadcast(listed), "term")
     counted = pairs.groupBy("term").agg(F.count(F.lit(1)).alias("df_estimate"))
     return counted.filter(F.col("df_estimate") >= F.lit(threshold))
 
@@ -357,14 +342,14 @@ SELECT seq, term, df FROM ({ARRIVAL_SCORES_SQL})
 """
 
 TOP_TERMS_SQL = f"""
-SELECT document, arg_max(term, (round(tf_idf, 9), term)) AS term,
-       arg_max(tf_idf, (round(tf_idf, 9), term)) AS tf_idf
+SELECT document, arg_max(term, ({COMPARABLE_SQL}, term)) AS term,
+       arg_max(tf_idf, ({COMPARABLE_SQL}, term)) AS tf_idf
 FROM ({ARRIVAL_SCORES_SQL}) GROUP BY document
 """
 
 TOP_TERM_CHANGELOG_SQL = f"""
 WITH best AS (
-    SELECT seq, document, max((round(tf_idf, 9), term, tf_idf)) AS b
+    SELECT seq, document, max(({COMPARABLE_SQL}, term, tf_idf)) AS b
     FROM ({ARRIVAL_SCORES_SQL}) GROUP BY seq, document
 ), run AS (
     SELECT seq, document, max(b) OVER (PARTITION BY document ORDER BY seq

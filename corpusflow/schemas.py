@@ -39,25 +39,4 @@ TABLES = {
     "documents": DOCUMENTS,
 }
 
-# -- records between stages ----------------------------------------------------------------------
-
-POINTER = "document STRING, uri STRING"
-TEXT = "document STRING, content STRING"
-LEMMA_TEXT = "document STRING, lemmas ARRAY<STRING>"
-TERM_FREQUENCY = "term STRING, document STRING, tf DOUBLE, document_count BIGINT"
-TF_IDF_SCORE = "document STRING, term STRING, tf_idf DOUBLE"
-DOCUMENT_COUNT = "document_count BIGINT"
-DEAD_LETTER = (
-    "document STRING, input_value STRING, description STRING, "
-    "cause STRUCT<error_class: STRING, message: STRING>"
-)
-
-SCORE_ROWS = (
-    "seq BIGINT, document STRING, term STRING, tf DOUBLE, df BIGINT, document_count BIGINT, "
-    "tf_idf DOUBLE"
-)
 SCORE_COLUMNS = ["seq", "document", "term", "tf", "df", "document_count", "tf_idf"]
-
-
-def struct_of(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)

@@ -32,11 +32,3 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batc
         return reader.parquet(table_path(tables_dir, name))
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
-
-def stream_folder(spark: SparkSession, folder: str, ddl: str, files_per_batch: int = 1) -> DataFrame:
-    """Streaming read of an arrival folder of Parquet files with a declared schema."""
-    return (
-        spark.readStream.schema(ddl)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )

@@ -78,7 +78,7 @@ def score_batch(records: DataFrame, state: BatchState, out_dir: str, batch_id: i
 
     numbered = number_in_order(countable_lemma_records(records), ARRIVAL_ORDER, "seq", start=count,
                                extra=ops.sorted_lemmas())
-    scored = ops.score_deliveries(numbered, chunk_size, carried_df, arranged_by=ARRIVAL_ORDER)
+    scored = ops.score_deliveries(numbered, chunk_size, carried_df)
     changelog = ops.top_term_changelog(scored, chunk_size, carried_top)
     write_scoring_outputs(numbered, scored, quarantined_lemma_records(records), out_dir, batch_id, changelog)
 

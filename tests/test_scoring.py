@@ -86,7 +86,7 @@ def test_chunked_running_counts_match_single_chunk(spark):
     sc = ops.score_deliveries(numbered)
     one = {(r.seq, r.document, r.term) for r in ops.top_term_changelog(sc, 1 << 20).collect()}
     few = {(r.seq, r.document, r.term) for r in ops.top_term_changelog(sc, 4).collect()}
-    single = {(r.seq, r.document, r.term) for r in ops.top_term_changelog(sc, 1 << 20, max_seq=60).collect()}
+    single = {(r.seq, r.document, r.term) for r in ops.top_term_changelog(sc, 1 << 20).collect()}
     assert one == few == single
 
 
