@@ -26,6 +26,19 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after lowering the session's rows per Arrow batch to 2048 if it allows more.
+
+    Batches of whole texts are held by Spark and by Python at once, several times over; Spark's default of
+    10,000 rows is made for short ones.  The setting stays, since Spark reads it when the result is computed.
+    """
+    name, most = "spark.sql.execution.arrow.maxRecordsPerBatch", 2048
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(name)) <= most:
+        conf.set(name, most)
+    return df
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
     return F.translate(text, _UPPER, _LOWER)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from corpusflow.llm.common import ascii_lower, byte_texts, pinned, signed, table
+from corpusflow.llm.common import ascii_lower, byte_texts, pinned, signed, table, with_small_batches
 
 _RUN = "quotient long, remainders binary, counts binary"
 
@@ -72,7 +72,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     ``keep_id`` is the group's largest doc_id and ``kept`` marks that row; of several rows with that id one is
     kept.  A null text equals an empty one.  Null ids lose against all others.
     """
-    rows = pinned(docs.select("doc_id", _fingerprint("text").alias("print"), _sha256("text").alias("text_sha256")))
+    rows = pinned(with_small_batches(docs).select("doc_id", _fingerprint("text").alias("print"), _sha256("text").alias("text_sha256")))
     repeated = repeated_values(rows.select("print"))
     normal = ascii_lower(F.coalesce("text", F.lit("")))
     groups = (
@@ -90,7 +90,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts: that with the largest doc_id."""
-    printed = docs.withColumn("__print", _fingerprint("text"))
+    printed = with_small_batches(docs).withColumn("__print", _fingerprint("text"))
     repeated = pinned(repeated_values(printed.select("__print")))
     row = F.struct("doc_id", *[c for c in docs.columns if c != "doc_id"])
     singles = printed.join(repeated, "__print", "left_anti").select(docs.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from corpusflow.llm.common import byte_texts, table
+from corpusflow.llm.common import byte_texts, table, with_small_batches
 
 _SIZE = 1 << 18
 _UPPER = bytes(range(65, 91))
@@ -126,7 +126,7 @@ def grade_texts(df: DataFrame, model: OrdinalModel, least_grade: int, text: str
         return pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), found.shape[1]).cast(pa.list_(pa.float64()))
 
     total = F.aggregate("__above", F.lit(0.0), lambda a, b: a + b)
-    return df.withColumn("__above", chances(text)).withColumns(
+    return with_small_batches(df).withColumn("__above", chances(text)).withColumns(
         {"expected_grade": total, "tail_probability": F.get("__above", F.lit(least_grade - 1))}).drop("__above")
 
 

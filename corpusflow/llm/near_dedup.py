@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm.common import byte_texts, pinned, signed, table
+from corpusflow.llm.common import byte_texts, pinned, signed, table, with_small_batches
 from corpusflow.llm.components import forest, stars
 
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
@@ -121,7 +121,7 @@ def _printed(docs: DataFrame, shingle: int) -> DataFrame:
     def fingerprint(text: pa.Array) -> pa.Array:
         return pa.array(signed([simhash(t, shingle) for t in byte_texts(text)]))
 
-    return pinned(docs.select("doc_id", F.xxhash64("text").alias("content"), fingerprint("text").alias("print")))
+    return pinned(with_small_batches(docs).select("doc_id", F.xxhash64("text").alias("content"), fingerprint("text").alias("print")))
 
 
 def _members(rows: DataFrame, most_bits: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm.common import byte_texts, pieces, table
+from corpusflow.llm.common import byte_texts, pieces, table, with_small_batches
 from corpusflow.llm.tokenizing import tokenizer_file, word_tokenizer
 
 _GROUP_TOKENS = 4_000_000
@@ -65,7 +65,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, room: int =
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, group, tokens = word_tokenizer(tokenizer), [], 0
         end, sequence = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId() << 40
-        for batch in pieces(batches):
+        for batch in pieces(batches, 2048):
             doc_ids = batch.column("doc_id").to_pylist()
             for doc, ids in zip(doc_ids, encoder.ids(list(byte_texts(batch.column("text"))))):
                 group.append((doc, ids + end))
@@ -74,10 +74,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, room: int =
                     result, sequence = packed(group, sequence)
                     group, tokens = [], 0
                     yield result
+        encoder.forget()
         if group:
             yield packed(group, sequence)[0]
 
-    dealt = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartition(F.xxhash64("doc_id", "text"))
+    dealt = with_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartition(F.xxhash64("doc_id", "text"))
     return dealt.mapInArrow(pack, _PIECE)
 
 

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm.common import byte_texts, pieces, pinned, table
+from corpusflow.llm.common import byte_texts, pieces, pinned, table, with_small_batches
 from corpusflow.llm.exact_dedup import repeated_values
 
 WINDOW = 200
@@ -264,7 +264,7 @@ def remove_repeats(docs: DataFrame, **options) -> DataFrame:
     judged on the input, so no copy stays behind.  A null text counts as empty.  Cuts may fall inside a
     character, hence bytes.  A repeated row counts as a second document.
     """
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("content"),
+    keyed = with_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("content"),
                         F.coalesce("text", F.lit("")).alias("text"))
     spans = repeated_spans(keyed, **options).groupBy("doc_id", "content").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     same = keyed["doc_id"].eqNullSafe(spans["doc_id"]) & (keyed["content"] == spans["content"])

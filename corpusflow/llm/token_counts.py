@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm.common import byte_texts, pieces, table
+from corpusflow.llm.common import byte_texts, pieces, table, with_small_batches
 from corpusflow.llm.tokenizing import ByteTokenizer, tokenizer_file
 
 
@@ -65,7 +65,7 @@ def count_section_tokens(docs: DataFrame, tokenizer: str, sections=line_ends, ru
                 [batch.column("doc_id").cast(pa.int64()).take(pa.array(ids))]
                 + [pa.array(np.concatenate([np.zeros(0, np.int64), *c]).astype(np.int64)) for c in found[1:]], names)
 
-    return docs.select("doc_id", "text").mapInArrow(count, ", ".join(f"{n} long" for n in names))
+    return with_small_batches(docs).select("doc_id", "text").mapInArrow(count, ", ".join(f"{n} long" for n in names))
 
 
 def count_document_line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

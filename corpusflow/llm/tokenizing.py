@@ -35,6 +35,10 @@ def without_tail(word: bytes) -> tuple[bytes, bytes]:
     return stem, word[len(stem):]
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokenizer:
     """Token ids of texts, for a tokenizer that ignores white space and case and keeps letters and signs apart.
 
@@ -52,9 +56,14 @@ class WordTokenizer:
     def _encoded(self, parts: set[bytes]) -> dict[bytes, bytes]:
         again = parts & self.seen_once.keys()
         self.known.update((p, self.seen_once.pop(p)) for p in again)
-        new = list(parts - self.known.keys())
-        codes = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        fresh = {p: struct.pack(f"<{len(c)}I", *c.ids) for p, c in zip(new, codes)}
+        new = parts - self.known.keys()
+        # Only the model matters to words of the letters a-z; others are normalised and split first.
+        simple = [p for p in new if p.isalpha() and p.islower()]
+        model = self.tokenizer.model
+        fresh = {p: _packed([t.id for t in model.tokenize(p.decode())]) for p in simple}
+        other = list(new - fresh.keys())
+        codes = self.tokenizer.encode_batch_fast([p.decode() for p in other], add_special_tokens=False)
+        fresh.update((p, _packed(c.ids)) for p, c in zip(other, codes))
         found = {p: self.known[p] for p in parts if p not in fresh} | fresh
         for words in (self.known, self.seen_once):
             if len(words) > _MOST_WORDS:
@@ -62,6 +71,10 @@ class WordTokenizer:
         self.seen_once.update((p, c) for p, c in fresh.items() if len(p) <= _LONGEST_WORD)
         return found
 
+    def forget(self) -> None:
+        """Drop the words that came once."""
+        self.seen_once.clear()
+
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, as bytes."""
         # A special token of the tokenizer counts only as it is written.
