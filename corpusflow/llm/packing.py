@@ -65,7 +65,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, room: int =
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, group, tokens = word_tokenizer(tokenizer), [], 0
         end, sequence = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId() << 40
-        for batch in pieces(batches, 2048):
+        for batch in pieces(batches, 1024):
             doc_ids = batch.column("doc_id").to_pylist()
             for doc, ids in zip(doc_ids, encoder.ids(list(byte_texts(batch.column("text"))))):
                 group.append((doc, ids + end))

@@ -47,6 +47,8 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        # Spark runs a task per core already; more threads would only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
