@@ -13,7 +13,7 @@ Every other record yields its ordered lemma list, empty lists included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.functions.codec import decode_status, encode_text_record, text_record_content
@@ -127,6 +127,32 @@ def route_dead_letters(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_keyed_output(spark, f"{out_dir}/dead-letters").drop("key", "run")
 
 
+def plain_text(value: Column) -> Column:
+    """A value that is the text itself: valid UTF-8, not too long and no JSON object; else null."""
+    text = F.when(F.is_valid_utf8(value), value.cast("string"))
+    return F.when((F.length(text) <= MAX_CONTENT_CHARS) & ~text.rlike(r"\A[ \t\r\n]*\{"), text)
+
+
+def recover_dead_letters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The lemmatizer's dead letters, reprocessed: texts sent as plain strings get their lemmas after all.
+
+    Recovered lists are appended to the lemma topic, the others stay dead letters.
+    """
+    out_dir = out_dir or work_dir(spark, "recover_dead_letters")
+    dead = classified(restored_text_records(spark, tables_dir)).filter(F.col("reason").isNotNull()).select(
+        *RECORD_KEY, "timestamp", "document", "value", "reason",
+        F.when(F.col("key").isNotNull(), plain_text(F.col("value"))).alias("content"))
+    lemmas = lemmatize(dead.filter(F.col("content").isNotNull()), RECORD_KEY, "content", lexicon(spark, tables_dir),
+                       carry=["timestamp", "document"])
+    write_keyed(lemmas, f"{out_dir}/{LEMMA_TOPIC}", "document")
+    write_keyed(dead_letters(dead.filter(F.col("content").isNull())), f"{out_dir}/dead-letters", "document")
+    recovered = read_keyed_output(spark, f"{out_dir}/{LEMMA_TOPIC}").select(
+        *RECORD_KEY, "document", F.lit(True).alias("recovered"), "lemmas")
+    lost = read_keyed_output(spark, f"{out_dir}/dead-letters").select(
+        *RECORD_KEY, "document", F.lit(False).alias("recovered"), F.lit(None).cast("array<string>").alias("lemmas"))
+    return recovered.unionByName(lost)
+
+
 def dead_letter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead letters by reason: records and distinct non-null document keys."""
     c = classified(restored_text_records(spark, tables_dir)).filter(F.col("reason").isNotNull())
@@ -321,6 +347,21 @@ LEMMATIZE_TOKENS_SQL = (
 # ... and of the texts the lemmatizer processes.
 _TEXT_LEMMAS_SQL = _text_lemmas_sql("c.reason IS NULL")
 
+# Dead letters with ``content`` = the whole value where that is a plain string.
+_PLAIN_DEAD_LETTERS_SQL = rf"""
+SELECT * REPLACE (CASE WHEN key IS NOT NULL AND length(s) <= {MAX_CONTENT_CHARS}
+                            AND NOT regexp_matches(s, '^[ \t\r\n]*\{{') THEN s END AS content)
+FROM ({_CLASSIFIED_SQL}) WHERE reason IS NOT NULL
+"""
+
+RECOVER_DEAD_LETTERS_SQL = f"""
+WITH l AS ({_TEXT_LEMMAS_TEMPLATE.format(
+    classified=_PLAIN_DEAD_LETTERS_SQL, lower=_JAVA_LOWER, which="true",
+    tokens=_TEXT_TOKENS_SQL.replace(_CLASSIFIED_SQL, _PLAIN_DEAD_LETTERS_SQL))})
+SELECT d.topic, d."partition", d."offset", decode(d.key) AS document, l.lemmas IS NOT NULL AS recovered, l.lemmas
+FROM ({_PLAIN_DEAD_LETTERS_SQL}) d LEFT JOIN l USING (topic, "partition", "offset")
+"""
+
 TEXT_SCORES_SQL = f"""
 WITH d AS (SELECT *, row_number() OVER (ORDER BY "timestamp", topic, "partition", "offset") AS seq
            FROM ({_TEXT_LEMMAS_SQL})),

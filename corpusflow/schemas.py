@@ -26,6 +26,7 @@ TERM_FREQUENCY_MESSAGES = (
     "document STRING, tf DOUBLE, document_count BIGINT"
 )
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
+BENCHMARK = "item_id BIGINT, text STRING"
 
 TABLES = {
     "stop_words": STOP_WORDS,
@@ -37,6 +38,7 @@ TABLES = {
     "lemma_messages": LEMMA_MESSAGES,
     "term_frequency_messages": TERM_FREQUENCY_MESSAGES,
     "documents": DOCUMENTS,
+    "benchmark": BENCHMARK,
 }
 
 SCORE_COLUMNS = ["seq", "document", "term", "tf", "df", "document_count", "tf_idf"]

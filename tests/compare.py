@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 TABLES = [
     "stop_words", "lemma_forms", "corpus_files", "bucket_objects", "pointer_messages",
-    "text_messages", "lemma_messages", "term_frequency_messages", "documents",
+    "text_messages", "lemma_messages", "term_frequency_messages", "documents", "benchmark",
 ]
 
 
