@@ -106,10 +106,12 @@ def write_scoring_outputs(
     quarantined: DataFrame | None,
     out_dir: str,
     run: str | int = 0,
-    top_changelog: DataFrame | None = None,
+    carried_top: DataFrame | None = None,
 ) -> dict[str, str]:
     """Write the scorer's outputs as run ``run`` of each output folder.
 
+    ``carried_top`` (document, term, tf_idf) holds the best terms of deliveries scored before.
+
     * ``scores``                 TfIdfScore records keyed by document
     * ``term-frequencies``       TermFrequency records keyed by term
     * ``document-counts``        the count after each delivery, under one constant key
@@ -128,10 +130,8 @@ def write_scoring_outputs(
     out["document-counts"] = write_keyed(
         numbered.select("topic", "partition", "offset", "seq", F.col("seq").alias("document_count")),
         f"{out_dir}/document-counts", F.lit(DOCUMENT_COUNT_KEY), run)
-    if top_changelog is None:
-        top_changelog = ops.top_term_changelog(scored)
     out["most-important-term"] = write_keyed(
-        top_changelog.select("document", "seq", "term", "tf_idf"),
+        ops.top_term_changelog(scored, carried_top=carried_top).select("document", "seq", "term", "tf_idf"),
         f"{out_dir}/most-important-term", "document", run)
     if quarantined is not None:
         out["dead-letters"] = write_keyed(

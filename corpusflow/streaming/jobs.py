@@ -33,7 +33,6 @@ from corpusflow.operators.records import (
 )
 from corpusflow.operators.running import DEFAULT_CHUNK_SIZE
 from corpusflow.plans import chains, clamp, ingest, pointers, texts
-from corpusflow.plans.incremental import merged_df, merged_top
 from corpusflow.plans.scoring import write_scoring_outputs
 from corpusflow.session import shuffle_partitions, work_dir
 from corpusflow.sources.objects import bucket_of
@@ -67,27 +66,35 @@ def start(stream: DataFrame, per_batch, checkpoint: str, interval: str = "10 sec
 # -- lemma scoring -------------------------------------------------------------------------------
 
 
+def highest_df(rows: DataFrame) -> DataFrame:
+    """One row per term; a document frequency only grows, so the greatest is the latest."""
+    return rows.groupBy("term").agg(F.max("df").alias("df"))
+
+
 def score_batch(records: DataFrame, state: BatchState, out_dir: str, batch_id: int,
                 chunk_size: int = DEFAULT_CHUNK_SIZE) -> None:
     """Score one micro-batch of distinct lemma records on top of the committed state."""
     spark = records.sparkSession
     prev = state.latest_before(batch_id)
     count = 0 if prev is None else state.read(spark, "count", prev).first()[0]
-    carried_df = state.read(spark, "df", prev)
-    carried_top = state.read(spark, "top", prev)
+    carried_df = state.merged(spark, "df", batch_id, highest_df)
+    carried_top = state.merged(spark, "top", batch_id, ops.most_important_terms)
 
     numbered = number_in_order(countable_lemma_records(records), ARRIVAL_ORDER, "seq", start=count,
                                extra=ops.sorted_lemmas())
     scored = ops.score_deliveries(numbered, chunk_size, carried_df)
-    changelog = ops.top_term_changelog(scored, chunk_size, carried_top)
-    write_scoring_outputs(numbered, scored, quarantined_lemma_records(records), out_dir, batch_id, changelog)
+    write_scoring_outputs(numbered, scored, quarantined_lemma_records(records), out_dir, batch_id, carried_top)
 
     written = read_keyed_output(spark, f"{out_dir}/scores").filter(F.col("run") == str(batch_id))
-    new_top = state.write(merged_top(carried_top, written), "top", batch_id)
-    updates = new_top if carried_top is None else new_top.join(
-        carried_top, ["document", "term", "tf_idf"], "left_anti")
+    updates = ops.most_important_terms(written)
+    if carried_top is not None:
+        known = carried_top.join(updates.select("document"), "document", "left_semi")
+        updates = ops.most_important_terms(updates.unionByName(known)).join(
+            known, ["document", "term", "tf_idf"], "left_anti")
     write_keyed(updates, f"{out_dir}/top-term-updates", "document", batch_id)
-    state.write(merged_df(carried_df, written), "df", batch_id)
+    updates = read_keyed_output(spark, f"{out_dir}/top-term-updates").filter(F.col("run") == str(batch_id))
+    state.write_changes(updates.select("document", "term", "tf_idf"), "top", batch_id, ops.most_important_terms)
+    state.write_changes(highest_df(written), "df", batch_id, highest_df)
     state.write(spark.createDataFrame([(count + numbered.count(),)], "document_count BIGINT"), "count", batch_id)
     state.commit(batch_id)
 
@@ -124,7 +131,7 @@ def stream_top_term_table(spark: SparkSession, tables_dir: str, out_dir: str | N
     """The most-important-term table kept by the streaming scorer, after its last micro-batch."""
     out_dir = _scored_stream(spark, tables_dir, "stream_top_term_table", out_dir)
     state = BatchState(f"{out_dir}/state")
-    return state.read(spark, "top", state.latest()).select("document", "term", "tf_idf")
+    return state.merged(spark, "top", None, ops.most_important_terms)
 
 
 def stream_top_term_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -140,9 +147,8 @@ def stream_document_frequency_state(spark: SparkSession, tables_dir: str,
     """Per-term document frequency kept by the streaming scorer, with the document count."""
     out_dir = _scored_stream(spark, tables_dir, "stream_document_frequency_state", out_dir)
     state = BatchState(f"{out_dir}/state")
-    last = state.latest()
-    n = state.read(spark, "count", last).first()[0]
-    return state.read(spark, "df", last).select("term", "df", F.lit(n).cast("long").alias("document_count"))
+    n = state.read(spark, "count", state.latest()).first()[0]
+    return state.merged(spark, "df", None, highest_df).select("term", "df", F.lit(n).cast("long").alias("document_count"))
 
 
 def stream_document_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -158,23 +164,24 @@ def stream_document_count(spark: SparkSession, tables_dir: str, out_dir: str | N
 def count_dead_letters(dead: DataFrame, state: BatchState, out_dir: str, batch_id: int) -> None:
     """Update the dead-letter monitor: records and distinct document keys per reason so far.
 
-    State is the distinct (reason, document) pairs and the record count per reason; a batch adds
-    its own dead letters to both and publishes one row per reason as run ``batch_id``.
+    State is the counts per reason and the (reason, document) pairs seen; a batch adds its own records and the
+    pairs that are new, and publishes one row per reason as run ``batch_id``.
     """
     spark = dead.sparkSession
     prev = state.latest_before(batch_id)
     keys = dead.filter(F.col("document").isNotNull()).select("reason", "document").distinct()
-    records = dead.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+    known = state.merged(spark, "dead-letter-keys", batch_id, DataFrame.distinct)
+    new = state.write(keys if known is None else keys.join(known, ["reason", "document"], "left_anti"),
+                      "new-dead-letter-keys", batch_id)
+    state.write_changes(new, "dead-letter-keys", batch_id, DataFrame.distinct)
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    counts = dead.select("reason", one.alias("records"), none.alias("documents")).unionByName(
+        new.select("reason", none.alias("records"), one.alias("documents")))
     if prev is not None:
-        keys = keys.unionByName(state.read(spark, "dead-letter-keys", prev)).distinct()
-        records = records.unionByName(state.read(spark, "dead-letter-records", prev)).groupBy("reason").agg(
-            F.sum("records").alias("records"))
-    keys = state.write(keys, "dead-letter-keys", batch_id)
-    records = state.write(records, "dead-letter-records", batch_id)
-    documents = keys.groupBy("reason").agg(F.count(F.lit(1)).alias("documents"))
-    counts = records.join(documents, "reason", "left").select(
-        "reason", F.col("records").cast("long").alias("records"),
-        F.coalesce(F.col("documents"), F.lit(0)).cast("long").alias("documents"))
+        counts = counts.unionByName(state.read(spark, "dead-letter-counts", prev))
+    counts = state.write(
+        counts.groupBy("reason").agg(F.sum("records").alias("records"), F.sum("documents").alias("documents")),
+        "dead-letter-counts", batch_id)
     write_keyed(counts, f"{out_dir}/dead-letter-counts", "reason", batch_id)
 
 
@@ -281,6 +288,16 @@ def _earlier(spark: SparkSession, state: BatchState, folder: str, batch_id: int)
     return spark.read.option("basePath", folder).parquet(*[f"{folder}/run={b}" for b in done])
 
 
+def _pointers_before(spark: SparkSession, state: BatchState, batch_id: int) -> int:
+    prev = state.latest_before(batch_id)
+    return 0 if prev is None else state.read(spark, "pointer-count", prev).first()[0]
+
+
+def _count_pointers(spark: SparkSession, state: BatchState, folder: str, before: int, batch_id: int) -> None:
+    emitted = before + spark.read.parquet(f"{folder}/run={batch_id}").count()
+    state.write(spark.createDataFrame([(emitted,)], "pointers BIGINT"), "pointer-count", batch_id)
+
+
 def store_after_earlier_batches(before: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """The store as earlier micro-batches left it: ``before`` plus the URIs they staged.
 
@@ -304,9 +321,10 @@ def ingest_batches(out_dir: str, before: DataFrame):
         spark = batch.sparkSession
         files = state.write(batch, "inbox", batch_id)
         earlier = _earlier(spark, state, f"{out_dir}/report", batch_id)
-        emitted = _earlier(spark, state, f"{out_dir}/{ingest.POINTER_TOPIC}", batch_id)
+        emitted = _pointers_before(spark, state, batch_id)
         ingest.ingest(files, store_after_earlier_batches(before, earlier), out_dir, f"{out_dir}/store",
-                      run=batch_id, position_start=0 if emitted is None else emitted.count())
+                      run=batch_id, position_start=emitted)
+        _count_pointers(spark, state, f"{out_dir}/{ingest.POINTER_TOPIC}", emitted, batch_id)
         state.commit(batch_id)
 
     return per_batch
@@ -331,10 +349,11 @@ def file_chain_batches(out_dir: str, before: DataFrame, lookup: DataFrame,
         spark = batch.sparkSession
         files = state.write(batch, "inbox", batch_id)
         earlier = _earlier(spark, state, f"{out_dir}/ingest/report", batch_id)
-        emitted = _earlier(spark, state, f"{out_dir}/ingest/{ingest.POINTER_TOPIC}", batch_id)
+        emitted = _pointers_before(spark, state, batch_id)
         lemmas = chains.files_to_lemmas(
             files, store_after_earlier_batches(before, earlier), lookup, out_dir, f"{out_dir}/store",
-            run=batch_id, position_start=0 if emitted is None else emitted.count())
+            run=batch_id, position_start=emitted)
+        _count_pointers(spark, state, f"{out_dir}/ingest/{ingest.POINTER_TOPIC}", emitted, batch_id)
         score_batch(lemmas, scorer, f"{out_dir}/scorer", batch_id, chunk_size)
         state.commit(batch_id)
 

@@ -8,7 +8,9 @@ import time
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from corpusflow.operators import scoring as ops
 from corpusflow.plans import clamp, scoring, texts
 from corpusflow.sources.tables import stream_table
 from corpusflow.streaming import jobs
@@ -50,8 +52,7 @@ def test_lemma_scoring_stream_equals_batch(spark, small, scratch):
     got = jobs.stream_lemma_scoring(spark, tables, out)
     assert rows_of(got, SCORE_COLS) == rows_of(scoring.scores(spark, small), SCORE_COLS)
     assert len(BatchState(f"{out}/state").committed()) == 4
-    top = jobs.BatchState(f"{out}/state")
-    final = top.read(spark, "top", top.latest())
+    final = BatchState(f"{out}/state").merged(spark, "top", None, ops.most_important_terms)
     want = scoring.most_important_terms(spark, small, f"{scratch}/top")
     assert rows_of(final, ["document", "term", "tf_idf"]) == rows_of(want, ["document", "term", "tf_idf"])
     # Folding the emitted updates in batch order gives the same table.
@@ -145,8 +146,9 @@ def test_dead_letter_monitor_equals_batch_counts(spark, small, scratch):
 
 
 def test_loader_stream_stops_on_bad_pointer(spark, small, scratch):
-    with pytest.raises(Exception):
+    with pytest.raises(StreamingQueryException, match="UnresolvablePointers"):
         jobs.stream_load_texts(spark, small, f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out/corpus-texts")
 
 
 def test_watch_folder_and_file_chain(spark, small, scratch):
