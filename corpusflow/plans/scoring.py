@@ -22,7 +22,7 @@ from corpusflow.operators.records import (
     quarantined_lemma_records,
 )
 from corpusflow.operators.running import DEFAULT_CHUNK_SIZE, running_sum
-from corpusflow.session import shuffle_partitions, work_dir
+from corpusflow.session import work_dir
 from corpusflow.sources.tables import read_table
 from corpusflow.sources.topics import read_keyed_output, write_keyed, write_table
 
@@ -70,16 +70,19 @@ def normalized_term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.term_frequencies(deliveries(spark, tables_dir)).select("seq", "document", "term", "tf")
 
 
-def stamped_term_frequencies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stamped_term_frequencies(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                             partitions: int = 6) -> DataFrame:
     """The term-keyed frequency output, each record stamped with the document count.
 
-    Records are written keyed by term and hash-partitioned by term, as a keyed topic would hold
-    them, so every record of one term lands in the same partition.
+    Records are written keyed by term into ``partitions`` folders by the term's hash, as a keyed topic would
+    hold them, so every record of one term lands in the same folder.  Each task writes its own files there: a term
+    of most deliveries is never gathered in one task.
     """
     out_dir = out_dir or work_dir(spark, "stamped_term_frequencies")
     tf = ops.term_frequencies(deliveries(spark, tables_dir))
     stamped = tf.select("term", "seq", "document", "tf", F.col("seq").alias("document_count"))
-    write_keyed(stamped.repartition(shuffle_partitions(spark), "term"), f"{out_dir}/term-frequencies", "term")
+    lane = F.pmod(F.hash("term"), F.lit(partitions))
+    write_keyed(stamped.withColumn("lane", lane), f"{out_dir}/term-frequencies", "term", partition_by="lane")
     return read_keyed_output(spark, f"{out_dir}/term-frequencies").select(
         "term", "seq", "document", "tf", "document_count")
 

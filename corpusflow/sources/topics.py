@@ -18,12 +18,16 @@ from corpusflow.sources.tables import read_table
 RUN_COLUMN = "run"
 
 
-def write_keyed(df: DataFrame, folder: str, key: Column | str, run: str | int = 0) -> str:
-    """Write ``df`` with a leading ``key`` column as run ``run`` of the output ``folder``."""
+def write_keyed(df: DataFrame, folder: str, key: Column | str, run: str | int = 0,
+                partition_by: str | None = None) -> str:
+    """Write ``df`` with a leading ``key`` column as run ``run`` of the output ``folder``.
+
+    ``partition_by`` names a column whose values become sub-folders.
+    """
     key_col = F.col(key) if isinstance(key, str) else key
     rest = [c for c in df.columns if c != "key"]
     path = f"{folder.rstrip('/')}/{RUN_COLUMN}={run}"
-    df.select(key_col.alias("key"), *rest).write.mode("overwrite").parquet(path)
+    df.select(key_col.alias("key"), *rest).write.mode("overwrite").parquet(path, partitionBy=partition_by)
     return path
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from corpusflow.operators import scoring as ops
 from corpusflow.plans import clamp
 from corpusflow.plans import scoring as plans
+from tests.compare import assert_same
 
 T0 = dt.datetime(2026, 3, 1)
 N = 3000
@@ -53,3 +54,11 @@ def test_one_lane_with_every_record(spark):
     assert whole == pieces
     ns = [pieces[o][1] for o in range(N)]
     assert ns == sorted(ns)
+
+
+def test_records_of_a_term_share_a_folder_but_not_a_task(spark, small, scratch):
+    got = plans.stamped_term_frequencies(spark, small, scratch, partitions=3)
+    assert_same(got, small, plans.STAMPED_TF_SQL)
+    written = spark.read.parquet(f"{scratch}/term-frequencies")
+    assert written.groupBy("term").agg(F.count_distinct("lane").alias("n")).where("n > 1").isEmpty()
+    assert written.select("lane").distinct().count() == 3
