@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from corpusflow.llm.common import ascii_lower, byte_texts, pinned, signed, table, with_small_batches
+from corpusflow.session import shuffle_partitions
 
 _RUN = "quotient long, remainders binary, counts binary"
 
@@ -45,9 +46,15 @@ def _runs(values: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
     ], ["quotient", "remainders", "counts"])
 
 
-def repeated_values(values: DataFrame, quotient_bits: int = 10) -> DataFrame:
-    """The 64-bit values (one long column) that occur more than once, as a column of the same name."""
+def repeated_values(values: DataFrame, quotient_bits: int | None = None) -> DataFrame:
+    """The 64-bit values (one long column) that occur more than once, as a column of the same name.
+
+    One task merges a block at a time.  Without ``quotient_bits`` there are at least four blocks for every
+    shuffle partition, so that blocks stay small where the session is set up for more data.
+    """
     name = values.columns[0]
+    if quotient_bits is None:
+        quotient_bits = max(10, (4 * shuffle_partitions(values.sparkSession) - 1).bit_length())
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b.column(0).to_numpy(zero_copy_only=False).view(np.uint64) for b in batches]
