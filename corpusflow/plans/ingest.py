@@ -1,18 +1,20 @@
 """Ingest: stage a source folder's new text files into the object store and emit pointers.
 
-A file matches when it is a direct child of the source folder (no recursion), its name ends with the
-pattern's suffix (``.txt``, case sensitive) and does not start with a dot.  Its object key is
-``<prefix>/<file name>`` and its pointer URI ``s3://<bucket>/<object key>``.  A file whose URI is
+A file matches when it is a direct child of the source folder (no recursion) and its whole name fits the
+pattern (``*.txt``, case sensitive); a name that starts with a dot fits only a pattern that does too.  Its
+object key is ``<prefix>/<file name>`` and its pointer URI ``s3://<bucket>/<object key>``.  A file whose URI is
 already in the store is never restaged (names are compared, not bytes), but every matching file
 gets a pointer on every run.
 
-The store before the run is a table (``bucket_objects``) and what earlier runs staged; which files are new is
-decided against both once, before anything is written, so a retried write never reports a file as both new and present.
+The store before the run is a table (``bucket_objects``) and the objects that lie in the store's folder; which
+files are new is decided against both once, before anything is written, so a retried write never reports a file
+as both new and present.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from fnmatch import translate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +22,20 @@ from pyspark.sql import functions as F
 from corpusflow.functions.text import utf8_text
 from corpusflow.operators.ordering import number_in_order
 from corpusflow.session import work_dir
-from corpusflow.sources.objects import bucket_exists, bucket_of, path_exists, write_objects
+from corpusflow.sources.objects import bucket_exists, objects_in_store, path_exists, write_objects
 from corpusflow.sources.tables import read_table
 from corpusflow.sources.topics import read_keyed_output, write_keyed, write_table
 
 FILE_ORDER = ["modified_at", "path"]
 POINTER_TOPIC = "corpus-pointers"
+# Text files first, then any spelling of the ending, then notes, then hidden files.
+PATTERNS_IN_TURN = ("*.txt", "*.[Tt][Xx][Tt]*", "[!_]*.m?", ".*")
 
 
 @dataclass(frozen=True)
 class IngestSettings:
     folder: str = "/srv/corpus/inbox"
-    suffix: str = ".txt"
+    pattern: str = "*.txt"
     bucket: str = "corpus-landing"
     prefix: str = "inbox"
 
@@ -46,20 +50,27 @@ class IngestError(RuntimeError):
     """Raised before any write when the destination is missing or object keys collide."""
 
 
+def whole_name(pattern: str) -> str:
+    """A shell pattern as an expression for the JVM, whose ``\\Z`` would overlook a line feed at the end."""
+    return "^" + translate(pattern).removesuffix(r"\Z").removesuffix(r"\z") + r"\z"
+
 
 def file_name(path: F.Column) -> F.Column:
     return F.substring_index(path, "/", -1)
 
 
 def matching_files(files: DataFrame, settings: IngestSettings = DEFAULTS) -> DataFrame:
-    """Files directly inside the folder whose name has the suffix and does not start with a dot."""
+    """Files directly inside the folder whose name fits the pattern."""
     folder = settings.folder.rstrip("/") + "/"
+    fits = F.col("file_name").rlike(whole_name(settings.pattern))
+    if not settings.pattern.startswith("."):
+        fits &= ~F.col("file_name").startswith(".")
     rest = F.expr(f"substring(path, {len(folder) + 1})")
     return (
         files.filter(F.col("path").startswith(folder))
         .withColumn("file_name", rest)
         .filter(~F.col("file_name").contains("/") & (F.length("file_name") > 0))
-        .filter(F.col("file_name").endswith(settings.suffix) & ~F.col("file_name").startswith("."))
+        .filter(fits)
     )
 
 
@@ -189,27 +200,24 @@ def ingest(
     """Stage new matching files, append one pointer per matching file, write the per-file report.
 
     ``run`` numbers the runs on ``out_dir``; without it, this is the first one that has not finished.  An
-    object is present if ``objects_before`` or another run has it, so a repeated run reports its own files
-    as new again and writes the same bytes.
+    object is present if ``objects_before`` has it or it lies in the store.  The report is fixed before any object
+    is written, and a run that is repeated goes on from its report: its own files stay new, and it writes the same
+    bytes again.
     ``files`` are scanned files (path, modified_at, length, content).  Returns the report read back:
     path, object_key, uri, already_present, staged_body (null for files already present).
     """
     run = next_run(out_dir) if run is None else run
-    objects_before = objects_before.select("uri", "bucket").unionByName(
-        staged_objects(files.sparkSession, out_dir).where(F.col("run") != run).select("uri", bucket_of(F.col("uri")).alias("bucket"))
-    ).dropDuplicates(["uri"])
-    candidates = with_object_keys(matching_files(files, settings), settings)
-    check_destination(candidates, objects_before, store_root, settings)
-    marked = mark_present(candidates, objects_before)
-    if truncate is not None:
-        marked = truncated_texts(marked, truncate)
-    else:
-        marked = marked.withColumn("staged_body", F.col("content"))
-    report = marked.withColumn("staged_body", F.when(~F.col("already_present"), F.col("staged_body")))
-    # The report is fixed before any object is written, so "new" never depends on this run's writes.
-    write_table(report.select("path", "object_key", "uri", "already_present", "staged_body", "modified_at"),
-                f"{out_dir}/report/run={run}")
-    fixed = files.sparkSession.read.parquet(f"{out_dir}/report/run={run}")
+    report = f"{out_dir}/report/run={run}"
+    if not path_exists(f"{report}/_SUCCESS"):
+        candidates = with_object_keys(matching_files(files, settings), settings)
+        check_destination(candidates, objects_before, store_root, settings)
+        stored = objects_in_store(candidates.select("uri"), store_root)
+        marked = mark_present(candidates, objects_before.select("uri").unionByName(stored).distinct())
+        marked = marked.withColumn("staged_body", F.col("content")) if truncate is None else truncated_texts(marked, truncate)
+        write_table(
+            marked.withColumn("staged_body", F.when(~F.col("already_present"), F.col("staged_body"))).select(
+                "path", "object_key", "uri", "already_present", "staged_body", "modified_at"), report)
+    fixed = files.sparkSession.read.parquet(report)
     staged = fixed.filter(F.col("staged_body").isNotNull()).select("uri", F.col("staged_body").alias("body"))
     write_objects(staged, store_root).write.mode("overwrite").parquet(f"{out_dir}/staged/run={run}")
     ptrs = pointers_in_order(fixed, position_start)
@@ -224,6 +232,20 @@ def ingest_source_folder(spark: SparkSession, tables_dir: str, out_dir: str | No
                   out_dir, f"{out_dir}/store")
 
 
+def ingest_by_patterns(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       patterns: tuple[str, ...] = PATTERNS_IN_TURN) -> DataFrame:
+    """One ingest run per pattern on the same store; each stages only what the store lacks by then.
+
+    Returns one row per run (from 1) and matching file.
+    """
+    out_dir = out_dir or work_dir(spark, "ingest_by_patterns")
+    files, before = (read_table(spark, tables_dir, t) for t in ("corpus_files", "bucket_objects"))
+    for run, pattern in enumerate(patterns, 1):
+        ingest(files, before, out_dir, f"{out_dir}/store", replace(DEFAULTS, pattern=pattern), run=run)
+    return spark.read.parquet(f"{out_dir}/report").select(
+        F.col("run").cast("int").alias("run"), "path", "uri", "already_present")
+
+
 def stage_new_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every new matching file under its key; returns the store after the run (uri, size)."""
     out_dir = out_dir or work_dir(spark, "stage_new_files")
@@ -276,3 +298,14 @@ EMIT_POINTERS_SQL = f"""
 SELECT row_number() OVER (ORDER BY modified_at, path)::BIGINT AS position, uri AS key, uri AS value
 FROM ({_MATCHING_SQL})
 """
+
+INGEST_BY_PATTERNS_SQL = r"""
+WITH patterns(run, fits) AS (VALUES (1, '.*\.txt'), (2, '.*\.[Tt][Xx][Tt].*'), (3, '[^_].*\.m.'), (4, '\..*')),
+names AS (SELECT path, substr(path, length('/srv/corpus/inbox/') + 1) AS name FROM corpus_files
+          WHERE starts_with(path, '/srv/corpus/inbox/')),
+found AS (SELECT run, path, 's3://corpus-landing/inbox/' || name AS uri FROM names JOIN patterns
+          ON regexp_full_match(name, fits, 's') AND strpos(name, '/') = 0 AND (run = 4 OR NOT starts_with(name, '.')))
+SELECT run, path, uri, uri IN (SELECT uri FROM bucket_objects)
+       OR row_number() OVER (PARTITION BY uri ORDER BY run) > 1 AS already_present
+FROM found
+"""

@@ -90,15 +90,15 @@ def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lemmatize_text_records(
-    records: DataFrame, lookup: DataFrame, out_dir: str, run: str | int = 0
+    records: DataFrame, lookup: DataFrame, out_dir: str, run: str | int = 0, lists=lemma_lists
 ) -> tuple[DataFrame, DataFrame]:
     """Lemmatize restored distinct text records; write lemma lists and dead letters keyed by document.
 
-    Returns ``(lemma_lists, dead_letters)`` read back from the written outputs.
+    ``lists`` turns classified records and the lookup into lemma lists.  Returns ``(lemma_lists, dead_letters)`` read back from the written outputs.
     """
     spark = records.sparkSession
     c = classified(records)
-    write_keyed(lemma_lists(c, lookup).select("document", *RECORD_KEY, "timestamp", "lemmas"),
+    write_keyed(lists(c, lookup).select("document", *RECORD_KEY, "timestamp", "lemmas"),
                 f"{out_dir}/{LEMMA_TOPIC}", "document", run)
     write_keyed(dead_letters(c), f"{out_dir}/dead-letters", "document", run)
     lemmas = read_keyed_output(spark, f"{out_dir}/{LEMMA_TOPIC}").filter(F.col("run") == str(run))
@@ -106,11 +106,8 @@ def lemmatize_text_records(
     return lemmas.drop("key", "run"), dead.drop("key", "run")
 
 
-def lemmatize_text_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each text record as its lemma list, or as a dead letter with its input and a description."""
-    out_dir = out_dir or work_dir(spark, "lemmatize_text_messages")
-    lemmas, dead = lemmatize_text_records(
-        restored_text_records(spark, tables_dir), lexicon(spark, tables_dir), out_dir)
+def text_outcomes(lemmas: DataFrame, dead: DataFrame) -> DataFrame:
+    """Lemma lists and dead letters as rows of one table."""
     ok = lemmas.select(*RECORD_KEY, "document", "lemmas",
                        F.lit(None).cast("string").alias("input_value"),
                        F.lit(None).cast("string").alias("description"))
@@ -119,6 +116,13 @@ def lemmatize_text_messages(spark: SparkSession, tables_dir: str, out_dir: str |
     return ok.unionByName(bad)
 
 
+def lemmatize_text_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each text record as its lemma list, or as a dead letter with its input and a description."""
+    out_dir = out_dir or work_dir(spark, "lemmatize_text_messages")
+    return text_outcomes(*lemmatize_text_records(
+        restored_text_records(spark, tables_dir), lexicon(spark, tables_dir), out_dir))
+
+
 def route_dead_letters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The text records the lemmatizer cannot process, with their input and the reason."""
     out_dir = out_dir or work_dir(spark, "route_dead_letters")
@@ -237,7 +241,7 @@ SELECT r.topic, r."partition", r."offset", r."timestamp", r.key,
 FROM recs r LEFT JOIN bucket_objects o ON r.value IS NULL AND o.uri = r.value_uri
 """
 
-_CLASSIFIED_SQL = f"""
+CLASSIFIED_TEXTS_SQL = f"""
 WITH r AS ({_RESTORED_TEXTS_SQL}),
 d AS (SELECT *, try(decode(value)) AS s FROM r),
 c AS (
@@ -254,7 +258,7 @@ FROM c
 
 DEAD_LETTER_COUNTS_SQL = f"""
 SELECT reason, count(*)::BIGINT AS records, count(DISTINCT key)::BIGINT AS documents
-FROM ({_CLASSIFIED_SQL}) WHERE reason IS NOT NULL GROUP BY reason
+FROM ({CLASSIFIED_TEXTS_SQL}) WHERE reason IS NOT NULL GROUP BY reason
 """
 
 DECODE_TEXT_RECORDS_SQL = """
@@ -293,7 +297,7 @@ FROM l WHERE v.value IS NOT NULL OR v.value_uri IS NOT NULL
 
 # Lower-casing as the JVM does it for the two cases where engines differ: a dotted capital I keeps
 # its dot as a combining mark, and a capital sigma ending a word becomes the final form.
-_JAVA_LOWER = "lambda t: CASE WHEN suffix(t, 'Σ') AND length(t) > 1 THEN lower(replace(left(t, length(t) - 1), 'İ', 'i̇')) || 'ς' ELSE lower(replace(t, 'İ', 'i̇')) END"
+JAVA_LOWER = "lambda t: CASE WHEN suffix(t, 'Σ') AND length(t) > 1 THEN lower(replace(left(t, length(t) - 1), 'İ', 'i̇')) || 'ς' ELSE lower(replace(t, 'İ', 'i̇')) END"
 
 _TEXT_TOKENS_SQL = rf"""
 SELECT topic, "partition", "offset",
@@ -302,7 +306,7 @@ SELECT topic, "partition", "offset",
                regexp_extract_all(content, '[\p{{L}}\p{{M}}\p{{N}}]+(?:[''’]\p{{L}}+)?'),
                lambda t: regexp_replace(t, '(?i)(?:n[''’]t|[''’](?:s|m|d|ll|re|ve))$', '')),
            lambda t: length(t) > 0) AS tokens
-FROM ({_CLASSIFIED_SQL}) WHERE content IS NOT NULL
+FROM ({CLASSIFIED_TEXTS_SQL}) WHERE content IS NOT NULL
 """
 
 TOKENIZE_TEXTS_SQL = _TEXT_TOKENS_SQL
@@ -310,7 +314,7 @@ TOKENIZE_TEXTS_SQL = _TEXT_TOKENS_SQL
 KEEP_ALPHABETIC_TOKENS_SQL = rf"""
 SELECT topic, "partition", "offset",
        list_transform(list_filter(tokens, lambda t: regexp_full_match(t, '\p{{L}}+')),
-                      {_JAVA_LOWER}) AS tokens
+                      {JAVA_LOWER}) AS tokens
 FROM ({_TEXT_TOKENS_SQL})
 """
 
@@ -336,8 +340,8 @@ GROUP BY t.topic, t."partition", t."offset", t."timestamp", t.document
 
 
 def _text_lemmas_sql(which: str) -> str:
-    return _TEXT_LEMMAS_TEMPLATE.format(classified=_CLASSIFIED_SQL, tokens=_TEXT_TOKENS_SQL,
-                                        lower=_JAVA_LOWER, which=which)
+    return _TEXT_LEMMAS_TEMPLATE.format(classified=CLASSIFIED_TEXTS_SQL, tokens=_TEXT_TOKENS_SQL,
+                                        lower=JAVA_LOWER, which=which)
 
 
 # Lemma lists of every decodable text (dead letters for a null key or a long text included) ...
@@ -351,13 +355,13 @@ _TEXT_LEMMAS_SQL = _text_lemmas_sql("c.reason IS NULL")
 _PLAIN_DEAD_LETTERS_SQL = rf"""
 SELECT * REPLACE (CASE WHEN key IS NOT NULL AND length(s) <= {MAX_CONTENT_CHARS}
                             AND NOT regexp_matches(s, '^[ \t\r\n]*\{{') THEN s END AS content)
-FROM ({_CLASSIFIED_SQL}) WHERE reason IS NOT NULL
+FROM ({CLASSIFIED_TEXTS_SQL}) WHERE reason IS NOT NULL
 """
 
 RECOVER_DEAD_LETTERS_SQL = f"""
 WITH l AS ({_TEXT_LEMMAS_TEMPLATE.format(
-    classified=_PLAIN_DEAD_LETTERS_SQL, lower=_JAVA_LOWER, which="true",
-    tokens=_TEXT_TOKENS_SQL.replace(_CLASSIFIED_SQL, _PLAIN_DEAD_LETTERS_SQL))})
+    classified=_PLAIN_DEAD_LETTERS_SQL, lower=JAVA_LOWER, which="true",
+    tokens=_TEXT_TOKENS_SQL.replace(CLASSIFIED_TEXTS_SQL, _PLAIN_DEAD_LETTERS_SQL))})
 SELECT d.topic, d."partition", d."offset", decode(d.key) AS document, l.lemmas IS NOT NULL AS recovered, l.lemmas
 FROM ({_PLAIN_DEAD_LETTERS_SQL}) d LEFT JOIN l USING (topic, "partition", "offset")
 """

@@ -6,6 +6,8 @@ from pyspark.sql import types as T
 
 STOP_WORDS = "word STRING"
 LEMMA_FORMS = "form STRING, lemma STRING"
+TAGGED_FORMS = "form STRING, noun STRING, verb STRING, adjective STRING"
+TAG_WEIGHTS = "feature STRING, noun BIGINT, verb BIGINT, adjective BIGINT"
 CORPUS_FILES = "path STRING, modified_at TIMESTAMP, length BIGINT, content BINARY"
 BUCKET_OBJECTS = (
     "uri STRING, bucket STRING, object_key STRING, stored_at TIMESTAMP, size BIGINT, body BINARY"
@@ -31,6 +33,8 @@ BENCHMARK = "item_id BIGINT, text STRING"
 TABLES = {
     "stop_words": STOP_WORDS,
     "lemma_forms": LEMMA_FORMS,
+    "tagged_forms": TAGGED_FORMS,
+    "tag_weights": TAG_WEIGHTS,
     "corpus_files": CORPUS_FILES,
     "bucket_objects": BUCKET_OBJECTS,
     "pointer_messages": POINTER_MESSAGES,

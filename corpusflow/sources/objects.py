@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SCHEME = "s3://"
@@ -20,10 +20,6 @@ SCHEME = "s3://"
 WRITE_STATUS = "uri STRING, size BIGINT"
 
 
-def bucket_of(uri: Column) -> Column:
-    return F.regexp_extract(uri, "^s3://([^/]+)/", 1)
-
-
 def filesystem(root: str):
     """``(pyarrow filesystem, path)`` for a folder given as a path or URI (``file:``, ``s3://``, ...)."""
     from pyarrow import fs as pafs
@@ -79,6 +75,20 @@ def write_objects(rows: DataFrame, root: str, uri: str = "uri", body: str = "bod
     return rows.select(F.col(uri).alias(uri), F.col(body).alias(body)).mapInArrow(write_batches, WRITE_STATUS)
 
 
+def objects_in_store(uris: DataFrame, root: str) -> DataFrame:
+    """Those rows of ``uris`` (one column ``uri``) whose object lies in the store, looked up inside tasks."""
+
+    def look(batches):
+        from pyarrow import fs as pafs
+
+        fsys, base = filesystem(root)
+        for batch in batches:
+            found = fsys.get_file_info([f"{base}/{u[len(SCHEME):]}" for u in batch.column(0).to_pylist()])
+            yield batch.filter(pa.array([f.type == pafs.FileType.File for f in found], pa.bool_()))
+
+    return uris.mapInArrow(look, "uri STRING")
+
+
 def fetch_objects(rows: DataFrame, root: str, uri: str = "uri", out: str = "body") -> DataFrame:
     """Add ``out`` = bytes of the object each row's ``uri`` names, read inside tasks.
 

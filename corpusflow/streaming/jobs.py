@@ -35,7 +35,6 @@ from corpusflow.operators.running import DEFAULT_CHUNK_SIZE
 from corpusflow.plans import chains, clamp, ingest, pointers, texts
 from corpusflow.plans.scoring import write_scoring_outputs
 from corpusflow.session import shuffle_partitions, work_dir
-from corpusflow.sources.objects import bucket_of
 from corpusflow.sources.tables import read_table, stream_table
 from corpusflow.sources.topics import read_keyed_output, write_keyed
 from corpusflow.streaming.state import BatchState
@@ -218,12 +217,8 @@ def stream_lemmatize_texts(spark: SparkSession, tables_dir: str, out_dir: str |
                                    texts.lexicon(spark, tables_dir))
     run_to_end(stream_table(spark, tables_dir, "text_messages").dropDuplicates(RECORD_KEY), per_batch,
                f"{out_dir}/checkpoint")
-    lemmas = read_keyed_output(spark, f"{out_dir}/{texts.LEMMA_TOPIC}").select(
-        *RECORD_KEY, "document", "lemmas", F.lit(None).cast("string").alias("input_value"),
-        F.lit(None).cast("string").alias("description"))
-    dead = read_keyed_output(spark, f"{out_dir}/dead-letters").select(
-        *RECORD_KEY, "document", F.lit(None).cast("array<string>").alias("lemmas"), "input_value", "description")
-    return lemmas.unionByName(dead)
+    return texts.text_outcomes(read_keyed_output(spark, f"{out_dir}/{texts.LEMMA_TOPIC}"),
+                               read_keyed_output(spark, f"{out_dir}/dead-letters"))
 
 
 # -- loader ------------------------------------------------------------------------------------
@@ -280,14 +275,6 @@ def stream_term_frequency_scoring(spark: SparkSession, tables_dir: str, out_dir:
 # -- watch-folder ingest and the whole chain -----------------------------------------------------
 
 
-def _earlier(spark: SparkSession, state: BatchState, folder: str, batch_id: int) -> DataFrame | None:
-    """Rows that committed batches before ``batch_id`` wrote under ``folder/run=<id>``."""
-    done = [str(b) for b in state.committed() if b < batch_id]
-    if not done:
-        return None
-    return spark.read.option("basePath", folder).parquet(*[f"{folder}/run={b}" for b in done])
-
-
 def _pointers_before(spark: SparkSession, state: BatchState, batch_id: int) -> int:
     prev = state.latest_before(batch_id)
     return 0 if prev is None else state.read(spark, "pointer-count", prev).first()[0]
@@ -298,32 +285,14 @@ def _count_pointers(spark: SparkSession, state: BatchState, folder: str, before:
     state.write(spark.createDataFrame([(emitted,)], "pointers BIGINT"), "pointer-count", batch_id)
 
 
-def store_after_earlier_batches(before: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """The store as earlier micro-batches left it: ``before`` plus the URIs they staged.
-
-    A file path arrives once (the stream drops repeated paths), so a pointer of this batch never
-    needs the body of an object an earlier batch staged; only its presence matters.  Earlier
-    batches therefore contribute URIs with null bodies, and their bodies are never re-read.
-    """
-    base = before.select("uri", "bucket", "body")
-    if earlier is None:
-        return base
-    staged = earlier.filter(~F.col("already_present")).select(
-        "uri", bucket_of(F.col("uri")).alias("bucket"),
-        F.lit(None).cast("binary").alias("body"))
-    return base.unionByName(staged)
-
-
 def ingest_batches(out_dir: str, before: DataFrame):
     state = BatchState(f"{out_dir}/state")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         files = state.write(batch, "inbox", batch_id)
-        earlier = _earlier(spark, state, f"{out_dir}/report", batch_id)
         emitted = _pointers_before(spark, state, batch_id)
-        ingest.ingest(files, store_after_earlier_batches(before, earlier), out_dir, f"{out_dir}/store",
-                      run=batch_id, position_start=emitted)
+        ingest.ingest(files, before, out_dir, f"{out_dir}/store", run=batch_id, position_start=emitted)
         _count_pointers(spark, state, f"{out_dir}/{ingest.POINTER_TOPIC}", emitted, batch_id)
         state.commit(batch_id)
 
@@ -348,11 +317,9 @@ def file_chain_batches(out_dir: str, before: DataFrame, lookup: DataFrame,
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         files = state.write(batch, "inbox", batch_id)
-        earlier = _earlier(spark, state, f"{out_dir}/ingest/report", batch_id)
         emitted = _pointers_before(spark, state, batch_id)
         lemmas = chains.files_to_lemmas(
-            files, store_after_earlier_batches(before, earlier), lookup, out_dir, f"{out_dir}/store",
-            run=batch_id, position_start=emitted)
+            files, before, lookup, out_dir, f"{out_dir}/store", run=batch_id, position_start=emitted)
         _count_pointers(spark, state, f"{out_dir}/ingest/{ingest.POINTER_TOPIC}", emitted, batch_id)
         score_batch(lemmas, scorer, f"{out_dir}/scorer", batch_id, chunk_size)
         state.commit(batch_id)

@@ -9,7 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = [
-    "stop_words", "lemma_forms", "corpus_files", "bucket_objects", "pointer_messages",
+    "stop_words", "lemma_forms", "tagged_forms", "tag_weights", "corpus_files", "bucket_objects", "pointer_messages",
     "text_messages", "lemma_messages", "term_frequency_messages", "documents", "benchmark",
 ]
 
