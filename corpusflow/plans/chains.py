@@ -60,10 +60,9 @@ def files_to_lemmas(
 
     ptrs = read_keyed_output(spark, f"{out_dir}/ingest/{ingest_plans.POINTER_TOPIC}").filter(
         F.col("run") == str(run))
-    files_by_uri = report.select("uri", "path").join(files.select("path", "modified_at"), "path")
-    pointer_records = ptrs.join(files_by_uri, ptrs["value"] == files_by_uri["uri"]).select(
+    pointer_records = ptrs.select(
         F.lit(ingest_plans.POINTER_TOPIC).alias("topic"), F.lit(0).alias("partition"),
-        (F.col("position") - 1).alias("offset"), F.col("modified_at").alias("timestamp"),
+        (F.col("position") - 1).alias("offset"), "timestamp",
         F.col("key").cast("binary").alias("key"), F.col("value").alias("value_text"))
 
     texts = load_pointers(pointer_records, after)

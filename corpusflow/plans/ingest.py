@@ -144,9 +144,10 @@ def stale_staged_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pointers_in_order(files: DataFrame, start: int = 0) -> DataFrame:
     """One pointer per matching file, ``position`` = ``start`` + rank by (modified_at, path),
-    key = value = URI."""
+    key = value = URI, ``timestamp`` = the file's modification time."""
     numbered = number_in_order(files.select(*FILE_ORDER, "uri"), FILE_ORDER, "position", start)
-    return numbered.select("position", F.col("uri").alias("key"), F.col("uri").alias("value"))
+    return numbered.select(
+        "position", F.col("uri").alias("key"), F.col("uri").alias("value"), F.col("modified_at").alias("timestamp"))
 
 
 def emit_file_pointers(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
