@@ -5,6 +5,10 @@ of that number is taken outright; the fraction is a chance.  The cube method tur
 and keeps two totals where they are, documents and words: it moves the chances of three documents at a time
 along the direction that changes neither total until one of them reaches zero or one.  Blocks of documents do
 this independently, and the one or two that each leaves open meet in the next, smaller level.
+
+In a source of several blocks two things keep the words on target.  Its longest documents are settled first, and
+the chances of all others make up for what that adds or takes off.  One block waits for the last level, so that
+documents of every size are left there to weigh up the last open ones.
 """
 
 from __future__ import annotations
@@ -42,6 +46,22 @@ def shares(sizes: dict[str | None, int], weights=(1, 2, 3), most: float = 3.0) -
     return targets
 
 
+def _corrected(taken: np.ndarray, free: np.ndarray, weight: np.ndarray, off: float, low=0.0, high=0.0) -> np.ndarray:
+    """Flip few of the ``free`` documents to bring ``off``, the words above target, between ``low`` and ``high``."""
+    def miss(off):
+        return np.maximum(np.maximum(low - off, off - high), 0)
+
+    while free.any():
+        change = (1 - 2 * taken) * weight
+        after = np.where(free, miss(off + change), np.inf)
+        best = int(after.argmin())
+        if after[best] >= miss(off) - 0.5:
+            break
+        off += change[best]
+        taken[best] = 1 - taken[best]
+    return taken
+
+
 def balance(chances: list[float], sizes: list[int], rng: random.Random, land: bool) -> list[float]:
     """Move chances to 0 or 1 with their sum and their size-weighted sum unchanged.
 
@@ -71,14 +91,20 @@ def balance(chances: list[float], sizes: list[int], rng: random.Random, land: bo
     free, weight = (before > _CLOSE) & (before < 1 - _CLOSE), np.array(sizes, float)
     taken = np.round(chances)
     off = float(((taken - np.where(free, before, taken)) * weight).sum())
-    while free.any():
-        after = np.where(free, np.abs(off + (1 - 2 * taken) * weight), np.inf)
-        best = int(after.argmin())
-        if after[best] >= abs(off) - 0.5:
-            break
-        off += (1 - 2 * taken[best]) * weight[best]
-        taken[best] = 1 - taken[best]
-    return taken.tolist()
+    return _corrected(taken, free, weight, off).tolist()
+
+
+def settle_longest(chance: float, sizes: list[int], others: int, rng: random.Random) -> list[float]:
+    """Take or leave the longest documents of a source, all with one chance, before its other documents.
+
+    The others hold ``others`` words and have the same chance.  What they can't make up for by taking all or
+    none of them is made good among the longest.
+    """
+    weight = np.array(sizes, float)
+    taken = np.array([float(rng.random() < c) for c in balance([chance] * len(sizes), sizes, rng, land=False)])
+    free = np.full(len(sizes), _CLOSE < chance < 1 - _CLOSE)
+    off = float(((taken - chance) * weight).sum())
+    return _corrected(taken, free, weight, off, (chance - 1) * others, chance * others).tolist()
 
 
 def mix_sources(
@@ -110,23 +136,48 @@ def mix_sources(
         .withColumns({"copies": whole, "chance": F.greatest(F.col("ratio") - whole, F.lit(0.0))}).drop("ratio"))
     columns = pending.schema
 
+    def large_first(block: pd.DataFrame) -> pd.DataFrame:
+        return block.sort_values(["size", "content", "doc_id"], ascending=[False, True, True], ignore_index=True)
+
+    def longest(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        block = large_first(block)
+        sizes = block["size"] * block["rows"]
+        others = int(block["source_size"][0] - sizes.sum())
+        block["chance"] = settle_longest(float(block["chance"][0]), sizes.tolist(), others, random.Random(f"{seed} {key}"))
+        return block
+
     def flight(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        # Large documents first, so that small ones are left for the end.
-        block = block.sort_values(["size", "content", "doc_id"], ascending=[False, True, True], ignore_index=True)
-        rng = random.Random(f"{seed} {key}")
-        block["chance"] = balance(
-            block["chance"].tolist(), (block["size"] * block["rows"]).tolist(), rng, land=bool(block["blocks"][0] == 1))
+        last = bool(block["blocks"][0] == 1)
+        if last or key[1] > 0:
+            block = large_first(block)  # so that small ones are left for the end
+            block["chance"] = balance(
+                block["chance"].tolist(), (block["size"] * block["rows"]).tolist(), random.Random(f"{seed} {key}"), land=last)
         block["blocks"] = -(-2 * block["blocks"] // block_rows)
         return block
 
-    blocks, level, settled = max((-(-r["n"] // block_rows) for r in totals.values()), default=0), 0, []
+    blocks, settled = max((-(-r["n"] // block_rows) for r in totals.values()), default=0), []
+    if blocks > 1:
+        # Fewer than block_rows documents can each hold more than that part of their source.
+        words = F.col("size") * F.col("rows")
+        long = (F.col("blocks") > 1) & (words * block_rows > F.col("source_size"))
+        done = pinned(pending.where(long).groupBy("source").applyInPandas(longest, columns))
+        settled.append(done)
+        gone = done.groupBy(F.col("source").alias("known")).agg(
+            F.sum(words).alias("words"), F.sum(words * F.col("chance")).alias("taken"))
+        left = F.col("source_size") - F.col("words")
+        chance = F.least(F.greatest((F.col("chance") * F.col("source_size") - F.col("taken")) / left, F.lit(0.0)), F.lit(1.0))
+        pending = (
+            pending.where(~long).join(F.broadcast(gone), F.col("source").eqNullSafe(F.col("known")), "left")
+            .withColumn("chance", F.when(left > 0, chance).otherwise(F.col("chance"))).select(columns.names))
+    # Blocks are ranges of one hash, so the first one keeps its documents from level to level.
+    place = F.pmod(F.xxhash64("doc_id", "content", F.lit(seed)), F.lit(1 << 31))
     while blocks:
-        block = F.pmod(F.xxhash64("doc_id", "content", F.lit(seed + level)), F.col("blocks"))
+        block = F.shiftright(place * F.col("blocks"), 31)
         done = pinned(pending.groupBy("source", block.alias("block")).applyInPandas(flight, columns))
         open_ = (F.col("chance") > 0) & (F.col("chance") < 1)
         settled.append(done.where(~open_))
         pending = done.where(open_)
-        blocks, level = (-(-2 * blocks // block_rows) if blocks > 1 else 0), level + 1
+        blocks = -(-2 * blocks // block_rows) if blocks > 1 else 0
     result = pending
     for part in settled:
         result = result.union(part)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from corpusflow.llm.grading import features, fit, grade_texts, train
-from corpusflow.llm.mixing import balance, mix_sources, shares, take_mix
+from corpusflow.llm.mixing import balance, mix_sources, settle_longest, shares, take_mix
 from corpusflow.llm.packing import first_fit_decreasing, pack_documents
 from corpusflow.llm.token_counts import count_section_tokens
 from corpusflow.llm.tokenizing import tokenizer_file
@@ -53,6 +53,27 @@ def test_mix_comes_near_its_targets(spark):
     assert again == {(r["doc_id"], r["copies"]) for r in units}
 
 
+@pytest.mark.parametrize("long", [[40_000], [150_000], [9_000, 8_000, 7_000, 50]])
+def test_long_documents_of_a_large_source_are_weighed_up(spark, long):
+    sizes = [40] * 3000 + long
+    rows = [(i, "w " * n, "a") for i, n in enumerate(sizes)] + [(-1, "w " * (sum(sizes) // 2), "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    units = [r for r in mix_sources(docs, weights=(1, 2), block_rows=200).collect() if r["source"] == "a"]
+    assert len(units) == len(sizes)
+    target, best = units[0]["target"], 20
+    if max(long) > sum(sizes) / 2:  # taken alone or left out, with all others, it can't reach the target
+        best = min(abs(target - max(long)), abs(target - 40 * 3000))
+    assert target == pytest.approx(sum(sizes) / 2, abs=1)
+    assert abs(sum(r["copies"] * r["size"] for r in units) - target) <= best + 1
+
+
+def test_longest_documents_keep_their_chance():
+    taken = [settle_longest(0.3, [1000, 400], 20_000, random.Random(s)) for s in range(2000)]
+    assert np.mean(taken, axis=0) == pytest.approx([0.3, 0.3], abs=0.05)
+    # Nothing else in the source could make up for taking the first one.
+    assert {tuple(settle_longest(0.3, [1000, 10], 100, random.Random(s)))[0] for s in range(50)} == {0.0}
+
+
 def test_mixed_corpus_holds_the_documents_taken(docs):
     taken = Counter({(r["doc_id"], r["source"], r["content"]): r["copies"] * r["rows"] for r in mix_sources(docs).collect()})
     mixed = take_mix(docs)
