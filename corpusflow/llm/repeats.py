@@ -97,7 +97,8 @@ def anchored_runs(parts: list[bytes]) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (np.diff(starts) != 1)]))
     windows = np.diff(np.append(first, len(starts)))
     start, anchor = starts[first], (found[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return start, windows, anchor - start, short[anchor], hashes.of(start, start + windows + WINDOW - 1)
+    # The smallest of many hashes begins with zeros; mixed again, anchors spread evenly over blocks of leading bits.
+    return start, windows, anchor - start, _mixed(short[anchor]), hashes.of(start, start + windows + WINDOW - 1)
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[tuple]]]:

@@ -10,7 +10,7 @@ import xxhash
 from corpusflow.llm.components import forest, stars
 from corpusflow.llm.exact_dedup import copy_groups, drop_copies, repeated_values
 from corpusflow.llm.near_dedup import bucket_keys, close_pairs, codewords, drop_near_copies, near_copy_groups, simhash
-from corpusflow.llm.repeats import WINDOW, remove_repeats
+from corpusflow.llm.repeats import WINDOW, anchored_runs, remove_repeats
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -134,6 +134,14 @@ def test_repeated_passages(docs, most_runs):
     assert got == want and sum(k[3] > 0 for k in want) > 10
 
 
+def test_anchors_spread_evenly_over_leading_bits():
+    text = random.Random(6).randbytes(400_000)
+    anchors = anchored_runs([text])[3]
+    blocks = np.bincount((anchors >> np.uint64(60)).astype(int), minlength=16)
+    assert len(anchors) > 4000 and blocks.max() < 1.5 * len(anchors) / 16
+    assert set(anchored_runs([text[1000:3000]])[3][1:-1]) <= set(anchors)
+
+
 @pytest.mark.parametrize("job", [copy_groups, drop_copies, near_copy_groups, drop_near_copies, remove_repeats])
 def test_empty_tables(no_docs, job):
     assert job(no_docs).count() == 0
