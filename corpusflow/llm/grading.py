@@ -105,13 +105,16 @@ def train(docs: DataFrame, ratings: DataFrame, most_examples: int = 5000) -> Ord
     """A model from ``ratings`` (doc_id, grade) of documents (doc_id, text).
 
     At most ``most_examples`` rated documents are used, chosen by a hash of their id; this bounds what reaches
-    the driver.  Unrated documents and null grades are left out.  Without any example all grades are as likely.
+    the driver.  A document rated more than once has its lowest grade, and of rows with one id the first in text
+    order counts.  Unrated documents and null grades are left out.  Without any example all grades are as likely.
     """
     chosen = (ratings.where("doc_id is not null and grade is not null").groupBy("doc_id").agg(F.min("grade").alias("grade"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples).collect())
     known = docs.sparkSession.createDataFrame([(r["doc_id"], r["grade"]) for r in chosen], "doc_id long, grade int")
-    examples = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id").select(
-        "text", "grade").limit(2 * most_examples).toArrow()
+    examples = (
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(known), "doc_id")
+        .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("grade").alias("grade"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "grade").toArrow())
     return fit(list(byte_texts(examples["text"].combine_chunks())), examples["grade"].to_numpy().astype(np.int64))
 
 

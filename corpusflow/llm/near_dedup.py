@@ -146,12 +146,12 @@ def near_copy_groups(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> D
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> DataFrame:
-    """``docs`` with one row of each group of near copies: that with the smallest doc_id."""
+    """``docs`` with one row of each group of near copies: that with the smallest doc_id; null ids come last."""
     rows = _printed(docs, shingle)
     units = rows.groupBy("print", "doc_id", "content").agg(F.count("*").alias("n"))
     kept = pinned(
         units.join(_members(rows, most_bits), "print")
-        .groupBy("root").agg(F.min(F.struct("doc_id", "content", "n")).alias("k"))
+        .groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "content", "n")).alias("k"))
         .select(F.col("k.doc_id").alias("__id"), F.col("k.content").alias("__content"), F.col("k.n").alias("__n")))
     same = (F.xxhash64("text") == F.col("__content")) & F.col("doc_id").eqNullSafe(F.col("__id"))
     result = docs.join(kept.where("__n = 1"), same, "left_semi")

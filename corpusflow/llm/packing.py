@@ -78,7 +78,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, room: int =
         if group:
             yield packed(group, sequence)[0]
 
-    dealt = with_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartition(F.xxhash64("doc_id", "text"))
+    # A fixed order in each partition, so that a repeated task puts its pieces in the same places.
+    place = F.xxhash64("doc_id", "text")
+    dealt = (
+        with_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text", place.alias("place"))
+        .repartition("place").sortWithinPartitions("place", "doc_id").select("doc_id", "text"))
     return dealt.mapInArrow(pack, _PIECE)
 
 

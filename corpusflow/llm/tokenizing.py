@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
 from functools import cache
 
 import numpy as np
 
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_SPACE = re.compile("([\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,})")
 _MOST_WORDS = 150_000
 _LONGEST_WORD = 64
 _TAIL = b".,;:!?*$%&#)"  # signs that often end a word
@@ -102,8 +104,25 @@ class ByteTokenizer:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("corpus", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
 
+    def ids(self, text: str) -> list[int]:
+        """The ids of a text.
+
+        Very long white space would overflow the stack of the pattern that splits texts.  Such a run is a piece
+        of its own, but for its last character, which belongs to what follows.
+        """
+        parts = _LONG_SPACE.split(text)
+        found, before = [], ""
+        for k, part in enumerate(parts):
+            if k % 2:
+                before = part[-1] if k < len(parts) - 2 or parts[-1] else ""
+                found += self.whole.encode_ordinary(part[:len(part) - len(before)])
+            else:
+                found += self.encoding.encode_ordinary(before + part)
+        return found
+
     def ends(self, text: bytes) -> np.ndarray:
-        return np.cumsum(self.lengths[self.encoding.encode_ordinary(text.decode())])
+        return np.cumsum(self.lengths[self.ids(text.decode())])

@@ -112,9 +112,10 @@ def test_near_copies(docs):
         first[least[p]] += [doc_id] * (doc_id is not None)
     want = Counter((i, f"{p:016x}", min(first[least[p]], default=None)) for i, p in rows)
     assert Counter(tuple(r) for r in near_copy_groups(docs).collect()) == want
-    left = drop_near_copies(docs.where("doc_id is not null"))
+    left = drop_near_copies(docs)
     assert left.columns == docs.columns
-    assert sorted(r["doc_id"] for r in left.collect()) == sorted(min(i) for i in first.values())
+    groups = {least[p] for _, p in rows}
+    assert Counter(r["doc_id"] for r in left.collect()) == Counter(min(first[g], default=None) for g in groups)
 
 
 @pytest.mark.parametrize("most_runs", [5000, 2])

@@ -4,12 +4,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpusflow.llm.grading import features, fit, grade_texts, train
 from corpusflow.llm.mixing import balance, mix_sources, settle_longest, shares, take_mix
 from corpusflow.llm.packing import first_fit_decreasing, pack_documents
 from corpusflow.llm.token_counts import count_section_tokens
-from corpusflow.llm.tokenizing import tokenizer_file
+from corpusflow.llm.tokenizing import ByteTokenizer, tokenizer_file
 
 
 def test_shares_stop_at_three_times_the_size():
@@ -125,8 +127,6 @@ def test_packed_documents_round_trip(docs):
 
 @pytest.mark.parametrize("rule", ["first", "last"])
 def test_section_tokens_add_up(docs, rule):
-    from corpusflow.llm.tokenizing import ByteTokenizer
-
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     encoding = ByteTokenizer(path).encoding
     sections = defaultdict(list)
@@ -183,3 +183,17 @@ def test_empty_tables(no_docs):
     assert pack_documents(no_docs, tokenizer_file("word_bpe_49k.json")).count() == 0
     assert count_section_tokens(no_docs, tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_packing_does_not_depend_on_the_order_of_rows(docs):
+    places = lambda df: sorted(map(str, pack_documents(df, tokenizer_file("word_bpe_49k.json")).drop("ids").collect()))
+    assert places(docs) == places(docs.orderBy(F.desc("doc_id")).coalesce(1))
+
+
+def test_tokens_of_very_long_runs():
+    """The same ids as another implementation of the tokenizer, which takes such texts whole."""
+    whole = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    encoder = ByteTokenizer(tokenizer_file("byte_bpe_50k.tiktoken"))
+    for run in (" " * 1_000_000, "\n" * 1_000_000, "\t 　\r\n" * 20_000, "a" * 200_000, "." * 200_000):
+        for text in (run, f"ab{run}", f"{run}cd", f"ab {run} cd", f"x{run}.{run}y"):
+            assert encoder.ids(text) == whole.encode(text, add_special_tokens=False).ids
