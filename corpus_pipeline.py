@@ -21,27 +21,36 @@ from corpusflow.session import work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that are more likely good than toxic or of low quality."""
-    return grade_documents(spark, tables_dir, docs).where(F.col("kept")).select(docs.columns)
+    """Documents that are more likely good than toxic or of low quality, with all of their columns.
+
+    A null text counts as empty; repeated rows are judged alike.
+    """
+    # Under names of their own, so that none of them clashes with the grade's columns.
+    others = {name: f"own {name}" for name in docs.columns if name not in ("doc_id", "text")}
+    graded = grade_documents(spark, tables_dir, docs.withColumnsRenamed(others))
+    return graded.where(F.col("kept")).select(*[F.col(f"`{others.get(c, c)}`").alias(c) for c in docs.columns])
 
 
 def drop_exact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """Of each group of equal texts the row with the largest id; null and empty texts are one group."""
     return drop_copies(docs)
 
 
 def drop_near(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """Of each group of near copies the row with the smallest id; texts without words are one group."""
     return drop_near_copies(docs, shingle=3, most_bits=2)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The sources at their target sizes; a document may be left out or taken up to three times."""
+    """The sources at their target sizes; a document may be left out or taken up to three times.
+
+    A null source is a source of its own, and texts without words are taken with the same chance as others.
+    """
     return take_mix(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of all documents in sequences of at most 4096."""
+    """Token ids of all rows in sequences of at most 4096; a null text has only the id that ends it."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
