@@ -35,8 +35,10 @@ from corpusflow.operators.running import DEFAULT_CHUNK_SIZE
 from corpusflow.plans import chains, clamp, ingest, pointers, texts
 from corpusflow.plans.scoring import write_scoring_outputs
 from corpusflow.session import shuffle_partitions, work_dir
+from corpusflow.sources.folders import folder_stream
+from corpusflow.sources.objects import path_exists
 from corpusflow.sources.tables import read_table, stream_table
-from corpusflow.sources.topics import read_keyed_output, write_keyed
+from corpusflow.sources.topics import read_keyed_output, write_keyed, write_table
 from corpusflow.streaming.state import BatchState
 
 
@@ -275,6 +277,21 @@ def stream_term_frequency_scoring(spark: SparkSession, tables_dir: str, out_dir:
 # -- watch-folder ingest and the whole chain -----------------------------------------------------
 
 
+def watch_folder(spark: SparkSession, folder: str, out_dir: str, pattern: str = "*.txt") -> DataFrame:
+    """Report the files that appeared in a real folder since the last call with this ``out_dir``.
+
+    Returns all files reported so far with their bytes; ``run`` numbers the micro-batches that found some.
+    """
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch, f"{out_dir}/files/run={batch_id}")
+
+    run_to_end(folder_stream(spark, folder, f"{out_dir}/listings", pattern), per_batch, f"{out_dir}/checkpoint")
+    schema = f"{schemas.CORPUS_FILES}, run BIGINT"
+    if not path_exists(f"{out_dir}/files"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_dir}/files")
+
+
 def _pointers_before(spark: SparkSession, state: BatchState, batch_id: int) -> int:
     prev = state.latest_before(batch_id)
     return 0 if prev is None else state.read(spark, "pointer-count", prev).first()[0]
