@@ -12,11 +12,15 @@ from __future__ import annotations
 import uuid
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SCHEME = "s3://"
 
+BATCH_BYTES = 16 << 20  # of object bodies that a task holds at once
+SHARE_BYTES = 256 << 20  # of objects that belong to one task
+
 WRITE_STATUS = "uri STRING, size BIGINT"
 
 
@@ -92,7 +96,8 @@ def objects_in_store(uris: DataFrame, root: str) -> DataFrame:
 def fetch_objects(rows: DataFrame, root: str, uri: str = "uri", out: str = "body") -> DataFrame:
     """Add ``out`` = bytes of the object each row's ``uri`` names, read inside tasks.
 
-    Rows keep their other columns.  A URI that names no object fails the task, and so the job.
+    Rows keep their other columns.  A URI that names no object fails the task, and so the job.  A task hands on
+    its rows as soon as it holds ``BATCH_BYTES`` of objects, however many it has to read.
     """
     fields = rows.schema.fields
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + f", `{out}` BINARY"
@@ -100,16 +105,49 @@ def fetch_objects(rows: DataFrame, root: str, uri: str = "uri", out: str = "body
     def fetch(batches):
         fsys, base = filesystem(root)
         for batch in batches:
-            bodies = []
-            for u in batch.column(uri).to_pylist():
+            start, size, bodies = 0, 0, []
+            for row, u in enumerate(batch.column(uri).to_pylist(), 1):
                 with fsys.open_input_stream(f"{base}/{u[len(SCHEME):]}") as f:
                     bodies.append(f.read())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(bodies, pa.binary())], names=[*batch.schema.names, out])
+                size += len(bodies[-1])
+                if size >= BATCH_BYTES or row == batch.num_rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [*batch.slice(start, row - start).columns, pa.array(bodies, pa.binary())],
+                        names=[*batch.schema.names, out])
+                    start, size, bodies = row, 0, []
 
     return rows.mapInArrow(fetch, ddl)
 
 
+def sized_objects(uris: DataFrame, root: str) -> DataFrame:
+    """``uri, size, share`` of each different non-null URI (one column); the size is null if there is no object.
+
+    Objects with one ``share`` are ``SHARE_BYTES`` together, or a single larger one, for a task to read.
+    """
+
+    def look(batches):
+        fsys, base = filesystem(root)
+        share, filled = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            found = fsys.get_file_info([f"{base}/{u[len(SCHEME):]}" for u in batch.column(0).to_pylist()])
+            sizes, shares = [f.size if f.is_file else None for f in found], []
+            for size in sizes:
+                if filled and filled + (size or 0) > SHARE_BYTES:
+                    share, filled = share + 1, 0
+                filled += size or 0
+                shares.append(share)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(shares, pa.int64())],
+                                             names=["uri", "size", "share"])
+
+    named = uris.select(F.col(uris.columns[0]).alias("uri")).where(F.col("uri").startswith(SCHEME)).distinct()
+    return named.mapInArrow(look, "uri STRING, size BIGINT, share BIGINT")
+
+
+def read_sized(objects: DataFrame, root: str) -> DataFrame:
+    """``uri, size, body`` of the rows of ``sized_objects``; each object is read once."""
+    return fetch_objects(objects.where("size is not null").repartition("share").select("uri", "size"), root)
+
+
 def read_object_bytes(root: str, uri: str) -> bytes:
     """Bytes of one object (used by tests and small tools, never inside a query)."""
     fsys, base = filesystem(root)
