@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,15 +28,17 @@ def pinned(df: DataFrame) -> DataFrame:
 
 
 def with_small_batches(df: DataFrame) -> DataFrame:
-    """``df``, after lowering the session's rows per Arrow batch to 2048 if it allows more.
+    """``df``, after lowering the session's size of Arrow batches to 2048 rows and 4 MiB if it allows more.
 
     Batches of whole texts are held by Spark and by Python at once, several times over; Spark's default of
-    10,000 rows is made for short ones.  The setting stays, since Spark reads it when the result is computed.
+    10,000 rows is made for short ones.  The settings stay, since Spark reads them when the result is computed.
     """
-    name, most = "spark.sql.execution.arrow.maxRecordsPerBatch", 2048
     conf = df.sparkSession.conf
-    if not 0 < int(conf.get(name)) <= most:
-        conf.set(name, most)
+    for name, most in (("maxRecordsPerBatch", 2048), ("maxBytesPerBatch", 4 << 20)):
+        name = f"spark.sql.execution.arrow.{name}"
+        now = re.match(r"-?\d+", conf.get(name))
+        if not now or not 0 < int(now[0]) <= most:
+            conf.set(name, most)
     return df
 
 
@@ -45,10 +48,14 @@ def ascii_lower(text: Column) -> Column:
 
 
 def pieces(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """The same rows in small batches, so that few texts at a time become Python objects."""
+    """The same rows in small batches, so that few texts at a time become Python objects.
+
+    At the end Arrow gives back the memory that it keeps for more; Spark's workers live on for other tasks.
+    """
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def byte_texts(column: pa.Array, rows: int = 512) -> Iterator[bytes]:

@@ -16,7 +16,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,31 +137,36 @@ def mix_sources(
         .withColumns({"copies": whole, "chance": F.greatest(F.col("ratio") - whole, F.lit(0.0))}).drop("ratio"))
     columns = pending.schema
 
-    def large_first(block: pd.DataFrame) -> pd.DataFrame:
-        return block.sort_values(["size", "content", "doc_id"], ascending=[False, True, True], ignore_index=True)
+    def large_first(block: pa.Table) -> pa.Table:
+        return block.sort_by([("size", "descending"), ("content", "ascending"), ("doc_id", "ascending")])
 
-    def longest(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+    def with_column(block: pa.Table, name: str, values) -> pa.Table:
+        at = block.schema.get_field_index(name)
+        return block.set_column(at, block.schema.field(at), [pa.array(values, block.schema.field(at).type)])
+
+    def chance_of(key: tuple) -> random.Random:
+        return random.Random(f"{seed} {tuple(k.as_py() for k in key)}")
+
+    def longest(key: tuple, block: pa.Table) -> pa.Table:
         block = large_first(block)
-        sizes = block["size"] * block["rows"]
-        others = int(block["source_size"][0] - sizes.sum())
-        block["chance"] = settle_longest(float(block["chance"][0]), sizes.tolist(), others, random.Random(f"{seed} {key}"))
-        return block
-
-    def flight(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        last = bool(block["blocks"][0] == 1)
-        if last or key[1] > 0:
+        sizes = pc.multiply(block["size"], block["rows"]).to_pylist()
+        others = block["source_size"][0].as_py() - sum(sizes)
+        return with_column(block, "chance", settle_longest(block["chance"][0].as_py(), sizes, others, chance_of(key)))
+
+    def flight(key: tuple, block: pa.Table) -> pa.Table:
+        blocks = block["blocks"][0].as_py()
+        if blocks == 1 or key[1].as_py() > 0:
             block = large_first(block)  # so that small ones are left for the end
-            block["chance"] = balance(
-                block["chance"].tolist(), (block["size"] * block["rows"]).tolist(), random.Random(f"{seed} {key}"), land=last)
-        block["blocks"] = -(-2 * block["blocks"] // block_rows)
-        return block
+            sizes = pc.multiply(block["size"], block["rows"]).to_pylist()
+            block = with_column(block, "chance", balance(block["chance"].to_pylist(), sizes, chance_of(key), land=blocks == 1))
+        return with_column(block, "blocks", [-(-2 * blocks // block_rows)] * block.num_rows)
 
     blocks, settled = max((-(-r["n"] // block_rows) for r in totals.values()), default=0), []
     if blocks > 1:
         # Fewer than block_rows documents can each hold more than that part of their source.
         words = F.col("size") * F.col("rows")
         long = (F.col("blocks") > 1) & (words * block_rows > F.col("source_size"))
-        done = pinned(pending.where(long).groupBy("source").applyInPandas(longest, columns))
+        done = pinned(pending.where(long).groupBy("source").applyInArrow(longest, columns))
         settled.append(done)
         gone = done.groupBy(F.col("source").alias("known")).agg(
             F.sum(words).alias("words"), F.sum(words * F.col("chance")).alias("taken"))
@@ -173,7 +179,7 @@ def mix_sources(
     place = F.pmod(F.xxhash64("doc_id", "content", F.lit(seed)), F.lit(1 << 31))
     while blocks:
         block = F.shiftright(place * F.col("blocks"), 31)
-        done = pinned(pending.groupBy("source", block.alias("block")).applyInPandas(flight, columns))
+        done = pinned(pending.groupBy("source", block.alias("block")).applyInArrow(flight, columns))
         open_ = (F.col("chance") > 0) & (F.col("chance") < 1)
         settled.append(done.where(~open_))
         pending = done.where(open_)
