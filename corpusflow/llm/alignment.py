@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 from corpusflow.llm.common import byte_texts, pieces, pinned, table, with_small_batches
 from corpusflow.llm.tokenizing import tokenizer_file
 
+# A space between a sign and a letter or digit; neither tokenizer has a token that goes on over it.
+_BETWEEN = re.compile(r"(?<=[^\s▁]) (?=[^\W_])")
+_MOST_WORDS = 200_000  # words remembered with their ids
 _PLACES = 1 << 16  # most documents in a block
 _LINKS = 2_000_000  # links of different pairs, after which a block is full
 _BYTES = 1 << 20  # text encoded together, about
@@ -52,22 +56,37 @@ class LinkedTokenizers:
         self.bytes_b = [
             bytes([int(piece[1:-1], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode()
             for k in range(self.b.get_piece_size()) for piece in [self.b.id_to_piece(k)]]
+        # Some vocabularies have pieces of several words; their texts can't be cut.
+        self.cuts = not any("▁" in self.b.id_to_piece(k).lstrip("▁") for k in range(self.b.get_piece_size()))
+        self.known: dict[str, tuple[bytes, bytes]] = {}
         self.length_a, self.length_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
         # How each id is written inside its side of a group and at the end of it.
         self.signs = [f"{k}{end}" for size, ends in ((len(self.bytes_a), ",|"), (len(self.bytes_b), ",;"))
                       for k in range(size) for end in ends]
 
-    def encode(self, texts: list[bytes]) -> tuple[list[list[int]], list[list[int]]]:
-        """Token ids of each text; none where the tokens of either side don't add up to the text."""
-        plain = [t.decode() for t in texts]
-        a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in plain], add_special_tokens=False)]
-        b = self.b.encode(plain, num_threads=1)
-        for k, text in enumerate(texts):
-            whole = b" " + text
-            same = b"".join(map(self.bytes_a.__getitem__, a[k])) == whole == b"".join(map(self.bytes_b.__getitem__, b[k]))
-            if not text or not same:
-                a[k], b[k] = [], []
-        return a, b
+    def encode(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Token ids of each text; none where the tokens of either side don't add up to the text.
+
+        Texts are encoded word by word, and words that come back are remembered.
+        """
+        words = [_BETWEEN.split(t.decode()) if self.cuts else [t.decode()] for t in texts]
+        if len(self.known) > _MOST_WORDS:
+            self.known.clear()
+        new = [w for w in set().union(*words) if w not in self.known]
+        # A space and the word, as the text has it; the piece tokenizer adds the space itself.
+        left = (e.ids for e in self.a.encode_batch_fast([" " + w for w in new], add_special_tokens=False))
+        right = self.b.encode(new, num_threads=1)
+        for word, a, b in zip(new, left, right):
+            whole = b" " + word.encode()
+            same = b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b))
+            self.known[word] = (np.array(a, "<i4").tobytes(), np.array(b, "<i4").tobytes()) if same else (b"", b"")
+        found_a, found_b = [], []
+        for text, parts in zip(texts, words):
+            pairs = [self.known[w] for w in parts] if text else []
+            restored = all(a for a, _ in pairs)
+            found_a.append(np.frombuffer(b"".join(a for a, _ in pairs if restored), "<i4"))
+            found_b.append(np.frombuffer(b"".join(b for _, b in pairs if restored), "<i4"))
+        return found_a, found_b
 
 
 @cache
@@ -86,7 +105,7 @@ def align(tokens: LinkedTokenizers, texts: list[bytes]) -> tuple[dict[str, list]
     """Each text's counts and groups, and the links of all texts: owner, id of A, id of B."""
     lists_a, lists_b = tokens.encode(texts)
     n_a, n_b = (np.array([len(x) for x in lists], np.int64) for lists in (lists_a, lists_b))
-    a, b = (np.array([i for x in lists for i in x], np.int64) for lists in (lists_a, lists_b))
+    a, b = (np.concatenate(lists).astype(np.int64) for lists in (lists_a, lists_b))
     # Texts end in both, so that laid end to end they are cut apart by themselves.
     ends_a, ends_b = np.cumsum(tokens.length_a[a]), np.cumsum(tokens.length_b[b])
     cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
