@@ -55,7 +55,7 @@ def test_dead_letter_routes(spark):
     # Made-up message values: a bare string that is not a record, a number as content,
     # invalid bytes, a null key, and a valid record.
     recs = messages(spark, [
-        (b"k1", b"DummyMessage", None),
+        (b"k1", b"only a line of text", None),
         (b"k2", b'{"content": 5}', None),
         (b"k3", b"\xff\xfe{}", None),
         (None, record("fine text"), None),
@@ -66,7 +66,7 @@ def test_dead_letter_routes(spark):
     dead = {r.offset: r for r in plans.dead_letters(c).collect()}
     assert {o: dead[o].reason for o in dead} == {0: "undecodable", 1: "undecodable", 2: "undecodable",
                                                  3: "null_key", 5: "undecodable"}
-    assert dead[0].input_value == "DummyMessage" and dead[0].description == "Could not process text"
+    assert dead[0].input_value == "only a line of text" and dead[0].description == "Could not process text"
     assert dead[2].input_value == "��{}"
     ok = plans.lemma_lists(c, english_lexicon(spark)).collect()
     assert [(r.offset, r.lemmas) for r in ok] == [(4, ["morning"])]
