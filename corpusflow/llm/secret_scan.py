@@ -2,15 +2,18 @@
 
 Regular expressions are slow on every character of a corpus, and few texts hold what they look for.  From
 each expression we derive which three-letter strings a match must contain, as a condition of ANDs and ORs.
-An index of those trigrams, one posting bit per text and trigram, then yields the candidates by combining
-bits, and only candidates are searched.  An expression that no trigram is mandatory for, such as a run of hex
-digits, searches every text.
+An inverted index lists for each of these trigrams the texts that hold it, by hash.  Intersecting and merging
+its postings yields the candidates, and only they are searched.  An expression that no trigram is mandatory
+for, such as a run of hex digits, searches every text.
+
+Texts are never shuffled: the candidates go to them, as a bitmap of hashes with a fixed size.  Two texts whose
+hashes meet in it cost one search more and change no result.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
-from functools import reduce
 from itertools import product
 from re import _constants as ops
 from re import _parser as parser
@@ -83,7 +86,8 @@ def trigram_query(pattern: str) -> list[list[list[str]]]:
     def close():
         sets = [sorted({s[i:i + 3] for i in range(len(s) - 2)}) for s in sorted(run)]
         if all(sets):
-            clauses.append(sets)
+            # A set that holds all of another one asks for more and adds no text.
+            clauses.append([s for s in sets if not any(set(o) < set(s) for o in sets)])
 
     for item in parser.parse(pattern):
         part = _strings(item)
@@ -96,55 +100,106 @@ def trigram_query(pattern: str) -> list[list[list[str]]]:
     return clauses
 
 
+def postings(texts: DataFrame, trigrams: list[str], text: str = "text") -> DataFrame:
+    """The inverted index of ``trigrams``: one row (trigram, content) for each different text that holds one.
+
+    ``content`` is the text's hash.  Texts are lower-cased before; a null text has no postings.
+    """
+    endings = {}
+    for t in trigrams:
+        endings.setdefault(t[0], []).append(re.escape(t[1:]))
+    # Looking ahead finds trigrams that overlap; grouping them by first letter skips most places at once.
+    any_trigram = "(?=(" + "|".join(f"{re.escape(a)}(?:{'|'.join(b)})" for a, b in sorted(endings.items())) + "))"
+    held = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(any_trigram), F.lit(1)))
+    return texts.select(F.xxhash64(text).alias("content"), F.explode(held).alias("trigram")).select("trigram", "content")
+
+
+def candidates(index: DataFrame, queries: list[list[list[list[str]]]]) -> DataFrame:
+    """``content`` of the texts that meet at least one of ``queries``, from the postings in ``index``."""
+    wanted = [
+        F.struct(F.lit(t).alias("trigram"), F.lit(q).alias("query"), F.lit(c).alias("clause"),
+                 F.lit(g).alias("group"), F.lit(len(group)).alias("needed"))
+        for q, query in enumerate(queries) for c, clause in enumerate(query) for g, group in enumerate(clause)
+        for t in group]
+    clauses = F.get(F.array(*[F.lit(len(query)) for query in queries]), F.col("query"))
+    terms = index.sparkSession.range(1).select(F.inline(F.array(*wanted)))
+    # A text is in the intersection of a group's posting lists if it is in as many as there are trigrams.
+    # Counting by text keeps the long list of a frequent trigram from filling one task.  Copies of a text are
+    # merged before its postings meet, and all counts then use the same partitions.
+    return (
+        index.distinct().repartition("content").join(F.broadcast(terms), "trigram")
+        .groupBy("content", "query", "clause", "group", "needed").agg(F.count("*").alias("held"))
+        .where("held = needed")
+        .groupBy("content", "query").agg(F.count_distinct("clause").alias("met"))
+        .where(F.col("met") == clauses)
+        .select("content").distinct()
+    )
+
+
+def _marked(df: DataFrame, chosen: DataFrame, text: str, filter_bits: int) -> DataFrame:
+    """``df`` with ``__candidate``: whether the text's hash is, or meets, one of ``chosen``."""
+    place = lambda content: F.pmod(content, F.lit(1 << filter_bits))
+    bitmaps = (
+        chosen.select(place(F.col("content")).alias("place"))
+        .groupBy(F.bitmap_bucket_number("place").alias("__bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("__bits")))
+    own = place(F.xxhash64(text))
+    at = F.bitmap_bit_position(own)
+    byte = F.conv(F.hex(F.substring("__bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (
+        df.withColumn("__bucket", F.bitmap_bucket_number(own))
+        .join(F.broadcast(bitmaps), "__bucket", "left")
+        .withColumn("__candidate", F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)))
+        .drop("__bucket", "__bits")
+    )
+
+
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:
     """Start, kind and end of all matches, leftmost first, in code points."""
-    pattern = F.lit(rule.pattern)
-    # The texts between matches and the matches themselves alternate, so their lengths give the offsets.
-    placed = F.aggregate(
+    # The texts between matches and the matches themselves alternate, so their running lengths are the ends.
+    hits = F.filter(
         F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
-                     F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit")),
-        F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,hit:string>>)").alias("found")),
-        lambda done, x: F.struct(
-            (done["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["hit"]), F.lit(0))).alias("at"),
-            F.when(x["hit"].isNull(), done["found"]).otherwise(F.array_append(
-                done["found"], F.struct((done["at"] + F.length(x["gap"])).alias("start"), x["hit"].alias("hit")),
-            )).alias("found")),
-        lambda done: done["found"],
-    )
+                     F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("hit")),
+        lambda x: x["hit"].isNotNull())
+    lengths = F.transform(hits, lambda x: F.struct(
+        x["hit"].alias("hit"), (F.length(x["gap"]) + F.length(x["hit"])).alias("end")))
+    # Each step adds the sum that ends 1, 2, 4, ... places before, so all sums are there after log2(n) steps.
+    placed = F.aggregate(
+        F.sequence(F.lit(0), F.ceil(F.log2(F.length(text) + 1)).cast("int")), lengths,
+        lambda sums, step: F.transform(sums, lambda x, i: F.struct(
+            x["hit"].alias("hit"),
+            (x["end"] + F.coalesce(F.get(sums, i - F.pow(F.lit(2), step).cast("int"))["end"], F.lit(0))).alias("end"))))
     value = lambda hit: F.regexp_extract(hit, rule.pattern, rule.value_group)
     return F.transform(
         F.filter(placed, lambda x: F.length(value(x["hit"])) >= rule.shortest),
-        lambda x: F.struct(x["start"].alias("start"), F.lit(order).alias("kind"),
-                           (x["start"] + F.length(x["hit"])).alias("end")),
+        lambda x: F.struct((x["end"] - F.length(x["hit"])).alias("start"), F.lit(order).alias("kind"), x["end"].alias("end")),
     )
 
 
-def find_secrets(df: DataFrame, rules=BASE_RULES + MORE_RULES, text: str = "text") -> DataFrame:
+def find_secrets(df: DataFrame, rules=BASE_RULES + MORE_RULES, text: str = "text", filter_bits: int = 27) -> DataFrame:
     """Add ``secrets``: an array of (start, kind, end), by start and then by the rules' order.
 
     ``kind`` is the rule's place in ``rules``; offsets count code points and the end is exclusive.  Matches
     of one rule don't overlap, those of different rules may.  A null text counts as empty and has none.
     An input column called ``secrets`` is replaced.
+
+    ``df`` is read twice, for the index and for the search.  Every task holds the candidates as a bitmap of up
+    to ``2 ** filter_bits`` bits (16 MiB); more bits spare searches where candidates are many millions.
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     trigrams = sorted({t for query in queries for clause in query for group in clause for t in group})
-    bit = {t: i for i, t in enumerate(trigrams)}
-    body, low = F.coalesce(F.col(text), F.lit("")), "__lower"
-    every = lambda columns: reduce(lambda a, b: a & b, columns)
-    some = lambda columns: reduce(lambda a, b: a | b, columns)
+    body = F.coalesce(F.col(text), F.lit(""))
     none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")
-    indexed = (
-        df.withColumn(low, F.lower(body))
-        .withColumn("__postings", F.array(*[F.col(low).contains(t) for t in trigrams]))
-        .drop(low)
-    )
-    found = []
-    for order, (rule, query) in enumerate(zip(rules, queries)):
-        candidate = every([F.lit(True)] + [
-            some([every([F.get("__postings", F.lit(bit[t])) for t in group]) for group in clause])
-            for clause in query])
-        found.append(F.when(candidate & body.rlike(rule.pattern), _spans(body, rule, order)).otherwise(none))
-    return indexed.withColumn("secrets", F.array_sort(F.concat(*found))).drop("__postings")
+    if trigrams:
+        chosen = candidates(postings(df, trigrams, text), [query for query in queries if query])
+        marked = _marked(df, chosen, text, filter_bits)
+    else:
+        marked = df.withColumn("__candidate", F.lit(False))
+    found = [
+        F.when((F.col("__candidate") if query else F.lit(True)) & body.rlike(rule.pattern), _spans(body, rule, order))
+        .otherwise(none)
+        for order, (rule, query) in enumerate(zip(rules, queries))]
+    return marked.withColumn("secrets", F.array_sort(F.concat(*found))).drop("__candidate")
 
 
 def scan_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

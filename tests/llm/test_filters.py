@@ -4,9 +4,10 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpusflow.llm.line_quality import apply_line_rules, repeated_words
-from corpusflow.llm.secret_scan import BASE_RULES, find_secrets, trigram_query
+from corpusflow.llm.secret_scan import BASE_RULES, candidates, find_secrets, postings, trigram_query
 from corpusflow.llm.url_filter import SITE_RULES, GlobAutomaton, judge_urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -75,9 +76,29 @@ def test_secrets_agree_with_a_plain_search(spark):
 def test_trigrams_are_mandatory():
     assert trigram_query(BASE_RULES[1].pattern) == [[["aki", "kia"]]]
     assert trigram_query(BASE_RULES[2].pattern) == []
-    assert ["ass", "pas", "ssw", "swd"] == trigram_query(BASE_RULES[0].pattern)[0][2][:4] or \
-        ["ass", "pas", "ssw", "swd"] in [sorted(g) for g in trigram_query(BASE_RULES[0].pattern)[0]] or \
-        any({"pas", "ass"} <= set(g) for g in trigram_query(BASE_RULES[0].pattern)[0])
+    (names,) = trigram_query(BASE_RULES[0].pattern)
+    assert ["ass", "pas", "ssw", "swd"] in names and ["ken", "oke", "tok"] in names
+    assert not any('"' in t for group in names for t in group), "a quote may follow, but need not"
+
+
+def test_candidates_meet_every_clause(spark):
+    texts = ["xABCx", "abcd", "bcd abc", None, "", "abcd", "a.c x", "é" * 5000 + "abc bcd"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    index = postings(df, ["abc", "bcd", "a.c"]).withColumnRenamed("content", "hash")
+    hashes = df.select("text", F.xxhash64("text").alias("hash"))
+    held = {(r["trigram"], r["text"]) for r in index.join(hashes, "hash").collect()}
+    assert held == {(t, x) for t in ("abc", "bcd", "a.c") for x in texts if x and t in x.lower()}
+    both_or_dot = [[[["abc"]], [["bcd"]]], [[["a.c"]]]]
+    found = candidates(index.withColumnRenamed("hash", "content"), both_or_dot).withColumnRenamed("content", "hash")
+    assert {r["text"] for r in found.join(hashes, "hash").collect()} == {"abcd", "bcd abc", "a.c x", texts[-1]}
+
+
+def test_spans_of_many_secrets_and_full_bitmaps(spark):
+    # The credential is made up for the test.
+    df = spark.createDataFrame([("secret=abcdefgh1 é " * 30_000,), ("no secret",)], "text string")
+    for bits in (15, 27):
+        many, none = (r["secrets"] for r in find_secrets(df, filter_bits=bits).orderBy(F.length("text").desc()).collect())
+        assert [tuple(s) for s in many] == [(19 * i, 0, 19 * i + 16) for i in range(30_000)] and not none
 
 
 def test_line_measures(docs, texts):
