@@ -25,19 +25,39 @@ from corpusflow.functions.text import (
 )
 from corpusflow.session import BROADCAST_ROW_LIMIT
 
+# Copies of a large lookup, so that as many tasks share the tokens of one frequent word.
+LANES = 32
+
 
 def lemma_lookup(stop_words: DataFrame, lemma_forms: DataFrame) -> DataFrame:
     """One row per known word: word, is_stop, lemma (null when the word is not a form).
 
     The lookup is marked for broadcast when the two inputs together hold at most
-    ``BROADCAST_ROW_LIMIT`` rows (a bound on the lookup's size); otherwise it is joined by shuffle.
+    ``BROADCAST_ROW_LIMIT`` rows (a bound on the lookup's size).  A larger one is joined by shuffle and
+    has each word once per ``lane``; ``with_word_facts`` joins either kind.
     """
     stops = stop_words.select(F.col("word"), F.lit(True).alias("is_stop")).dropDuplicates(["word"])
     forms = lemma_forms.select(F.col("form").alias("word"), F.col("lemma")).dropDuplicates(["word"])
     joined = stops.join(forms, "word", "full_outer").select(
         "word", F.coalesce("is_stop", F.lit(False)).alias("is_stop"), "lemma")
     bound = stop_words.count() + lemma_forms.count()
-    return F.broadcast(joined) if bound <= BROADCAST_ROW_LIMIT else joined
+    if bound <= BROADCAST_ROW_LIMIT:
+        return F.broadcast(joined)
+    return joined.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+
+
+def with_word_facts(rows: DataFrame, token: str, lookup: DataFrame, spread: list[str]) -> DataFrame:
+    """``rows`` with the lookup's ``word``, ``is_stop`` and ``lemma`` for ``token``; null where it is unknown.
+
+    With a lookup in lanes, the tokens of one word are dealt to the lanes by the columns ``spread``, and null
+    tokens, which match nothing, to all tasks alike.
+    """
+    if "lane" not in lookup.columns:
+        return rows.join(lookup, F.col(token) == F.col("word"), "left")
+    place = F.xxhash64(*spread)
+    dealt = rows.withColumn("_lane", F.when(F.col(token).isNull(), place).otherwise(F.pmod(place, F.lit(LANES))))
+    lanes = lookup.withColumn("lane", F.col("lane").cast("long"))
+    return dealt.join(lanes, (F.col(token) == F.col("word")) & (F.col("_lane") == F.col("lane")), "left").drop("_lane", "lane")
 
 
 def lemmatize(
@@ -53,7 +73,6 @@ def lemmatize(
     ``key`` must identify a record; ``carry`` names other columns to keep.
     """
     carry = [c for c in (carry or []) if c not in key]
-    words = lookup
     # Raw tokens are exploded first, so clitic stripping, the letters-only test and lower-casing
     # run as ordinary (code-generated) column expressions rather than per-element lambdas.
     raw = F.regexp_extract_all(F.col(content), F.lit(TOKEN_PATTERN), 0)
@@ -61,7 +80,7 @@ def lemmatize(
     stripped = F.regexp_replace(F.col("_raw"), F.lit(CLITIC_PATTERN), F.lit(""))
     letters = stripped.rlike(LETTERS_ONLY_PATTERN)
     exploded = exploded.withColumn("_tok", F.when(letters, F.lower(stripped))).drop("_raw")
-    joined = exploded.join(words, exploded["_tok"] == words["word"], "left")
+    joined = with_word_facts(exploded, "_tok", lookup, [*key, "_pos"])
     keep = F.col("_tok").isNotNull() & ~F.coalesce(F.col("is_stop"), F.lit(False))
     picked = F.when(keep, F.struct(F.col("_pos"), F.coalesce(F.col("lemma"), F.col("_tok")).alias("l")))
     grouped = joined.groupBy(*key, *carry).agg(F.array_sort(F.collect_list(picked)).alias("_picked"))

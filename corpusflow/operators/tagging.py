@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.text import LETTERS_ONLY_PATTERN, tokens
+from corpusflow.operators.lemmatize import with_word_facts
 from corpusflow.session import broadcast_if_small
 
 PARTS_OF_SPEECH = ("noun", "verb", "adjective")
@@ -66,6 +67,6 @@ def with_model_lemmas(rows: DataFrame, model: TaggingModel) -> DataFrame:
 
 def kept_tokens(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``kept`` (letters only, no stop word) and ``lexicon_lemma`` from the lexicon lemmatizer's lookup."""
-    found = rows.join(lookup, rows["token"] == lookup["word"], "left")
+    found = with_word_facts(rows, "token", lookup, rows.columns)
     return found.withColumn("kept", F.coalesce("letters", F.lit(False)) & ~F.coalesce("is_stop", F.lit(False))).withColumn(
         "lexicon_lemma", F.coalesce("lemma", "token")).drop("word", "is_stop", "lemma")

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from corpusflow.plans import clamp, documents, incremental, ingest
+from corpusflow.operators.lemmatize import lemma_lookup, with_word_facts
+from corpusflow.plans import clamp, documents, incremental, ingest, tagged_texts
 from corpusflow.plans import scoring as plans
 from corpusflow.operators import scoring as ops
+from tests.compare import assert_same
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -32,6 +35,23 @@ def test_documents_are_numbered_by_id_with_a_shuffled_lexicon(spark, small, larg
     assert [seq for _, seq in got] == list(range(1, len(got) + 1)) and len(got) > 100
 
 
+def test_a_frequent_word_is_shared_among_tasks_with_a_shuffled_lexicon(spark, large_plan):
+    lookup = lemma_lookup(spark.createDataFrame([("the",)], "word string"),
+                          spark.createDataFrame([("seas", "sea"), ("gulls", "gull")], "form string, lemma string"))
+    # Half of the tokens are one made-up frequent word, nearly all others are null.
+    tokens = spark.range(20_000).select("id", F.expr("CASE WHEN id % 2 = 0 THEN 'seas' WHEN id = 1 THEN 'the' WHEN id = 3 THEN 'oar' END").alias("token"))
+    found = with_word_facts(tokens, "token", lookup, ["id"]).withColumn("task", F.spark_partition_id())
+    facts = {(r["token"], r["is_stop"], r["lemma"]): r["count"] for r in found.groupBy("token", "is_stop", "lemma").count().collect()}
+    assert facts == {("seas", False, "sea"): 10_000, ("the", True, None): 1, ("oar", None, None): 1, (None, None, None): 9_998}
+    for token in (F.col("token") == "seas", F.col("token").isNull()):
+        assert max(r["count"] for r in found.where(token).groupBy("task").count().collect()) < 6_000
+
+
+def test_lemma_lists_do_not_depend_on_how_the_lexicon_is_joined(spark, small, large_plan):
+    assert_same(documents.lemmatize_shared_documents(spark, small), small, documents.LEMMATIZE_SHARED_DOCUMENTS_SQL)
+    assert_same(tagged_texts.compare_lemmatizers(spark, small), small, tagged_texts.COMPARE_LEMMATIZERS_SQL)
+
+
 def test_late_records_are_scored_once(spark, scratch):
     # Made-up records of one lane; offsets 2 and 4 arrive after 0, 1 and 3.
     def records(*offsets):
