@@ -6,6 +6,10 @@ the binary Golay code, whose codewords lie so that every 23-bit string is within
 strings that differ in a bit share a codeword among the nearest one and those just beyond.  The first part and
 such a codeword make a key, every fingerprint has up to eighteen, and only fingerprints that share a key are
 compared.  Equal fingerprints are merged before, so copies never multiply.
+
+Variants of one template page may share a key by the million.  Fingerprints under such a key get other ones:
+themselves and all 64 fingerprints that are one bit away.  Two that differ in at most two bits still meet, and no
+more than 65 can meet at once.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from corpusflow.llm.components import forest, stars
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
 _GOLAY = 0b110001110101  # generator polynomial of the [23, 12] code
 _MOST_LINKS = 2_000_000
+_MOST_SHARED = 5_000  # fingerprints that are compared with each other under one key
 
 
 def simhash(text: bytes, shingle: int = 3) -> int:
@@ -76,6 +81,12 @@ def bucket_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(places), np.concatenate(keys)
 
 
+def surrounding_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each fingerprint and its 64 neighbours at one bit, as (place in ``prints``, key)."""
+    flips = np.concatenate([[0], np.uint64(1) << np.arange(64, dtype=np.uint64)]).astype(np.uint64)
+    return np.repeat(np.arange(len(prints)), 65), (prints[:, None] ^ flips).ravel()
+
+
 def close_pairs(keys: np.ndarray, prints: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between the fingerprints that share a key and are close, as one tree per component."""
     order = np.argsort(keys, kind="stable")
@@ -94,16 +105,25 @@ def close_pairs(keys: np.ndarray, prints: np.ndarray, most_bits: int) -> tuple[n
             a, b = forest(a, b)
 
 
-def linked_prints(prints: DataFrame, most_bits: int = 2) -> DataFrame:
-    """Components of different fingerprints (column ``print``): (node, root) for all but the roots."""
-    if not 0 <= most_bits <= 2:
-        raise ValueError("the keys find fingerprints that differ in at most 2 bits")
-
+def _keyed(prints: DataFrame, keys_of) -> DataFrame:
+    """(key, print) for all keys that ``keys_of`` gives the fingerprints."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column(0).to_numpy(zero_copy_only=False)
-            place, keys = bucket_keys(values.view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values[place])], ["key", "print"])
+            place, keys = keys_of(values.view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(values[place])], ["key", "print"])
+
+    return prints.mapInArrow(spread, "key long, print long")
+
+
+def linked_prints(prints: DataFrame, most_bits: int = 2, most_shared: int = _MOST_SHARED) -> DataFrame:
+    """Components of different fingerprints (column ``print``): (node, root) for all but the roots.
+
+    ``most_shared`` changes the amount of work, not the result: the fingerprints under a key that more of them
+    share are dealt to other keys.
+    """
+    if not 0 <= most_bits <= 2:
+        raise ValueError("the keys find fingerprints that differ in at most 2 bits")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = [[c.to_numpy(zero_copy_only=False) for c in b.columns] for b in batches]
@@ -112,8 +132,13 @@ def linked_prints(prints: DataFrame, most_bits: int = 2) -> DataFrame:
             node, other = close_pairs(keys, values.view(np.uint64), most_bits)
             yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), pa.array(other.view(np.int64))], ["node", "other"])
 
-    keyed = prints.mapInArrow(spread, "key long, print long").repartition("key")
-    return stars(keyed.mapInArrow(compare, "node long, other long"))
+    links = lambda keyed: keyed.repartition("key").mapInArrow(compare, "node long, other long")
+    keyed = _keyed(prints, bucket_keys)
+    crowded = pinned(keyed.groupBy("key").count().where(F.col("count") > most_shared).select("key"))
+    if crowded.isEmpty():
+        return stars(links(keyed))
+    moved = pinned(keyed.join(crowded, "key", "left_semi").select("print").distinct())
+    return stars(links(keyed.join(crowded, "key", "left_anti")).union(links(_keyed(moved, surrounding_keys))))
 
 
 def _printed(docs: DataFrame, shingle: int) -> DataFrame:

@@ -9,7 +9,16 @@ import xxhash
 
 from corpusflow.llm.components import forest, stars
 from corpusflow.llm.exact_dedup import copy_groups, drop_copies, repeated_values
-from corpusflow.llm.near_dedup import bucket_keys, close_pairs, codewords, drop_near_copies, near_copy_groups, simhash
+from corpusflow.llm.near_dedup import (
+    bucket_keys,
+    close_pairs,
+    codewords,
+    drop_near_copies,
+    linked_prints,
+    near_copy_groups,
+    simhash,
+    surrounding_keys,
+)
 from corpusflow.llm.repeats import WINDOW, anchored_runs, remove_repeats
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -146,3 +155,38 @@ def test_anchors_spread_evenly_over_leading_bits():
 @pytest.mark.parametrize("job", [copy_groups, drop_copies, near_copy_groups, drop_near_copies, remove_repeats])
 def test_empty_tables(no_docs, job):
     assert job(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("most_bits", [0, 1, 2])
+def test_crowded_keys_lose_no_link(spark, most_bits):
+    rng = np.random.default_rng(5)
+    # Variants of one page: the first 30 bits are equal, a few of the others differ.
+    flips = np.uint64(1) << rng.integers(0, 34, (700, 4)).astype(np.uint64)
+    prints = np.unique(np.concatenate([
+        np.uint64(0xABCDEF0123456789) ^ np.bitwise_xor.reduce(flips, axis=1), rng.integers(0, 1 << 63, 100).astype(np.uint64)]))
+    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= most_bits
+    left = np.arange(len(prints))
+    while True:
+        least = np.where(near, left[None, :], len(prints)).min(axis=1)
+        if (least == left).all():
+            break
+        left = least
+    df = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "print long")
+    place = {int(p): i for i, p in enumerate(prints.view(np.int64))}
+    for most_shared in (20, 5_000):
+        root = np.arange(len(prints))
+        for r in linked_prints(df, most_bits, most_shared).collect():
+            root[place[r["node"]]] = place[r["root"]]
+        # Both name components by some member; the members must be the same.
+        assert len(set(zip(root, left))) == len(set(root)) == len(set(left))
+
+
+def test_few_fingerprints_share_a_surrounding_key():
+    prints = np.arange(1 << 12, dtype=np.uint64)
+    place, keys = surrounding_keys(prints)
+    assert np.unique(keys, return_counts=True)[1].max() <= 65 and len(keys) == 65 * len(prints)
+    groups = {}
+    for p, k in zip(place[:65], keys[:65]):
+        groups[int(k)] = int(p)
+    close = {int(p) for p, k in zip(place, keys) if int(k) in groups}
+    assert close == {i for i in range(1 << 12) if i.bit_count() <= 2}
