@@ -49,7 +49,7 @@ ARRIVAL = ["timestamp", "topic", "partition", "offset"]
 def test_lemma_scoring_stream_equals_batch(spark, small, scratch):
     tables = split_table(small, f"{scratch}/tables", "lemma_messages", ARRIVAL, 4, repeat_first=3)
     out = f"{scratch}/out"
-    got = jobs.stream_lemma_scoring(spark, tables, out)
+    got = jobs.stream_lemma_scoring(spark, tables, out, files_per_batch=1)
     assert rows_of(got, SCORE_COLS) == rows_of(scoring.scores(spark, small), SCORE_COLS)
     assert len(BatchState(f"{out}/state").committed()) == 4
     final = BatchState(f"{out}/state").merged(spark, "top", None, ops.most_important_terms)
@@ -71,9 +71,9 @@ def test_lemma_scoring_resumes_after_stop_and_replay(spark, small, scratch):
     tables = f"{scratch}/tables"
     split_table(small, tables, "lemma_messages", ARRIVAL, 5, only={0, 1})
     out = f"{scratch}/out"
-    jobs.score_lemma_stream(stream_table(spark, tables, "lemma_messages"), out)
+    jobs.score_lemma_stream(stream_table(spark, tables, "lemma_messages", 1), out)
     split_table(small, tables, "lemma_messages", ARRIVAL, 5, only={2, 3, 4})
-    jobs.score_lemma_stream(stream_table(spark, tables, "lemma_messages"), out)
+    jobs.score_lemma_stream(stream_table(spark, tables, "lemma_messages", 1), out)
     # Replaying batch 3 rewrites the same rows.
     state = BatchState(f"{out}/state")
     before = rows_of(spark.read.parquet(f"{out}/scores"), SCORE_COLS)
@@ -88,7 +88,7 @@ def test_lemma_scoring_resumes_after_stop_and_replay(spark, small, scratch):
 
 def test_document_frequency_state(spark, small, scratch):
     tables = split_table(small, f"{scratch}/tables", "lemma_messages", ARRIVAL, 3)
-    got = jobs.stream_document_frequency_state(spark, tables, f"{scratch}/out")
+    got = jobs.stream_document_frequency_state(spark, tables, f"{scratch}/out", files_per_batch=1)
     want = scoring.final_document_frequency(spark, small)
     n = scoring.deliveries(spark, small).count()
     assert {(r.term, r.df) for r in got.collect()} == {(r.term, r.df) for r in want.collect()}
@@ -98,7 +98,7 @@ def test_document_frequency_state(spark, small, scratch):
 def test_term_frequency_stream_equals_batch(spark, small, scratch):
     tables = split_table(small, f"{scratch}/tables", "term_frequency_messages",
                          ["offset", "topic", "partition"], 3, repeat_first=2)
-    got = jobs.stream_term_frequency_scoring(spark, tables, f"{scratch}/out")
+    got = jobs.stream_term_frequency_scoring(spark, tables, f"{scratch}/out", files_per_batch=1)
     cols = ["topic", "partition", "offset", "term", "df", "n", "tf_idf"]
     assert rows_of(got, cols) == rows_of(clamp.scored(clamp.clamp(clamp.term_frequency_records(spark, small))), cols)
 
@@ -107,7 +107,7 @@ def test_lemmatizer_stream_equals_batch(spark, small, scratch):
     tables = split_table(small, f"{scratch}/tables", "text_messages", ARRIVAL, 3)
     for name in ("bucket_objects", "stop_words", "lemma_forms"):
         os.symlink(os.path.join(small, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
-    got = jobs.stream_lemmatize_texts(spark, tables, f"{scratch}/out")
+    got = jobs.stream_lemmatize_texts(spark, tables, f"{scratch}/out", files_per_batch=1)
     cols = ["topic", "partition", "offset", "document", "lemmas", "input_value", "description"]
     assert rows_of(got, cols) == rows_of(texts.lemmatize_text_messages(spark, small, f"{scratch}/b"), cols)
 
@@ -133,7 +133,7 @@ def test_dead_letter_monitor_equals_batch_counts(spark, small, scratch):
     path = os.path.join(tables, "text_messages.parquet", "part-999.parquet")
     pq.write_table(extra, path)
     os.utime(path, (time.time(), time.time()))
-    got = jobs.stream_dead_letter_counts(spark, tables, f"{scratch}/out")
+    got = jobs.stream_dead_letter_counts(spark, tables, f"{scratch}/out", files_per_batch=1)
     merged = os.path.join(scratch, "merged")
     os.makedirs(merged)
     pq.write_table(pa.concat_tables([base, extra]), os.path.join(merged, "text_messages.parquet"))
@@ -158,9 +158,9 @@ def test_watch_folder_and_file_chain(spark, small, scratch):
     for name in ("bucket_objects", "stop_words", "lemma_forms"):
         os.symlink(os.path.join(small, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
     report_cols = ["path", "object_key", "uri", "already_present", "staged_body"]
-    got = jobs.stream_watch_folder_ingest(spark, tables, f"{scratch}/w")
+    got = jobs.stream_watch_folder_ingest(spark, tables, f"{scratch}/w", files_per_batch=1)
     assert rows_of(got, report_cols) == rows_of(ingest.ingest_source_folder(spark, small, f"{scratch}/wi"),
                                                 report_cols)
-    scores = jobs.stream_files_to_scores(spark, tables, f"{scratch}/c")
+    scores = jobs.stream_files_to_scores(spark, tables, f"{scratch}/c", files_per_batch=1)
     assert rows_of(scores, SCORE_COLS) == rows_of(chains.files_to_scores(spark, small, f"{scratch}/cb"),
                                                   SCORE_COLS)
