@@ -4,26 +4,21 @@ For each text: tokens (letter, mark and digit runs with an optional apostrophe t
 stripped) -> letter-only tokens, lower-cased -> stop words dropped (tested on the surface token) ->
 each form replaced by its lemma.  Order and repeats are kept; a text without lemmas yields ``[]``.
 
-Raw tokens are exploded with their positions and filtered as plain columns.  The stop list and the
-lexicon are joined to them (broadcast when the lexicon's size bound allows), and the lemmas are
-collected back per record in position order.  When the
-records are already partitioned by their key (after deduplication or a range arrangement) the
-regrouping adds no shuffle.
+A lexicon of bounded size goes to every task, which looks up the words of whole texts at once: no token becomes a
+row, and nothing is shuffled or sorted.  With a larger lexicon the words are exploded with their positions, joined
+by shuffle and collected back per record in position order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.functions.text import (
-    CLITIC_PATTERN,
-    LETTERS_ONLY_PATTERN,
-    TOKEN_PATTERN,
-    alphabetic_tokens,
-    tokens,
-)
-from corpusflow.session import BROADCAST_ROW_LIMIT
+from corpusflow.functions.text import CLITIC_PATTERN, LETTERS_ONLY_PATTERN, TOKEN_PATTERN, letter_words, tokens
+from corpusflow.session import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 # Copies of a large lookup, so that as many tasks share the tokens of one frequent word.
 LANES = 32
@@ -60,6 +55,27 @@ def with_word_facts(rows: DataFrame, token: str, lookup: DataFrame, spread: list
     return dealt.join(lanes, (F.col(token) == F.col("word")) & (F.col("_lane") == F.col("lane")), "left").drop("_lane", "lane")
 
 
+def _looked_up(words: Column, lookup: DataFrame) -> Column:
+    """The lemma list of each text, given its words joined by spaces and a lookup without lanes."""
+    facts = lookup.select("word", "is_stop", "lemma").toArrow().combine_chunks()
+    # An empty text splits into one empty word, which is no word.
+    known = pa.concat_arrays([facts["word"].combine_chunks().cast(pa.string()), pa.array([""])]) if len(facts) else pa.array([""])
+    lemmas = pa.array(facts["lemma"].to_pylist() + [None], pa.string())
+    dropped = pa.array(facts["is_stop"].to_pylist() + [True], pa.bool_())
+
+    @F.arrow_udf("array<string>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        lists = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), " ")
+        found = lists.flatten().cast(pa.string())
+        at = pc.index_in(found, value_set=known)
+        kept = pc.invert(pc.fill_null(dropped.take(at), False))
+        before = np.concatenate([[0], np.cumsum(kept.to_numpy(zero_copy_only=False))])
+        ends = before[np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pc.coalesce(lemmas.take(at), found).filter(kept))
+
+    return look_up(words)
+
+
 def lemmatize(
     records: DataFrame,
     key: list[str],
@@ -73,6 +89,22 @@ def lemmatize(
     ``key`` must identify a record; ``carry`` names other columns to keep.
     """
     carry = [c for c in (carry or []) if c not in key]
+    if "lane" in lookup.columns:
+        return _lemmatize_by_row(records, key, content, lookup, out, carry)
+    return records.select(*key, *carry, _looked_up(letter_words(F.col(content)), lookup).alias(out))
+
+
+def lemmatize_keys(records: DataFrame, key: str, content: str, lookup: DataFrame) -> DataFrame:
+    """``key, lemmas`` for each different ``key``: the lemmas of rows that share one are merged by position."""
+    if "lane" in lookup.columns:
+        return lemmatize(records, [key], content, lookup)
+    repeated = broadcast_if_small(records.groupBy(key).count().where("count > 1").select(F.col(key).alias("_key")))
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    merged = _lemmatize_by_row(records.join(repeated, same, "left_semi"), [key], content, lookup, "lemmas", [])
+    return lemmatize(records.join(repeated, same, "left_anti"), [key], content, lookup).unionByName(merged)
+
+
+def _lemmatize_by_row(records: DataFrame, key: list[str], content: str, lookup: DataFrame, out: str, carry: list[str]) -> DataFrame:
     # Raw tokens are exploded first, so clitic stripping, the letters-only test and lower-casing
     # run as ordinary (code-generated) column expressions rather than per-element lambdas.
     raw = F.regexp_extract_all(F.col(content), F.lit(TOKEN_PATTERN), 0)
@@ -94,7 +126,7 @@ def token_lists(records: DataFrame, content: str, out: str = "tokens") -> DataFr
 
 def alphabetic_token_lists(records: DataFrame, content: str, out: str = "tokens") -> DataFrame:
     """Add ``out`` = letter-only tokens, lower-cased."""
-    return records.withColumn(out, alphabetic_tokens(tokens(F.col(content))))
+    return records.withColumn(out, F.array_remove(F.split(letter_words(F.col(content)), " "), ""))
 
 
 def without_stop_words(

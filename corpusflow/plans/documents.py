@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corpusflow import schemas
 from corpusflow.functions.scoring import COMPARABLE_SQL
 from corpusflow.operators import scoring as ops
-from corpusflow.operators.lemmatize import lemma_lookup, lemmatize
+from corpusflow.operators.lemmatize import lemma_lookup, lemmatize_keys
 from corpusflow.operators.ordering import number_in_order
 from corpusflow.operators.running import DEFAULT_CHUNK_SIZE
 from corpusflow.sources.tables import read_table
@@ -27,7 +27,7 @@ def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, document, lemmas`` for every document with text."""
     docs = read_table(spark, tables_dir, "documents").filter(F.col("text").isNotNull())
-    lemmas = lemmatize(docs.select("doc_id", "text"), ORDER, "text", lexicon(spark, tables_dir))
+    lemmas = lemmatize_keys(docs.select("doc_id", "text"), "doc_id", "text", lexicon(spark, tables_dir))
     return lemmas.withColumn("document", F.col("doc_id").cast("string"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusflow.operators import scoring as ops
-from corpusflow.operators.lemmatize import lemmatize
+from corpusflow.operators.lemmatize import lemmatize_keys
 from corpusflow.plans.documents import SHARED_DOCUMENT_LEMMAS_SQL, document_lemmas, lexicon
 from corpusflow.session import broadcast_if_small, checkpoint_root, shuffle_partitions
 from corpusflow.sources.tables import read_table
@@ -46,7 +46,7 @@ def best_matches(searches: DataFrame, documents: DataFrame, most: int = 10) -> D
 def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best documents for each benchmark text."""
     texts = read_table(spark, tables_dir, "benchmark").where("text IS NOT NULL")
-    searches = lemmatize(texts, ["item_id"], "text", lexicon(spark, tables_dir))
+    searches = lemmatize_keys(texts, "item_id", "text", lexicon(spark, tables_dir))
     return best_matches(searches, document_lemmas(spark, tables_dir))
 
 

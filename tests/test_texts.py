@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 from pyspark.sql import functions as F
 
-from corpusflow.operators.lemmatize import lemma_lookup, lemmatize
+from corpusflow.functions.text import alphabetic_tokens, letter_words, tokens
+from corpusflow.operators.lemmatize import lemma_lookup, lemmatize, lemmatize_keys
 from corpusflow.plans import texts as plans
 from tests.compare import assert_same
 
@@ -110,3 +112,26 @@ def test_encode_text_records_round_trip(spark, small):
 
     back = rec.filter(~text_record_content(F.col("value")).eqNullSafe(F.col("content")))
     assert back.count() == 0
+
+
+def test_letter_words_are_the_alphabetic_tokens(spark):
+    parts = ["n", "N", "t", "T", "s", "ll", "re", "a", "'", "’", " ", "1", "\u0301", "Σ", "İ", "é", "-", "\n", "𝐀"]
+    dice = random.Random(3)
+    texts = spark.createDataFrame([("".join(dice.choices(parts, k=dice.randrange(12))),) for _ in range(5000)] + [(None,)], "c STRING")
+    plain = F.array_join(alphabetic_tokens(tokens(F.col("c"))), " ")
+    assert texts.where(~letter_words(F.col("c")).eqNullSafe(plain)).collect() == []
+
+
+def test_lemmatizing_moves_no_tokens(spark):
+    texts = spark.createDataFrame([(1, "When dreams woke, one ox' 2nd dream"), (2, ""), (3, None), (4, "one")], "id INT, content STRING")
+    lemmas = lemmatize(texts, ["id"], "content", english_lexicon(spark))
+    plan = lemmas._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Generate" not in plan
+    found = {r.id: r.lemmas for r in lemmas.collect()}
+    assert found == {1: ["dream", "wake", "ox", "dream"], 2: [], 3: [], 4: []}
+
+
+def test_rows_that_share_a_key_become_one_list(spark):
+    texts = spark.createDataFrame([(1, "a c"), (1, "b 2 d"), (2, "dreams"), (None, "x"), (None, "y")], "id INT, content STRING")
+    found = {r.id: r.lemmas for r in lemmatize_keys(texts, "id", "content", english_lexicon(spark)).collect()}
+    assert found == {1: ["a", "b", "c", "d"], 2: ["dream"], None: ["x", "y"]}
