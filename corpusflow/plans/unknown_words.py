@@ -41,8 +41,11 @@ def lemmatize_unknown_words(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def lemmatize_with_guesses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lemma list of each decodable text, with guessed lemmas for the words that the lexicon lacks."""
-    endings = stored_endings(spark, tables_dir, out_dir or work_dir(spark, "lemmatize_with_guesses"))
+    out_dir = out_dir or work_dir(spark, "lemmatize_with_guesses")
+    endings = stored_endings(spark, tables_dir, out_dir)
     used = keep_alphabetic_tokens(spark, tables_dir).select(F.explode("tokens"))
-    lexicon = completed_lexicon(read_table(spark, tables_dir, "lemma_forms"), endings, used)
+    completed = completed_lexicon(read_table(spark, tables_dir, "lemma_forms"), endings, used)
+    # Kept, since the lookup is counted before it is used, and each time all texts would be read again.
+    lexicon = spark.read.parquet(write_table(completed, f"{out_dir}/lexicon"))
     return lemmatize(decodable_texts(spark, tables_dir), RECORD_KEY, "content",
                      lemma_lookup(read_table(spark, tables_dir, "stop_words"), lexicon))
