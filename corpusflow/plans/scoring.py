@@ -144,13 +144,17 @@ def write_scoring_outputs(
 
 
 def score_lemma_records(
-    records: DataFrame, out_dir: str, chunk_size: int = DEFAULT_CHUNK_SIZE
+    records: DataFrame, out_dir: str, chunk_size: int = DEFAULT_CHUNK_SIZE, quarantined: DataFrame | None = None
 ) -> DataFrame:
-    """Score distinct lemma records, write every scorer output, and return the score rows."""
+    """Score distinct lemma records, write every scorer output, and return the score rows.
+
+    ``quarantined`` has the distinct records to set aside, if there is a cheaper way than looking through ``records``.
+    """
     spark = records.sparkSession
     numbered = numbered_deliveries(records)
     scored = ops.score_deliveries(numbered, chunk_size)
-    write_scoring_outputs(numbered, scored, quarantined_lemma_records(records), out_dir)
+    write_scoring_outputs(numbered, scored, quarantined_lemma_records(records) if quarantined is None else quarantined,
+                          out_dir)
     written = read_keyed_output(spark, f"{out_dir}/scores")
     return written.select(*schemas.SCORE_COLUMNS)
 
@@ -158,7 +162,9 @@ def score_lemma_records(
 def score_lemma_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every term of every lemma delivery against the deliveries up to and including it."""
     out_dir = out_dir or work_dir(spark, "score_lemma_messages")
-    return score_lemma_records(lemma_records(spark, tables_dir), out_dir)
+    # Copies of a record are equal, so the few bad ones are picked before copies are dropped.
+    bad = distinct_records(quarantined_lemma_records(read_table(spark, tables_dir, "lemma_messages")))
+    return score_lemma_records(lemma_records(spark, tables_dir), out_dir, quarantined=bad)
 
 
 # -- reductions of the score rows ---------------------------------------------------------------
