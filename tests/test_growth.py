@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusflow.operators.lemmatize import lemma_lookup, with_word_facts
+from corpusflow.operators.records import distinct_records
 from corpusflow.plans import clamp, documents, incremental, ingest, tagged_texts
 from corpusflow.plans import scoring as plans
 from corpusflow.operators import scoring as ops
@@ -103,3 +104,12 @@ def test_second_ingest_stages_nothing_and_appends_its_pointers(spark, scratch):
     assert run().where("staged_body is not null").count() == 0
     assert spark.read.parquet(f"{scratch}/corpus-pointers").count() == 50
     assert ingest.staged_objects(spark, scratch).count() == 24
+
+
+def test_only_copies_of_records_move(spark):
+    once = spark.range(0, 1000, 1, 8).select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.spark_partition_id().alias("home"))
+    got = distinct_records(once).withColumn("task", F.spark_partition_id()).collect()
+    assert len(got) == 1000 and all(r["home"] == r["task"] for r in got)
+    again = once.unionByName(once.where("offset % 10 = 0")).drop("home")
+    assert sorted(r["offset"] for r in distinct_records(again).collect()) == list(range(1000))

@@ -135,3 +135,10 @@ def test_rows_that_share_a_key_become_one_list(spark):
     texts = spark.createDataFrame([(1, "a c"), (1, "b 2 d"), (2, "dreams"), (None, "x"), (None, "y")], "id INT, content STRING")
     found = {r.id: r.lemmas for r in lemmatize_keys(texts, "id", "content", english_lexicon(spark)).collect()}
     assert found == {1: ["a", "b", "c", "d"], 2: ["dream"], None: ["x", "y"]}
+
+
+def test_a_filter_on_the_reason_decodes_no_value_again(spark):
+    kept = plans.classified(messages(spark, [(b"k", record("a"), None)])).filter("reason IS NULL").select("content")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+    assert [r["content"] for r in kept.collect()] == ["a"]
