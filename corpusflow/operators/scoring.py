@@ -7,7 +7,7 @@ For delivery ``i`` and each distinct term ``t`` of its list::
     df(i, t)  = number of deliveries j <= i whose list contains t
     tf_idf    = tf * ln(i / df)
 
-Term counts are read in-row from the sorted list stored when deliveries are numbered, so counting
+Term counts are taken in-row when deliveries are numbered, and stored with them, so counting
 needs no shuffle; the running ``df`` is the one shuffle, keyed by ``(term, seq chunk)`` (see
 ``operators.running``).
 """
@@ -19,44 +19,41 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions import scoring as S
 from corpusflow.operators.running import DEFAULT_CHUNK_SIZE, running_count, running_max
-from corpusflow.session import shuffle_partitions
+from corpusflow.session import checkpoint_root, shuffle_partitions
 
 
-SORTED = "_sorted"
+COUNTS = "_counts"
 
 
-def sorted_lemmas() -> dict[str, Column]:
-    """Extra column for numbering: the lemma list sorted, from which term counts are read in-row."""
-    return {SORTED: F.array_sort("lemmas")}
+def _runs(terms: Column) -> Column:
+    # Runs of equal terms in a sorted list: a run ends where the term differs from the one after, and starts
+    # where the one before it ends.  A list of n lemmas costs O(n) and no shuffle.
+    n = F.size(terms)
+    ends = F.filter(F.sequence(F.lit(1), n), lambda i: (i == n) | (F.get(terms, i - 1) != F.get(terms, i)))
+    starts = F.concat(F.array(F.lit(0)), ends)
+    runs = F.zip_with(starts, ends, lambda a, b: F.struct(F.get(terms, a).alias("term"), (b - a).cast("long").alias("cnt")))
+    return F.when(n > 0, F.slice(runs, 1, F.size(runs) - 1))
+
+
+def counted_lemmas() -> dict[str, Column]:
+    """Extra column for numbering: each distinct term of the lemma list with its count; null for an empty list."""
+    # The lambda binds the sorted list, so each list is sorted once.
+    return {COUNTS: F.get(F.transform(F.array(F.sort_array("lemmas")), _runs), F.lit(0))}
 
 
 def _counts_in_row(deliveries: DataFrame) -> DataFrame:
-    # Runs of equal terms in the sorted list: a run starts where the term differs from the one
-    # before and ends where it differs from the one after.  Every lambda reads the stored sorted
-    # column by index, so a list of n lemmas costs O(n) and no shuffle.
-    s, n = F.col(SORTED), F.size(SORTED)
-    idx = F.sequence(F.lit(0), n - 1)
-    starts = F.filter(idx, lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1)))
-    ends = F.filter(idx, lambda i: (i == n - 1) | (F.get(s, i) != F.get(s, i + 1)))
-    bounded = deliveries.filter(n > 0).select("seq", "document", SORTED, starts.alias("_st"), ends.alias("_en"))
-    runs = F.zip_with("_st", "_en", lambda a, b: F.struct(F.get(s, a).alias("term"),
-                                                           (b - a + 1).cast("long").alias("cnt")))
     # The per-delivery maximum is projected before the explode, so it is computed once per list.
-    highest = F.array_max(F.zip_with("_st", "_en", lambda a, b: (b - a + 1).cast("long")))
-    with_highest = bounded.withColumn("highest", highest)
-    exploded = with_highest.select("seq", "document", "highest", F.explode(runs).alias("_r"))
-    return exploded.select("seq", "document", F.col("_r.term").alias("term"), F.col("_r.cnt").alias("cnt"),
-                           "highest")
+    highest = F.array_max(F.col(COUNTS)["cnt"])
+    return deliveries.withColumn("highest", highest).select("seq", "document", F.inline(COUNTS), "highest")
 
 
 def term_counts(deliveries: DataFrame) -> DataFrame:
     """One row per (seq, distinct term): seq, document, term, cnt, highest.  Empty lists give none.
 
-    Deliveries numbered with ``sorted_lemmas()`` carry their sorted list and are counted in-row,
-    without any shuffle.  Others are hash-partitioned by ``seq`` once, and the per-delivery count and
+    Deliveries numbered with ``counted_lemmas()`` carry their counts, which need no shuffle.  Others are hash-partitioned by ``seq`` once, and the per-delivery count and
     maximum run inside those partitions.
     """
-    if SORTED in deliveries.columns:
+    if COUNTS in deliveries.columns:
         return _counts_in_row(deliveries)
     spark = deliveries.sparkSession
     by_delivery = deliveries.select("seq", "document", "lemmas").repartition(shuffle_partitions(spark), "seq")
@@ -120,7 +117,10 @@ def top_term_changelog(scores: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE,
 
     ``carried_top`` (document, term, tf_idf) holds each document's best from earlier deliveries.
     """
-    per_delivery = scores.groupBy("seq", "document").agg(F.max(best_pair()).alias("_best"))
+    # ``seq`` names a delivery, so its document is carried along.  Kept, since the running maximum reads it twice.
+    checkpoint_root(scores.sparkSession)
+    per_delivery = scores.groupBy("seq").agg(
+        F.first("document").alias("document"), F.max(best_pair()).alias("_best")).checkpoint()
     carried = None
     if carried_top is not None:
         carried = carried_top.select("document", best_pair().alias("_carried_best"))

@@ -38,7 +38,7 @@ def lemmatize_shared_documents(spark: SparkSession, tables_dir: str) -> DataFram
 
 def document_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lemma lists numbered ``seq`` by ``doc_id`` (checkpointed)."""
-    return number_in_order(document_lemmas(spark, tables_dir), ORDER, "seq", extra=ops.sorted_lemmas())
+    return number_in_order(document_lemmas(spark, tables_dir), ORDER, "seq", extra=ops.counted_lemmas())
 
 
 def score_shared_documents(

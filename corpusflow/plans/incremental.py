@@ -94,7 +94,7 @@ def append(new_records: DataFrame, out_dir: str, stored: str, version: str) -> D
     carried_df = spark.read.parquet(f"{stored}/df")
     carried_top = spark.read.parquet(f"{stored}/top")
     numbered = number_in_order(countable_lemma_records(new_records), ARRIVAL_ORDER, "seq", start=count,
-                               extra=ops.sorted_lemmas())
+                               extra=ops.counted_lemmas())
     scored = ops.score_deliveries(numbered, carried_df=carried_df)
     write_keyed(scored, f"{out_dir}/scores", "document", f"version-{version}")
     written = read_keyed_output(spark, f"{out_dir}/scores").filter(F.col("run") == f"version-{version}")
@@ -110,7 +110,7 @@ def append_scores_incrementally(spark: SparkSession, tables_dir: str, cut: str =
     records = lemma_records(spark, tables_dir)
     before = F.col("timestamp") < F.lit(cut).cast("timestamp")
     old = number_in_order(countable_lemma_records(records.filter(before)), ARRIVAL_ORDER, "seq",
-                          extra=ops.sorted_lemmas())
+                          extra=ops.counted_lemmas())
     old_scores = ops.score_deliveries(old)
     write_keyed(old_scores, f"{out_dir}/scores", "document", "version-0")
     stored_scores = read_keyed_output(spark, f"{out_dir}/scores").filter(F.col("run") == "version-0")

@@ -37,7 +37,7 @@ def lemma_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def numbered_deliveries(records: DataFrame, start: int = 0) -> DataFrame:
     """Countable lemma records numbered ``seq`` in arrival order (checkpointed)."""
     return number_in_order(countable_lemma_records(records), ARRIVAL_ORDER, "seq", start,
-                           extra=ops.sorted_lemmas())
+                           extra=ops.counted_lemmas())
 
 
 def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def best_matches(searches: DataFrame, documents: DataFrame, most: int = 10) -> D
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
-    lists = documents.select(F.col("doc_id").alias("seq"), "document", F.array_sort("lemmas").alias(ops.SORTED)).checkpoint()
+    lists = documents.select(F.col("doc_id").alias("seq"), "document", ops.counted_lemmas()[ops.COUNTS].alias(ops.COUNTS)).checkpoint()
     wanted = searches.select("item_id", F.explode(F.array_distinct("lemmas")).alias("term")).checkpoint()
     found = ops.term_frequencies(lists).select(F.col("seq").alias("doc_id"), "term", "tf").join(
         broadcast_if_small(wanted.select("term").distinct()), "term", "left_semi").checkpoint()

@@ -161,3 +161,9 @@ def test_vocabulary_growth(spark, small):
     chunked = plans.vocabulary_growth(spark, small, chunk_size=7).orderBy("seq").collect()
     whole = plans.vocabulary_growth(spark, small).orderBy("seq").collect()
     assert chunked == whole
+
+
+def test_terms_are_counted_when_deliveries_are_numbered(spark):
+    lists = spark.createDataFrame([(1, ["b", "a", "b"]), (2, []), (3, ["é"])], "id INT, lemmas ARRAY<STRING>")
+    got = lists.withColumns(ops.counted_lemmas()).orderBy("id").collect()
+    assert [r[ops.COUNTS] for r in got] == [[("a", 1), ("b", 2)], None, [("é", 1)]]
