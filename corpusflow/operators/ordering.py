@@ -27,19 +27,20 @@ def arrange(df: DataFrame, order: list[str], num_partitions: int | None = None)
 
 
 def number_arranged(df: DataFrame, order: list[str], seq: str = "seq", start: int = 0,
-                    extra: dict[str, Column] | None = None) -> DataFrame:
+                    extra: dict[str, Column] | None = None, slice_column: str | None = None) -> DataFrame:
     """Number rows of an ``arrange``-d frame densely by ``order``: ``start + 1``, ``start + 2``, ...
 
-    ``order`` must identify a row.  ``extra`` columns are computed once, after the exchange, and
-    stored with the rows.  The result is read back from a reliable checkpoint.
+    ``order`` must identify a row.  ``extra`` columns are computed once, over the rows of each slice in their
+    order, and stored with the rows.  ``slice_column`` keeps the number of the slice, from 0.  The result is read
+    back from a reliable checkpoint.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    df = df.sortWithinPartitions(*order)
     for name, column in (extra or {}).items():
         df = df.withColumn(name, column)
     sliced = (
-        df.sortWithinPartitions(*order)
-        .withColumn(_PART, F.spark_partition_id())
+        df.withColumn(_PART, F.spark_partition_id())
         # monotonically_increasing_id() puts the partition id in the upper 31 bits and the row's
         # position inside the partition in the lower 33 bits.
         .withColumn(
@@ -55,7 +56,8 @@ def number_arranged(df: DataFrame, order: list[str], seq: str = "seq", start: in
         running += sizes.get(p, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]),
                           F.col(_PART) + 1)
-    return sliced.withColumn(seq, offset + F.col(_INDEX) + 1).drop(_PART, _INDEX)
+    numbered = sliced.withColumn(seq, offset + F.col(_INDEX) + 1).drop(_INDEX)
+    return numbered.withColumnRenamed(_PART, slice_column) if slice_column else numbered.drop(_PART)
 
 
 def number_in_order(
@@ -65,6 +67,7 @@ def number_in_order(
     start: int = 0,
     num_partitions: int | None = None,
     extra: dict[str, Column] | None = None,
+    slice_column: str | None = None,
 ) -> DataFrame:
     """``arrange`` then ``number_arranged``."""
-    return number_arranged(arrange(df, order, num_partitions), order, seq, start, extra)
+    return number_arranged(arrange(df, order, num_partitions), order, seq, start, extra, slice_column)

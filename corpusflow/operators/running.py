@@ -17,9 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusflow.session import checkpoint_root
+
 # Rows of one key handled by one window task at most.
 DEFAULT_CHUNK_SIZE = 1 << 20
 
+# Totals of chunks, counted as keys times chunks, that go to every task at most.
+MOST_TOTALS = 1 << 24
+
 _CHUNK = "_chunk"
 
 
@@ -28,10 +33,10 @@ def _chunked(rows: DataFrame, order: str, chunk_size: int) -> DataFrame:
 
 
 def _earlier(totals: DataFrame, keys: list[str], value: Column, carried: DataFrame | None,
-             carried_col: str | None) -> DataFrame:
+             carried_col: str | None, keep: list[str] | None = None) -> DataFrame:
     """``keys, _chunk, _prior, _carried``: what the chunks before each one add up to, and the carried value."""
     before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.select(*keys, _CHUNK, value.over(before).alias("_prior"))
+    prior = totals.select(*keys, _CHUNK, *(keep or []), value.over(before).alias("_prior"))
     if carried is None:
         return prior.withColumn("_carried", F.lit(None))
     return prior.join(carried.select(*keys, F.col(carried_col).alias("_carried")), keys, "left")
@@ -63,6 +68,40 @@ def running_count(
     )
 
 
+def running_count_in_slices(
+    rows: DataFrame,
+    keys: list[str],
+    nth: str,
+    place: str,
+    out: str,
+    carried: DataFrame | None = None,
+    carried_col: str | None = None,
+    most_totals: int = MOST_TOTALS,
+) -> DataFrame:
+    """``running_count`` for rows that carry the count within their slice as ``nth``; drops ``nth`` and ``place``.
+
+    ``place`` numbers the slices, which follow each other in the order counted.  ``rows`` may be a stretch of that
+    order that begins or ends inside a slice.  Only totals are shuffled, unless they are too many for every task.
+    """
+    checkpoint_root(rows.sparkSession)
+    totals = rows.groupBy(*keys, F.col(place).alias(_CHUNK)).agg(
+        F.min(nth).alias("_first"), (F.max(nth) - F.min(nth) + 1).alias("_total"))
+    # What to add to ``nth``: all before the slice, less what the slice had counted before these rows.
+    none = F.lit(0).cast("long")
+    before = _earlier(totals, keys, F.sum("_total"), carried, carried_col, ["_first"]).select(
+        *keys, _CHUNK, (F.coalesce("_prior", none) + F.coalesce(F.col("_carried").cast("long"), none) + 1 - F.col("_first")).alias("_add")
+    ).checkpoint()
+    found, slices = before.agg(F.count_distinct(*keys), F.max(_CHUNK)).first()
+    if found * ((slices or 0) + 1) > most_totals:
+        joined = rows.withColumnRenamed(place, _CHUNK).join(before, [*keys, _CHUNK])
+    else:
+        by_slice = F.map_from_entries(F.collect_list(F.struct(_CHUNK, "_add")))
+        every = F.transform(F.sequence(F.lit(0), F.lit(slices or 0)), lambda i: F.col("_by_slice")[i])
+        lists = before.groupBy(*keys).agg(by_slice.alias("_by_slice")).select(*keys, every.alias("_adds"))
+        joined = rows.join(F.broadcast(lists), keys).withColumn("_add", F.get("_adds", F.col(place)))
+    return joined.withColumn(out, F.col(nth) + F.col("_add")).drop(nth, place, _CHUNK, "_add", "_adds")
+
+
 def running_max(
     rows: DataFrame,
     keys: list[str],

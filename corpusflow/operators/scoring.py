@@ -8,21 +8,29 @@ For delivery ``i`` and each distinct term ``t`` of its list::
     tf_idf    = tf * ln(i / df)
 
 Term counts are taken in-row when deliveries are numbered, and stored with them, so counting
-needs no shuffle; the running ``df`` is the one shuffle, keyed by ``(term, seq chunk)`` (see
-``operators.running``).
+needs no shuffle.  Deliveries lie in slices of their order then, and each term's count within the slice
+is stored too: the running ``df`` adds what the slices before hold, one total per term and slice.
+Deliveries that were numbered otherwise are shuffled by ``(term, seq chunk)`` (see ``operators.running``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions import scoring as S
-from corpusflow.operators.running import DEFAULT_CHUNK_SIZE, running_count, running_max
+from corpusflow.operators.ordering import number_in_order
+from corpusflow.operators.running import DEFAULT_CHUNK_SIZE, running_count, running_count_in_slices, running_max
 from corpusflow.session import checkpoint_root, shuffle_partitions
 
 
 COUNTS = "_counts"
+SLICE = "_slice"
 
 
 def _runs(terms: Column) -> Column:
@@ -41,16 +49,49 @@ def counted_lemmas() -> dict[str, Column]:
     return {COUNTS: F.get(F.transform(F.array(F.sort_array("lemmas")), _runs), F.lit(0))}
 
 
+def _placed_lemmas(lemmas: Column) -> Column:
+    """Like ``counted_lemmas``, with ``nth``: in how many lists of the slice, up to this one, the term occurs."""
+
+    @F.arrow_udf("array<struct<term:string,cnt:bigint,nth:bigint>>")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = {}
+        for lists in batches:
+            words = lists.flatten().cast(pa.string()).dictionary_encode()
+            terms, code = words.dictionary, words.indices.to_numpy().astype(np.int64)
+            row = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0))
+            pairs, counts = np.unique(row * max(len(terms), 1) + code, return_counts=True)
+            row, code = np.divmod(pairs, max(len(terms), 1))
+            # One term's lists in a row, first to last.
+            by_term, lengths = np.argsort(code, kind="stable"), np.bincount(code, minlength=len(terms))
+            names = terms.to_pylist()
+            before = np.array([seen.get(t, 0) for t in names], np.int64)
+            seen.update(zip(names, (before + lengths).tolist()))
+            nth = np.empty(len(code), np.int64)
+            nth[by_term] = np.arange(1, len(code) + 1) + np.repeat(before - np.cumsum(lengths) + lengths, lengths)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(lists)))])
+            found = pa.StructArray.from_arrays([terms.take(pa.array(code)), pa.array(counts), pa.array(nth)], ["term", "cnt", "nth"])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
+
+    return count(lemmas)
+
+
+def number_deliveries(records: DataFrame, order: list[str], start: int = 0) -> DataFrame:
+    """Countable lemma records numbered ``seq`` by ``order`` after ``start``, with their terms counted (checkpointed)."""
+    return number_in_order(records, order, "seq", start, extra={COUNTS: _placed_lemmas(F.col("lemmas"))}, slice_column=SLICE)
+
+
 def _counts_in_row(deliveries: DataFrame) -> DataFrame:
     # The per-delivery maximum is projected before the explode, so it is computed once per list.
     highest = F.array_max(F.col(COUNTS)["cnt"])
-    return deliveries.withColumn("highest", highest).select("seq", "document", F.inline(COUNTS), "highest")
+    place = [SLICE] if SLICE in deliveries.columns else []
+    return deliveries.withColumn("highest", highest).select("seq", "document", F.inline(COUNTS), "highest", *place)
 
 
 def term_counts(deliveries: DataFrame) -> DataFrame:
     """One row per (seq, distinct term): seq, document, term, cnt, highest.  Empty lists give none.
 
-    Deliveries numbered with ``counted_lemmas()`` carry their counts, which need no shuffle.  Others are hash-partitioned by ``seq`` once, and the per-delivery count and
+    Deliveries with ``counted_lemmas()`` carry their counts, which need no shuffle; those of ``number_deliveries``
+    also ``nth`` and their slice.  Others are hash-partitioned by ``seq`` once, and the per-delivery count and
     maximum run inside those partitions.
     """
     if COUNTS in deliveries.columns:
@@ -75,6 +116,8 @@ def document_frequencies(
     carried_df: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``df``: deliveries up to this one containing the term, plus any carried-in ``df``."""
+    if SLICE in frequencies.columns:
+        return running_count_in_slices(frequencies, ["term"], "nth", SLICE, "df", carried_df, "df")
     return running_count(frequencies, ["term"], "seq", "df", chunk_size, carried_df, "df")
 
 

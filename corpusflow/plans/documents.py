@@ -13,7 +13,6 @@ from corpusflow import schemas
 from corpusflow.functions.scoring import COMPARABLE_SQL
 from corpusflow.operators import scoring as ops
 from corpusflow.operators.lemmatize import lemma_lookup, lemmatize_keys
-from corpusflow.operators.ordering import number_in_order
 from corpusflow.operators.running import DEFAULT_CHUNK_SIZE
 from corpusflow.sources.tables import read_table
 
@@ -38,7 +37,7 @@ def lemmatize_shared_documents(spark: SparkSession, tables_dir: str) -> DataFram
 
 def document_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lemma lists numbered ``seq`` by ``doc_id`` (checkpointed)."""
-    return number_in_order(document_lemmas(spark, tables_dir), ORDER, "seq", extra=ops.counted_lemmas())
+    return ops.number_deliveries(document_lemmas(spark, tables_dir), ORDER)
 
 
 def score_shared_documents(

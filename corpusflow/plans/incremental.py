@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from corpusflow import schemas
 from corpusflow.operators import scoring as ops
-from corpusflow.operators.ordering import number_in_order
 from corpusflow.operators.records import ARRIVAL_ORDER, countable_lemma_records
 from corpusflow.plans.scoring import deliveries, lemma_records
 from corpusflow.session import work_dir
@@ -93,8 +92,7 @@ def append(new_records: DataFrame, out_dir: str, stored: str, version: str) -> D
     count = spark.read.parquet(f"{stored}/count").first()[0]
     carried_df = spark.read.parquet(f"{stored}/df")
     carried_top = spark.read.parquet(f"{stored}/top")
-    numbered = number_in_order(countable_lemma_records(new_records), ARRIVAL_ORDER, "seq", start=count,
-                               extra=ops.counted_lemmas())
+    numbered = ops.number_deliveries(countable_lemma_records(new_records), ARRIVAL_ORDER, count)
     scored = ops.score_deliveries(numbered, carried_df=carried_df)
     write_keyed(scored, f"{out_dir}/scores", "document", f"version-{version}")
     written = read_keyed_output(spark, f"{out_dir}/scores").filter(F.col("run") == f"version-{version}")
@@ -109,8 +107,7 @@ def append_scores_incrementally(spark: SparkSession, tables_dir: str, cut: str =
     out_dir = out_dir or work_dir(spark, "append_scores_incrementally")
     records = lemma_records(spark, tables_dir)
     before = F.col("timestamp") < F.lit(cut).cast("timestamp")
-    old = number_in_order(countable_lemma_records(records.filter(before)), ARRIVAL_ORDER, "seq",
-                          extra=ops.counted_lemmas())
+    old = ops.number_deliveries(countable_lemma_records(records.filter(before)), ARRIVAL_ORDER)
     old_scores = ops.score_deliveries(old)
     write_keyed(old_scores, f"{out_dir}/scores", "document", "version-0")
     stored_scores = read_keyed_output(spark, f"{out_dir}/scores").filter(F.col("run") == "version-0")

@@ -14,7 +14,6 @@ from corpusflow import schemas
 from corpusflow.functions.scoring import COMPARABLE_SQL
 from corpusflow.functions import scoring as S
 from corpusflow.operators import scoring as ops
-from corpusflow.operators.ordering import number_in_order
 from corpusflow.operators.records import (
     ARRIVAL_ORDER,
     countable_lemma_records,
@@ -36,8 +35,7 @@ def lemma_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numbered_deliveries(records: DataFrame, start: int = 0) -> DataFrame:
     """Countable lemma records numbered ``seq`` in arrival order (checkpointed)."""
-    return number_in_order(countable_lemma_records(records), ARRIVAL_ORDER, "seq", start,
-                           extra=ops.counted_lemmas())
+    return ops.number_deliveries(countable_lemma_records(records), ARRIVAL_ORDER, start)
 
 
 def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

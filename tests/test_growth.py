@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.operators.lemmatize import lemma_lookup, with_word_facts
 from corpusflow.operators.records import distinct_records
+from corpusflow.operators.running import running_count_in_slices
 from corpusflow.plans import clamp, documents, incremental, ingest, tagged_texts
 from corpusflow.plans import scoring as plans
 from corpusflow.operators import scoring as ops
@@ -113,3 +114,21 @@ def test_only_copies_of_records_move(spark):
     assert len(got) == 1000 and all(r["home"] == r["task"] for r in got)
     again = once.unionByName(once.where("offset % 10 = 0")).drop("home")
     assert sorted(r["offset"] for r in distinct_records(again).collect()) == list(range(1000))
+
+
+def test_document_frequencies_need_no_shuffle_of_the_terms(spark):
+    rows = [("t", 0, i, T0 + dt.timedelta(seconds=i), f"d{i}", ["a", "b", "a"] if i % 3 else ["c", "ß"] if i % 2 else []) for i in range(60)]
+    d = plans.numbered_deliveries(spark.createDataFrame(
+        rows, "topic string, partition int, offset long, timestamp timestamp, document string, lemmas array<string>"))
+    plain = d.select("seq", "document", "lemmas")
+    want = {tuple(r) for r in ops.score_deliveries(plain).collect()}
+    scored = ops.score_deliveries(d)
+    assert {tuple(r) for r in scored.collect()} == want
+    assert "Window" not in scored._jdf.queryExecution().executedPlan().toString()
+
+    # A stretch that begins and ends inside a slice goes on from the counts before it, also if all totals are shuffled.
+    before = ops.score_deliveries(d.where("seq <= 17")).groupBy("term").agg(F.max("df").alias("df"))
+    counts = ops.term_frequencies(d.where("seq > 17 and seq < 50"))
+    for most in (0, 1 << 24):
+        got = running_count_in_slices(counts, ["term"], "nth", ops.SLICE, "df", before, "df", most)
+        assert {(r.seq, r.term, r.df) for r in got.collect()} == {(s, t, n) for s, _, t, _, n, *_ in want if 17 < s < 50}
