@@ -8,29 +8,37 @@ from pyspark.sql import functions as F
 from corpusflow.operators import scoring as ops
 from corpusflow.operators.running import DEFAULT_CHUNK_SIZE, running_count
 from corpusflow.plans.scoring import COUNTED_DELIVERIES_SQL, TERM_COUNTS_SQL, deliveries
+from corpusflow.session import broadcast_if_small, checkpoint_root, shuffle_partitions
 
 
 def term_changes(numbered: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Terms whose count differs between a delivery and the one before it of the same document.
 
     ``numbered`` holds countable deliveries with their arrival number ``seq``.  A document's first delivery
-    gives no rows.  Every list is counted once, for its own revision and for the next one, so that no two
-    lists are ever compared in one task and a document that is sent over and over spreads over all tasks.
+    gives no rows.  Every list of counts goes whole to its own delivery and to the next one of the document, where
+    the two are compared; a document that is sent over and over so spreads over all tasks.
     """
+    if ops.COUNTS not in numbered.columns:
+        numbered = numbered.withColumns(ops.counted_lemmas())
     records = numbered.select("topic", "partition", "offset", "document", "seq")
     revisions = running_count(records, ["document"], "seq", "revision", chunk_size)
-    counts = ops.term_counts(numbered).select("seq", "term", "cnt").join(revisions.select("seq", "document", "revision"), "seq")
+    following = revisions.select("document", (F.col("revision") - 1).alias("revision"), F.col("seq").alias("next"))
+    places = revisions.join(following, ["document", "revision"], "left").select(
+        "seq", F.when(F.col("revision") > 1, F.col("seq")).alias("own"), "next").where("own is not null or next is not null")
+    checkpoint_root(numbered.sparkSession)
+    lists = numbered.select("seq", ops.COUNTS).join(broadcast_if_small(places.checkpoint()), "seq")
+    sides = F.inline(F.array(F.struct(F.col("own").alias("seq"), F.lit(1).alias("new")),
+                             F.struct(F.col("next").alias("seq"), F.lit(0).alias("new"))))
     none = F.lit(0).cast("long")
-    sides = F.explode(F.array(
-        F.struct(F.col("revision").alias("revision"), none.alias("old"), F.col("cnt").alias("new")),
-        F.struct((F.col("revision") + 1).alias("revision"), F.col("cnt").alias("old"), none.alias("new"))))
+    # Both lists of a delivery lie in one task before they become rows.
+    partitions = shuffle_partitions(numbered.sparkSession)
     changed = (
-        counts.select("document", "term", sides.alias("side")).where("side.revision > 1")
-        .groupBy("document", "side.revision", "term")
-        .agg(F.sum("side.old").alias("old_count"), F.sum("side.new").alias("new_count"))
+        lists.select(sides, ops.COUNTS).where("seq is not null").repartition(partitions, "seq")
+        .select("seq", "new", F.inline(ops.COUNTS)).groupBy("seq", "term")
+        .agg(F.sum(F.when(F.col("new") == 0, F.col("cnt")).otherwise(none)).alias("old_count"),
+             F.sum(F.when(F.col("new") == 1, F.col("cnt")).otherwise(none)).alias("new_count"))
         .where("old_count <> new_count"))
-    # Counts that the last delivery hands on to a next one find no record here.
-    return changed.join(revisions, ["document", "revision"]).select(
+    return changed.join(records, "seq").select(
         "topic", "partition", "offset", "document", "term", "old_count", "new_count")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -28,3 +29,9 @@ def test_each_delivery_is_compared_with_the_one_before(spark, chunk_size):
     got = rows_of(revisions.term_changes(numbered, chunk_size), ["offset", "document", "term", "old_count", "new_count"])
     assert got == [(3, "a", "x", 2, 0), (3, "a", "y", 1, 0), (4, "a", "y", 0, 1), (4, "a", "z", 0, 1), (5, "b", "x", 1, 2)]
     assert revisions.term_changes(numbered.limit(0), chunk_size).count() == 0
+
+
+def test_counts_are_not_shuffled_one_by_one(spark, data_root):
+    changes = revisions.document_revision_changes(spark, os.path.join(data_root, "sf0.001"))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*term#", plan)
